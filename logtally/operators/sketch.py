@@ -1,0 +1,61 @@
+"""Approximate top-k with a bounded count error, for very many distinct keys.
+
+An exact top-k must shuffle one partial count per distinct key per task. When
+keys number in the billions, each task instead keeps a Misra-Gries summary of
+at most ``counters`` keys: it counts its rows, and whenever it holds too many
+keys it subtracts the (counters+1)-th largest count from all and drops the
+keys that reach zero. Each estimate is low by at most ``rows / (counters+1)``,
+summaries merge by adding, and the merged error stays below
+``N / (counters+1)`` for ``N`` rows in all (Agarwal et al., "Mergeable
+Summaries", 2012). Only the summaries are shuffled.
+
+With the default 2,000 counters every estimate is within 0.05% of ``N`` of the
+true count, so a key more than 0.2% of ``N`` above the true 10th count always
+makes the list, and one more than 0.2% below never does.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logtally.operators.topk import DEFAULT_K, top_k
+
+DEFAULT_COUNTERS = 2000
+
+
+def _prune(counts: pd.Series, counters: int) -> pd.Series:
+    if len(counts) <= counters:
+        return counts
+    ordered = counts.sort_values(ascending=False, kind="stable")
+    cut = ordered.iloc[counters]
+    kept = ordered.iloc[:counters] - cut
+    return kept[kept > 0]
+
+
+def _summarize(key: str, counters: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = pd.Series(dtype="int64")
+        for batch in batches:
+            acc = acc.add(batch[key].value_counts(), fill_value=0).astype("int64")
+            if len(acc) > 2 * counters:
+                acc = _prune(acc, counters)
+        acc = _prune(acc, counters)
+        if len(acc):
+            yield pd.DataFrame({key: acc.index.astype(object), "cnt": acc.to_numpy(dtype="int64")})
+
+    return summarize
+
+
+def misra_gries(df: DataFrame, key: str, counters: int = DEFAULT_COUNTERS) -> DataFrame:
+    """``(key, cnt)`` estimates, each low by at most ``rows / (counters + 1)``."""
+    summaries = df.select(key).mapInPandas(_summarize(key, counters), f"`{key}` string, cnt bigint")
+    return summaries.groupBy(key).agg(F.sum("cnt").alias("cnt"))
+
+
+def approx_top_k(df: DataFrame, key: str, k: int = DEFAULT_K, counters: int = DEFAULT_COUNTERS) -> DataFrame:
+    """``(rank, key, cnt)``: the ``k`` keys with the largest estimated counts."""
+    return top_k(misra_gries(df, key, counters), key, k)
