@@ -28,17 +28,20 @@ STORE_KEY = ("feed", "report", "key")
 OFFSET_CHUNK = 1 << 16
 
 
-def _messages(report_msgs: DataFrame) -> DataFrame:
-    return distinct_messages(report_msgs.select(*MESSAGE_ID, F.col("key").alias("report"), "value"))
+def _messages(report_msgs: DataFrame, dedupe: bool = True) -> DataFrame:
+    msgs = report_msgs.select(*MESSAGE_ID, F.col("key").alias("report"), "value")
+    return distinct_messages(msgs) if dedupe else msgs
 
 
-def unpack_reports(report_msgs: DataFrame) -> DataFrame:
+def unpack_reports(report_msgs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per entry of every well-formed report message.
 
     Messages with a NULL key or value, ``[]``, or a value that is not a printed
-    list give no rows. ``pos`` is the entry's 1-based position.
+    list give no rows. ``pos`` is the entry's 1-based position. Copies of a
+    message are removed unless ``dedupe`` is false, for callers whose merge
+    ignores repeats anyway.
     """
-    msgs = _messages(report_msgs).where(F.col("report").isNotNull() & is_printed_list(F.col("value")))
+    msgs = _messages(report_msgs, dedupe).where(F.col("report").isNotNull() & is_printed_list(F.col("value")))
     return msgs.select(*MESSAGE_ID, "report", F.inline(list_entries(F.col("value")))).select(
         *MESSAGE_ID, "pos", "report", "key", "cnt"
     )
@@ -92,9 +95,9 @@ def stored_entries(store: DataFrame) -> DataFrame:
     return docs.groupBy(F.col("topic").alias("feed"), "report", "key").agg(F.max("cnt").alias("cnt"))
 
 
-def message_entries(report_msgs: DataFrame) -> DataFrame:
+def message_entries(report_msgs: DataFrame, dedupe: bool = True) -> DataFrame:
     """Unpacked message entries keyed for the store: ``feed, report, key, partition, offset, pos, cnt``."""
-    return unpack_reports(report_msgs).select(
+    return unpack_reports(report_msgs, dedupe).select(
         F.col("topic").alias("feed"), "report", "key", "partition", "offset", "pos", "cnt"
     )
 
@@ -113,7 +116,8 @@ def latest_report_values(report_msgs: DataFrame) -> DataFrame:
     return latest.select(*STORE_KEY, "v.cnt", "v.offset")
 
 
-def _candidates(store: DataFrame | None, entries: DataFrame | None) -> DataFrame:
+def store_candidates(store: DataFrame | None, entries: DataFrame | None) -> DataFrame:
+    """Candidate values ``(feed, report, key, cnt, ord)`` from stored documents and message entries."""
     parts = []
     if store is not None:
         old = stored_entries(store)
@@ -141,7 +145,7 @@ def merged_store(store: DataFrame, report_msgs: DataFrame) -> DataFrame:
     A key's count is that of the last message holding it, else the stored
     one; keys are never removed and counts never summed.
     """
-    return merge_candidates(_candidates(store, message_entries(report_msgs))).select(*STORE_KEY, "cnt")
+    return merge_candidates(store_candidates(store, message_entries(report_msgs))).select(*STORE_KEY, "cnt")
 
 
 def merge_reports(store: DataFrame, report_msgs: DataFrame) -> DataFrame:
