@@ -59,4 +59,3 @@ dc AS (
 """
 
 MONITOR_LOG_FILES_SQL = LOG_FILE_REPORTS_SQL
-STREAM_LOG_FILES_SQL = LOG_FILE_REPORTS_SQL
