@@ -49,12 +49,15 @@ def dim_of_report(report: Column) -> Column:
     return expr
 
 
-def status_reports(dim_counts: DataFrame) -> DataFrame:
-    """The three status reports from status counts; uncut, rank NULL."""
-    status = dim_counts.where(F.col("dim") == STATUS).select("key", "cnt", F.col("key").cast("int").alias("code"))
-    parts = [status.select(F.lit(ALL_CODES).alias("report"), "key", "cnt")]
+def status_reports(dim_counts: DataFrame, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """The three status reports from status counts; uncut, rank NULL.
+
+    ``by`` names extra grouping columns (such as an hour) carried through.
+    """
+    status = dim_counts.where(F.col("dim") == STATUS).select(*by, "key", "cnt", F.col("key").cast("int").alias("code"))
+    parts = [status.select(*by, F.lit(ALL_CODES).alias("report"), "key", "cnt")]
     for report, (low, high) in STATUS_CLASS_RANGES.items():
-        parts.append(status.where(F.col("code").between(low, high)).select(F.lit(report).alias("report"), "key", "cnt"))
+        parts.append(status.where(F.col("code").between(low, high)).select(*by, F.lit(report).alias("report"), "key", "cnt"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.logformat import PARSED_FIELDS, parsed_columns, render_line, valid_line
-from logtally.sources.tables import DEFAULT_TOPIC_PATTERN, MESSAGE_ID, distinct_messages, subscribed_lines
+from logtally.sources.tables import DEFAULT_TOPIC_PATTERN, MESSAGE_ID, distinct_messages, subscribed_lines, topic_matches
 
 ERROR_STATUS = 400
 
@@ -24,11 +24,19 @@ def parse_log(raw: DataFrame, pattern: str = DEFAULT_TOPIC_PATTERN) -> DataFrame
     return distinct_messages(lines.select(*MESSAGE_ID, *parsed_columns(F.col("line"))))
 
 
-def requests(raw: DataFrame, fields: tuple[str, ...] = PARSED_FIELDS, pattern: str = DEFAULT_TOPIC_PATTERN) -> DataFrame:
-    """Valid subscribed messages, one per message id, with the chosen parsed ``fields``."""
-    lines = subscribed_lines(raw, pattern)
-    parsed = lines.select(*MESSAGE_ID, *parsed_columns(F.col("line")))
-    return distinct_messages(parsed.where("is_valid").select(*MESSAGE_ID, *fields))
+def requests(
+    raw: DataFrame,
+    fields: tuple[str, ...] = PARSED_FIELDS,
+    pattern: str = DEFAULT_TOPIC_PATTERN,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Valid subscribed messages, one per message id, with the chosen parsed ``fields``.
+
+    ``keep`` names raw-topic columns (such as ``timestamp``) to carry along.
+    """
+    subscribed = raw.where(topic_matches(F.col("topic"), pattern))
+    parsed = subscribed.select(*MESSAGE_ID, *keep, *parsed_columns(F.col("value")))
+    return distinct_messages(parsed.where("is_valid").select(*MESSAGE_ID, *keep, *fields))
 
 
 def valid_requests(raw: DataFrame, pattern: str = DEFAULT_TOPIC_PATTERN) -> DataFrame:

@@ -154,6 +154,14 @@ def approx_top_resources(spark: SparkSession, tables_dir: str, k: int = topk.DEF
     return approx_top_k(_reqs(spark, tables_dir, "resource"), "resource", k)
 
 
+def replay_reports_by_hour(spark: SparkSession, tables_dir: str, k: int = topk.DEFAULT_K) -> DataFrame:
+    """The six cumulative reports as they stood after each UTC hour of message time."""
+    from logtally.operators.replay import replay_reports_by_hour as replay
+
+    reqs = requests.requests(_raw(spark, tables_dir), ("status", "host", "resource"), keep=("timestamp",))
+    return replay(reqs, k)
+
+
 def intake_summary(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_TOPIC_PATTERN) -> DataFrame:
     """Per raw topic: rows, distinct messages, valid and invalid lines, and whether it is subscribed."""
     from logtally.functions.logformat import valid_line

@@ -129,3 +129,55 @@ SELECT topic, regexp_full_match(topic, '(?i)weblogs\\..+') AS subscribed,
   CAST(sum(ok) AS BIGINT) AS n_valid, CAST(sum(1 - ok) AS BIGINT) AS n_invalid
 FROM per_msg GROUP BY topic
 """
+
+# Brute force: for every hour with a valid message, the reports over all messages up to its end.
+REPLAY_REPORTS_BY_HOUR_SQL = f"""
+WITH raw AS (
+  SELECT DISTINCT topic, "partition", "offset", value, timestamp FROM raw_messages
+  WHERE regexp_full_match(topic, '(?i)weblogs\\..+')
+),
+r AS (
+  SELECT date_trunc('hour', timestamp) AS hour,
+    regexp_extract(value, '{LOG_LINE_REGEX}', 1) AS host,
+    regexp_extract(value, '{LOG_LINE_REGEX}', 6) AS resource,
+    CAST(regexp_extract(value, '{LOG_LINE_REGEX}', 8) AS INTEGER) AS status
+  FROM raw
+  WHERE regexp_matches(value, '{LOG_LINE_REGEX}')
+    AND TRY_CAST(regexp_extract(value, '{LOG_LINE_REGEX}', 9) AS BIGINT) IS NOT NULL
+),
+k AS (
+  SELECT hour, 'status' AS dim, CAST(status AS VARCHAR) AS key FROM r
+  UNION ALL SELECT hour, 'host', host FROM r
+  UNION ALL SELECT hour, 'resource', resource FROM r
+  UNION ALL SELECT hour, 'error_resource', resource FROM r WHERE status >= 400
+),
+hk AS (SELECT hour, dim, key, count(*) AS n FROM k GROUP BY ALL),
+hours AS (SELECT DISTINCT hour FROM r),
+cum AS (
+  SELECT h.hour, hk.dim, hk.key, CAST(sum(hk.n) AS BIGINT) AS cnt
+  FROM hours h JOIN hk ON hk.hour <= h.hour GROUP BY ALL
+)
+SELECT hour, 'ResCodesAll' AS report, key, cnt, CAST(NULL AS INTEGER) AS rank FROM cum WHERE dim = 'status'
+UNION ALL SELECT hour, 'ResCodes4xx', key, cnt, NULL FROM cum WHERE dim = 'status' AND CAST(key AS INTEGER) BETWEEN 400 AND 499
+UNION ALL SELECT hour, 'ResCodes5xx', key, cnt, NULL FROM cum WHERE dim = 'status' AND CAST(key AS INTEGER) BETWEEN 500 AND 599
+UNION ALL SELECT hour, report, key, cnt, CAST(rank AS INTEGER) FROM (
+  SELECT hour, CASE dim WHEN 'host' THEN 'IpAddress' WHEN 'resource' THEN 'Resources' ELSE 'ResourcesErrors' END AS report,
+    key, cnt, row_number() OVER (PARTITION BY hour, dim ORDER BY cnt DESC, key) AS rank
+  FROM cum WHERE dim <> 'status'
+) WHERE rank <= 10
+"""
+
+# One printed-list message per report; 4xx and 5xx go out as '[]' when empty.
+PUBLISH_REPORTS_SQL = f"""
+WITH rep AS ({ALL_REPORTS_SQL}),
+sent AS (
+  SELECT report,
+    '[' || string_agg('(' || key || ',' || CAST(cnt AS VARCHAR) || ')', ', '
+                      ORDER BY coalesce(CAST(rank AS BIGINT), CAST(key AS BIGINT))) || ']' AS value
+  FROM rep GROUP BY report
+)
+SELECT report, value FROM sent
+UNION ALL
+SELECT c.report, '[]' FROM (VALUES ('ResCodes4xx'), ('ResCodes5xx')) c(report)
+WHERE EXISTS (SELECT 1 FROM sent WHERE report = 'ResCodesAll') AND c.report NOT IN (SELECT report FROM sent)
+"""
