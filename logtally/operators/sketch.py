@@ -27,23 +27,23 @@ from logtally.operators.topk import DEFAULT_K, top_k
 DEFAULT_COUNTERS = 2000
 
 
-def _prune(counts: pd.Series, counters: int) -> pd.Series:
-    if len(counts) <= counters:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = ordered.iloc[counters]
-    kept = ordered.iloc[:counters] - cut
-    return kept[kept > 0]
+def _summarize(key: str, counters: int):
+    """The per-task summary function; self-contained so workers need only pandas."""
 
+    def prune(counts: pd.Series) -> pd.Series:
+        if len(counts) <= counters:
+            return counts
+        ordered = counts.sort_values(ascending=False, kind="stable")
+        kept = ordered.iloc[:counters] - ordered.iloc[counters]
+        return kept[kept > 0]
 
-def _summarize(key: str, counters: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = pd.Series(dtype="int64")
         for batch in batches:
             acc = acc.add(batch[key].value_counts(), fill_value=0).astype("int64")
             if len(acc) > 2 * counters:
-                acc = _prune(acc, counters)
-        acc = _prune(acc, counters)
+                acc = prune(acc)
+        acc = prune(acc)
         if len(acc):
             yield pd.DataFrame({key: acc.index.astype(object), "cnt": acc.to_numpy(dtype="int64")})
 
