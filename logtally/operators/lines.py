@@ -84,6 +84,7 @@ def relabel_every_nth(
     from_status: int = RELABEL_FROM,
     to_status: int = RELABEL_TO,
     max_line_no: int | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Rewrite the status of every ``every``-th valid ``from_status`` line of each file.
 
@@ -95,7 +96,9 @@ def relabel_every_nth(
     text = read_log_files(lines)
     parsed = text.select("*", *[c for c in parsed_columns(F.col("line"))][7:])
     hits = parsed.withColumn("_hit", (F.col("is_valid") & (F.col("status") == from_status)).cast("int"))
-    numbered = number_lines(hits.select("file_name", "byte_offset", "line", "_hit"), flag="_hit", max_line_no=max_line_no)
+    numbered = number_lines(
+        hits.select("file_name", "byte_offset", "line", "_hit"), flag="_hit", max_line_no=max_line_no, chunk_bytes=chunk_bytes
+    )
     relabeled = (F.col("_hit") == 1) & (F.col("flag_no") % every == 0)
     return numbered.select(
         "file_name",
@@ -111,13 +114,14 @@ def prepare_demo_log(
     every: int = RELABEL_EVERY,
     from_status: int = RELABEL_FROM,
     to_status: int = RELABEL_TO,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Cut each file to its first ``n_lines`` lines, then relabel every ``every``-th ``from_status``.
 
     Because the kept lines are a prefix, counting over the whole file or over
     the kept lines picks the same lines.
     """
-    return relabel_every_nth(lines, every, from_status, to_status, max_line_no=n_lines)
+    return relabel_every_nth(lines, every, from_status, to_status, max_line_no=n_lines, chunk_bytes=chunk_bytes)
 
 
 def write_text_per_file(numbered: DataFrame, out_dir: str) -> None:
