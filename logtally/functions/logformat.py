@@ -52,31 +52,37 @@ _FIELD_SEP = "\t\t"
 _JOINED_GROUPS = _FIELD_SEP.join(f"${i}" for i in range(1, 10))
 
 
-def parsed_columns(line: Column) -> list[Column]:
-    """Typed columns for one line: the nine fields, then ``is_valid``.
+def parse_lines(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Select ``keep`` columns plus the nine parsed fields and ``is_valid`` of ``line_col``.
 
-    The pattern runs twice per line at most: ``rlike`` decides validity and a
+    The pattern runs twice per line at most: ``rlike`` decides the match and a
     single ``regexp_replace`` rewrites the matched prefix into the nine groups
-    joined by a separator, which ``split`` takes apart. Nine separate
-    ``regexp_extract`` calls would run the pattern nine times.
+    joined by a separator, which ``split`` takes apart. The two steps are
+    separate projections, so Catalyst keeps the split array as one value
+    instead of re-running the pattern for every field.
 
     Invalid lines (no match, a NULL line, or a size beyond 64 bits) get every
     parsed column NULL and ``is_valid`` false.
     """
-    matches = F.coalesce(line.rlike(LOG_LINE_PATTERN), F.lit(False))
-    parts = F.split(F.regexp_replace(line, "(?s)" + LOG_LINE_PATTERN + ".*", _JOINED_GROUPS), _FIELD_SEP)
-    size = F.when(matches, parts.getItem(8).try_cast("bigint"))
-    valid = matches & size.isNotNull()
+    line = F.col(line_col)
+    staged = df.select(
+        *keep,
+        F.coalesce(line.rlike(LOG_LINE_PATTERN), F.lit(False)).alias("_match"),
+        F.split(F.regexp_replace(line, "(?s)" + LOG_LINE_PATTERN + ".*", _JOINED_GROUPS), _FIELD_SEP).alias("_parts"),
+    )
+    parts = F.col("_parts")
+    size = F.when(F.col("_match"), parts.getItem(8).try_cast("bigint"))
+    valid = F.col("_match") & F.coalesce(size.isNotNull(), F.lit(False))
+    typed = staged.select(*keep, parts, valid.alias("is_valid"), size.alias("_size"))
     cols = []
     for i, name in enumerate(PARSED_FIELDS):
         value = parts.getItem(i)
         if name == "status":
             value = value.try_cast("int")
         elif name == "bytes":
-            value = size
-        cols.append(F.when(valid, value).alias(name))
-    cols.append(valid.alias("is_valid"))
-    return cols
+            value = F.col("_size")
+        cols.append(F.when(F.col("is_valid"), value).alias(name))
+    return typed.select(*keep, *cols, "is_valid")
 
 
 def valid_line(line: Column) -> Column:
@@ -86,11 +92,6 @@ def valid_line(line: Column) -> Column:
     return matches & F.coalesce(size.isNotNull(), F.lit(False))
 
 
-def parse_lines(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Select ``keep`` columns plus the parsed fields and ``is_valid`` of ``line_col``."""
-    return df.select(*keep, *parsed_columns(F.col(line_col)))
-
-
 def strip_trailing_cr(line: Column) -> Column:
     """Remove one trailing carriage return, as a line reader drops CRLF endings."""
     return F.regexp_replace(line, "\r\\z", "")

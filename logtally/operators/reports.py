@@ -54,14 +54,17 @@ def status_reports(dim_counts: DataFrame, by: list[str] | tuple[str, ...] = ())
 
     ``by`` names extra grouping columns (such as an hour) carried through.
     """
-    status = dim_counts.where(F.col("dim") == STATUS).select(*by, "key", "cnt", F.col("key").cast("int").alias("code"))
-    parts = [status.select(*by, F.lit(ALL_CODES).alias("report"), "key", "cnt")]
+    status = dim_counts.where(F.col("dim") == STATUS).select(*by, "key", "cnt", _status_names(F.col("key")).alias("_names"))
+    return status.select(*by, F.explode("_names").alias("report"), "key", "cnt", F.lit(None).cast("int").alias("rank"))
+
+
+def _status_names(key: Column) -> Column:
+    """The status reports a status key belongs to: always ResCodesAll, plus its class report."""
+    code = key.try_cast("int")
+    names = [F.lit(ALL_CODES)]
     for report, (low, high) in STATUS_CLASS_RANGES.items():
-        parts.append(status.where(F.col("code").between(low, high)).select(*by, F.lit(report).alias("report"), "key", "cnt"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("rank", F.lit(None).cast("int"))
+        names.append(F.when(code.between(low, high), F.lit(report)))
+    return F.array_compact(F.array(*names))
 
 
 def top_list_reports(dim_counts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -72,8 +75,21 @@ def top_list_reports(dim_counts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 
 
 def six_reports(dim_counts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """``(report, key, cnt, rank)`` for all six reports."""
-    return status_reports(dim_counts).unionByName(top_list_reports(dim_counts, k))
+    """``(report, key, cnt, rank)`` for all six reports, from one pass over the counts.
+
+    One window ranks every dim: each status is a window group of its own (so
+    it always ranks 1 and is never cut), while each top-list dim is one group
+    cut to ``k``. The plain ``rank <= k`` filter lets Spark cut every group to
+    ``k`` rows inside each task before the shuffle, and a single pass means the
+    counts are computed once, not once per report.
+    """
+    is_status = F.col("dim") == STATUS
+    grouped = dim_counts.withColumn("_group", F.when(is_status, F.col("key")).otherwise(F.lit("")))
+    ranked = top_k_per_group(grouped, ["dim", "_group"], "key", k)
+    names = F.when(is_status, _status_names(F.col("key"))).otherwise(F.array(report_of_dim(F.col("dim"))))
+    return ranked.select(
+        F.explode(names).alias("report"), "key", "cnt", F.when(~is_status, F.col("rank")).cast("int").alias("rank")
+    )
 
 
 def report_messages(reports: DataFrame) -> DataFrame:

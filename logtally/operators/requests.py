@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.logformat import PARSED_FIELDS, parsed_columns, render_line, valid_line
+from logtally.functions.logformat import PARSED_FIELDS, parse_lines, render_line, valid_line
 from logtally.sources.tables import DEFAULT_TOPIC_PATTERN, MESSAGE_ID, distinct_messages, subscribed_lines, topic_matches
 
 ERROR_STATUS = 400
@@ -21,7 +21,7 @@ ERROR_STATUS = 400
 def parse_log(raw: DataFrame, pattern: str = DEFAULT_TOPIC_PATTERN) -> DataFrame:
     """Every subscribed message with its nine parsed fields and ``is_valid``."""
     lines = subscribed_lines(raw, pattern)
-    return distinct_messages(lines.select(*MESSAGE_ID, *parsed_columns(F.col("line"))))
+    return distinct_messages(parse_lines(lines, keep=MESSAGE_ID))
 
 
 def requests(
@@ -35,7 +35,7 @@ def requests(
     ``keep`` names raw-topic columns (such as ``timestamp``) to carry along.
     """
     subscribed = raw.where(topic_matches(F.col("topic"), pattern))
-    parsed = subscribed.select(*MESSAGE_ID, *keep, *parsed_columns(F.col("value")))
+    parsed = parse_lines(subscribed, "value", keep=(*MESSAGE_ID, *keep))
     return distinct_messages(parsed.where("is_valid").select(*MESSAGE_ID, *keep, *fields))
 
 
@@ -72,7 +72,7 @@ def error_requests(raw: DataFrame, pattern: str = DEFAULT_TOPIC_PATTERN) -> Data
     carries only failed requests.
     """
     lines = subscribed_lines(raw, pattern)
-    parsed = lines.select(*MESSAGE_ID, *parsed_columns(F.col("line")))
+    parsed = parse_lines(lines, keep=MESSAGE_ID)
     failed = parsed.where(F.col("is_valid") & (F.col("status") >= ERROR_STATUS))
     return distinct_messages(failed.select(*MESSAGE_ID, "resource", "status"))
 

@@ -72,11 +72,10 @@ def unpack_store_documents(store: DataFrame) -> DataFrame:
     """One row per ``(doc_id, key)`` of every stored document; a repeated key's later entry wins."""
     entries = store.select("doc_id", "topic", F.col("key_type").alias("report"), F.inline(map_entries(F.col("key_val"))))
     valid = entries.where(F.col("cnt").isNotNull())
-    return valid.groupBy("doc_id", "key").agg(
-        F.first("topic").alias("topic"),
-        F.first("report").alias("report"),
-        F.max_by("cnt", "pos").alias("cnt"),
-    ).select("doc_id", "topic", "report", "key", "cnt")
+    # topic and report are constant within a document, so they group for free.
+    return valid.groupBy("doc_id", "topic", "report", "key").agg(F.max_by("cnt", "pos").alias("cnt")).select(
+        "doc_id", "topic", "report", "key", "cnt"
+    )
 
 
 def duplicate_store_documents(store: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import lines as ops
 from logtally.session import run_folder
-from logtally.sources.tables import LOG_FILE_LINES, read_table
+from logtally.sources.tables import LOG_FILE_LINES, read_table, spread_small_scan
 
 FEED_TOPIC = "weblogs.files"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LOG_FILE_LINES)
+    return spread_small_scan(read_table(spark, tables_dir, LOG_FILE_LINES))
 
 
 def read_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from logtally.operators import counts, reports, requests, topk
 from logtally.operators.sketch import approx_top_k
 from logtally.session import run_folder
-from logtally.sources.tables import DEFAULT_TOPIC_PATTERN, RAW_MESSAGES, read_table, topic_matches
+from logtally.sources.tables import DEFAULT_TOPIC_PATTERN, RAW_MESSAGES, read_table, spread_small_scan, topic_matches
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, RAW_MESSAGES)
+    return spread_small_scan(read_table(spark, tables_dir, RAW_MESSAGES))
 
 
 def parse_log(spark: SparkSession, tables_dir: str) -> DataFrame:

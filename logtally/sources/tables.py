@@ -35,6 +35,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A file written as one row group is read by one task, so row-level work
+    (parsing every line) would run on one core. Large inputs have far more
+    splits than cores and pass through untouched, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def topic_matches(topic: Column, pattern: str = DEFAULT_TOPIC_PATTERN) -> Column:
     """True when the whole topic name matches ``pattern``, ignoring case; false for NULL."""
     return F.coalesce(topic.rlike(f"(?i)^(?:{pattern})\\z"), F.lit(False))
@@ -43,11 +54,16 @@ def topic_matches(topic: Column, pattern: str = DEFAULT_TOPIC_PATTERN) -> Column
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message id; copies of a message are identical rows.
 
-    This is the one shuffle every raw-topic job pays, keyed by the message id,
-    which is unique apart from copies and so never skewed. Callers narrow the
-    rows first (parse, then project) so the shuffle carries only what is used.
+    ``df`` holds the message id plus columns derived from the message alone,
+    so copies stay identical and a plain ``distinct`` keeps one row per
+    message. Unlike ``dropDuplicates`` on the id, which keeps ``first()`` of
+    the other columns and falls back to a sort-based aggregate for strings,
+    ``distinct`` is a keys-only hash aggregate that also drops copies inside
+    each task before the shuffle. The shuffle is keyed by the whole row, which
+    begins with the message id, so it is never skewed. Callers narrow the rows
+    first (parse, then project) so the shuffle carries only what is used.
     """
-    return df.dropDuplicates(list(MESSAGE_ID))
+    return df.distinct()
 
 
 def subscribed_lines(raw: DataFrame, pattern: str = DEFAULT_TOPIC_PATTERN) -> DataFrame:
