@@ -82,7 +82,12 @@ def parse_lines(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (
         elif name == "bytes":
             value = F.col("_size")
         cols.append(F.when(F.col("is_valid"), value).alias(name))
-    return typed.select(*keep, *cols, "is_valid")
+    # The fields leave through a one-row generator. Catalyst does not push a
+    # filter on generated columns below the generator, so a filter such as
+    # ``is_valid`` or ``status >= 400`` runs after the parse wherever the parse
+    # runs, instead of being copied into an earlier stage (which would parse
+    # every line there as well).
+    return typed.select(*keep, F.inline(F.array(F.struct(*cols, F.col("is_valid")))))
 
 
 def valid_line(line: Column) -> Column:
