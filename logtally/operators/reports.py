@@ -99,20 +99,19 @@ def report_messages(reports: DataFrame) -> DataFrame:
     4xx and 5xx lists are sent as ``[]`` when empty, as long as any request
     was counted; an empty top list is not sent. Each list is bounded (at most
     1,000 status codes or ``k`` entries), so collecting it into one row is safe.
+
+    One pass: every ResCodesAll row also carries an empty placeholder for the
+    two class lists, so they exist whenever ResCodesAll does, and a single
+    ``groupBy`` builds every list (``collect_list`` skips the placeholders).
     """
-    order = F.when(F.col("rank").isNotNull(), F.col("rank").cast("bigint")).otherwise(F.col("key").cast("bigint"))
-    lists = reports.groupBy("report").agg(
-        F.array_sort(F.collect_list(F.struct(order.alias("o"), F.col("key"), F.col("cnt")))).alias("entries")
-    )
-    sent = lists.select("report", print_list(F.col("entries")).alias("value"))
-    # The status class lists exist whenever ResCodesAll does, empty or not.
-    class_lists = (
-        sent.where(F.col("report") == ALL_CODES)
-        .select(F.explode(F.array(*[F.lit(r) for r in STATUS_CLASS_RANGES])).alias("report"))
-        .join(sent, "report", "left")
-        .select("report", F.coalesce(F.col("value"), F.lit("[]")).alias("value"))
-    )
-    return sent.where(~F.col("report").isin(*STATUS_CLASS_RANGES)).unionByName(class_lists)
+    order = F.when(F.col("rank").isNotNull(), F.col("rank").cast("bigint")).otherwise(F.col("key").try_cast("bigint"))
+    entry = F.struct(order.alias("o"), F.col("key"), F.col("cnt"))
+    empty = F.lit(None).cast("struct<o:bigint,key:string,cnt:bigint>")
+    own = F.struct(F.col("report").alias("report"), entry.alias("entry"))
+    placeholders = [F.struct(F.lit(r).alias("report"), empty.alias("entry")) for r in STATUS_CLASS_RANGES]
+    pairs = F.when(F.col("report") == ALL_CODES, F.array(own, *placeholders)).otherwise(F.array(own))
+    lists = reports.select(F.inline(pairs)).groupBy("report").agg(F.array_sort(F.collect_list("entry")).alias("entries"))
+    return lists.select("report", print_list(F.col("entries")).alias("value"))
 
 
 def report_ordinal(report: Column) -> Column:
