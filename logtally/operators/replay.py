@@ -26,6 +26,7 @@ from logtally.operators.counts import STATUS
 from logtally.operators.reports import TOP_LIST_DIMS, report_of_dim, status_reports
 from logtally.operators.requests import dimension_keys
 from logtally.operators.topk import DEFAULT_K, top_k_per_group
+from logtally.session import materialize
 
 ONE_HOUR = F.expr("INTERVAL 1 HOUR")
 
@@ -53,12 +54,17 @@ def replay_reports_by_hour(reqs: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     hourly = reqs.select(F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour"), "status", "host", "resource")
     touches = dimension_keys(hourly).groupBy("hour", "dim", "key").agg(F.count("*").alias("n"))
     by_key = Window.partitionBy("dim", "key").orderBy("hour")
-    totals = touches.select(
-        "hour", "dim", "key",
-        F.sum("n").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cnt"),
-        F.lead("hour").over(by_key).alias("next_touch"),
+    # One row per key per touched hour: far smaller than the requests, and
+    # read by every branch below, so it is computed once.
+    totals = materialize(
+        touches.select(
+            "hour", "dim", "key",
+            F.sum("n").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cnt"),
+            F.lead("hour").over(by_key).alias("next_touch"),
+        )
     )
-    hours = hourly.select("hour").distinct()
+    # Every valid request has a status, so the status touches name every hour with one.
+    hours = totals.where(F.col("dim") == STATUS).select("hour").distinct()
     last_hour = hours.agg(F.max("hour").alias("_last_hour"))
 
     # Status reports: every status, its total valid until its next touch.

@@ -20,6 +20,7 @@ from logtally.functions.printed import EMPTY_LIST, is_printed_list, list_entries
 from logtally.functions.shares import half_up_pct
 from logtally.operators.reports import STATUS_REPORTS, TOP_LIST_DIMS
 from logtally.operators.topk import DEFAULT_K
+from logtally.session import materialize
 from logtally.sources.tables import MESSAGE_ID, distinct_messages
 
 STORE_KEY = ("feed", "report", "key")
@@ -157,21 +158,28 @@ def count_regressions(report_msgs: DataFrame, offset_chunk: int = OFFSET_CHUNK)
 
     Each key's values are ordered by ``(partition, offset, pos)``. A key sent
     in every message would make one huge window, so the order is cut into
-    offset chunks: the previous value comes from a window inside the chunk,
-    and for a chunk's first entry from the last value of the key's previous
-    non-empty chunk, found by a window over one row per chunk.
+    offset chunks (segments): the previous value comes from a window inside
+    the segment, and for a segment's first entry from the last value of the
+    key's previous non-empty segment, found by a window over one row per
+    segment. The per-segment window is checkpointed once and every branch
+    reads it, so the topic is scanned and unpacked once.
     """
     entries = message_entries(report_msgs).withColumn("_chunk", F.expr(f"offset div {offset_chunk}"))
     segment = [*STORE_KEY, "partition", "_chunk"]
     inside = Window.partitionBy(*segment).orderBy("offset", "pos")
-    with_prev = entries.withColumn("_prev", F.lag("cnt").over(inside))
-
-    last = entries.groupBy(*segment).agg(F.max_by("cnt", F.struct("offset", "pos")).alias("_last"))
+    numbered = materialize(
+        entries.select(
+            *STORE_KEY, "partition", "_chunk", "offset", "pos", "cnt",
+            F.lag("cnt").over(inside).alias("_prev"),
+            F.row_number().over(inside).alias("_i"),
+            F.count("*").over(Window.partitionBy(*segment)).alias("_n"),
+        )
+    )
     across = Window.partitionBy(*STORE_KEY).orderBy("partition", "_chunk")
-    segment_prev = last.select(*segment, F.lag("_last").over(across).alias("_prev"))
+    segment_prev = numbered.where(F.col("_i") == F.col("_n")).select(*segment, F.lag("cnt").over(across).alias("_seg_prev"))
 
-    firsts = with_prev.where(F.col("_prev").isNull()).drop("_prev").join(segment_prev, segment)
-    rest = with_prev.where(F.col("_prev").isNotNull())
+    firsts = numbered.where(F.col("_i") == 1).join(segment_prev, segment).withColumn("_prev", F.col("_seg_prev"))
+    rest = numbered.where(F.col("_i") > 1)
     cols = [*STORE_KEY, "offset", "pos", F.col("_prev").alias("prev_cnt"), "cnt"]
     both = rest.select(*cols).unionByName(firsts.select(*cols))
     return both.where(F.col("cnt") < F.col("prev_cnt"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import store as ops
 from logtally.operators.reports import TOP_ERROR_RESOURCES
-from logtally.session import run_folder
+from logtally.session import materialize, run_folder
 from logtally.sources.tables import REPORT_MESSAGES, REPORT_STORE, read_table
 
 
@@ -74,8 +74,12 @@ def list_stored_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every merged report ranked; top lists cut to ten."""
-    return ops.rank_reports(_merged(spark, tables_dir))
+    """Every merged report ranked; top lists cut to ten.
+
+    Top lists and the other reports are ranked in two branches, so the merged
+    store is computed once and checkpointed rather than rebuilt per branch.
+    """
+    return ops.rank_reports(materialize(_merged(spark, tables_dir)))
 
 
 def status_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,8 +98,8 @@ def read_report(spark: SparkSession, tables_dir: str, report: str = TOP_ERROR_RE
 
 
 def serve_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every merged report as a served table."""
-    return ops.serve_reports(_merged(spark, tables_dir))
+    """Every merged report as a served table; the merged store is computed once."""
+    return ops.serve_reports(materialize(_merged(spark, tables_dir)))
 
 
 def write_report_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -30,6 +30,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a shared folder before running jobs that write")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    For a small intermediate result that several branches of one plan read:
+    without it each branch would recompute it from the raw input. The data
+    goes to the shared checkpoint folder, so a lost executor does not lose it.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/logtally/{job}/{uuid.uuid4().hex}"
