@@ -39,18 +39,24 @@ def append_report_messages(messages: DataFrame, topic_dir: str, topic: str, batc
     rows.write.mode("overwrite").parquet(f"{topic_dir}/batch_id={batch_id}")
 
 
-def kafka_reader_options(bootstrap_servers: str, subscribe_pattern: str) -> dict[str, str]:
+def kafka_reader_options(
+    bootstrap_servers: str, subscribe_pattern: str, max_offsets_per_trigger: int | None = None
+) -> dict[str, str]:
     """Options for ``spark.readStream.format("kafka")`` on a case-insensitive topic pattern.
 
     Kafka topic patterns are Java regular expressions matched against the
-    whole name; ``(?i)`` makes the match ignore case.
+    whole name; ``(?i)`` makes the match ignore case. ``max_offsets_per_trigger``
+    caps the intake per micro-batch.
     """
-    return {
+    opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribePattern": f"(?i){subscribe_pattern}",
         "startingOffsets": "earliest",
         "failOnDataLoss": "true",
     }
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return opts
 
 
 def kafka_raw_columns(df: DataFrame) -> DataFrame:
@@ -74,3 +80,13 @@ def kafka_writer_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
 def int_key_bytes(key: str) -> F.Column:
     """A 32-bit int as the 4-byte big-endian binary Kafka expects for an integer key."""
     return F.unhex(F.lpad(F.hex(F.col(key).cast("int")), 8, "0"))
+
+
+def kafka_records(messages: DataFrame, key: str, value: str, int_key: bool = False) -> DataFrame:
+    """``key``/``value`` binary columns for the Kafka sink.
+
+    Raw-log messages carry the line number as a 4-byte int key; report
+    messages carry the report name as a UTF-8 string key.
+    """
+    key_bytes = int_key_bytes(key) if int_key else F.encode(F.col(key), "UTF-8")
+    return messages.select(key_bytes.alias("key"), F.encode(F.col(value), "UTF-8").alias("value"))

@@ -9,6 +9,7 @@ from logtally.sources.topics import (
     int_key_bytes,
     kafka_raw_columns,
     kafka_reader_options,
+    kafka_records,
 )
 
 
@@ -44,3 +45,12 @@ def test_replayed_report_batch_rewrites_the_same_messages(spark, tmp_path):
     append_report_messages(msgs, folder, "reports", batch_id=3)
     rows = spark.read.parquet(folder).select("offset", "key", "value").orderBy("offset").collect()
     assert [(r.offset, r.key) for r in rows] == [(24, "ResCodesAll"), (25, "ResCodes4xx"), (27, "IpAddress")]
+
+
+def test_kafka_records_encode_keys_and_values(spark):
+    df = spark.createDataFrame([("f", 7, "GET /é"), ("f", 8, "")], "file_name string, key int, value string")
+    rows = kafka_records(df, "key", "value", int_key=True).collect()
+    assert [bytes(r.key) for r in rows] == [b"\x00\x00\x00\x07", b"\x00\x00\x00\x08"]
+    assert [bytes(r.value).decode() for r in rows] == ["GET /é", ""]
+    named = kafka_records(spark.createDataFrame([("IpAddress", "[(h,1)]")], "report string, value string"), "report", "value")
+    assert bytes(named.first().key) == b"IpAddress"
