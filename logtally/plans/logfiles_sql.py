@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the log-file jobs in :mod:`logtally.plans.logfiles`.
+"""DuckDB SQL stating the expected results of the log-file jobs in :mod:`logtally.plans.logfiles`.
 
 Queries run over a view ``log_file_lines``. Numbering uses one window per
 file, which is fine for the small tables the tests use.

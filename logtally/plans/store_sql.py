@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the report-store jobs in :mod:`logtally.plans.store`.
+"""DuckDB SQL stating the expected results of the report-store jobs in :mod:`logtally.plans.store`.
 
 Queries run over views ``report_messages`` and ``report_store``. The merged
 store is written the direct way, a full outer join of the newest message

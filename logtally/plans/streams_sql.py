@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the streaming jobs in :mod:`logtally.plans.streams`.
+"""DuckDB SQL stating the expected results of the streaming jobs in :mod:`logtally.plans.streams`.
 
 A stream's final result must equal the batch answer however the input is cut
 into micro-batches, so most of these are the batch queries.

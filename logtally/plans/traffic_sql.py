@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the raw-topic jobs in :mod:`logtally.plans.traffic`.
+"""DuckDB SQL stating the expected results of the raw-topic jobs in :mod:`logtally.plans.traffic`.
 
 Each constant is a complete query over views named after the input tables
 (``raw_messages``). Tests run them on small tables and compare the Spark

@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB on the same tables.
+"""Every job with expected-result SQL gives the same rows as DuckDB on the same tables.
 
 Batch jobs run on the small odd tables (NULL lines, copied messages, repeated
 keys) and on the smallest scale; streaming jobs on the smallest scale.
