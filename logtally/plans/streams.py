@@ -131,6 +131,32 @@ def analyse_topic(spark: SparkSession, raw: DataFrame, work: str, report_topic:
     return analyser.read_report_table(spark, f"{work}/report_table")
 
 
+def analyse_kafka_topics(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    work_dir: str,
+    pattern: str = DEFAULT_TOPIC_PATTERN,
+    report_topic: str = REPORT_TOPIC,
+    max_offsets_per_trigger: int | None = None,
+    processing_time: str = "300 milliseconds",
+):
+    """Start the live analyser on Kafka: subscribe by pattern from the earliest offset,
+    send each micro-batch's reports to ``report_topic`` and keep the report table
+    under ``work_dir``. Returns the running query.
+
+    Kafka delivers each offset once per checkpoint, so no per-message state is kept.
+    """
+    from logtally.sources.topics import kafka_raw_columns, kafka_reader_options, kafka_report_sender
+
+    source = spark.readStream.format("kafka").options(**kafka_reader_options(bootstrap_servers, pattern, max_offsets_per_trigger))
+    raw = kafka_raw_columns(source.load())
+    counts = analyser.running_counts(analyser.request_stream(raw, pattern, dedupe=False))
+    publisher = analyser.BatchPublisher(
+        report_table_dir=f"{work_dir}/report_table", send_messages=kafka_report_sender(bootstrap_servers, report_topic)
+    )
+    return analyser.start_counts(counts, publisher, f"{work_dir}/checkpoint", processing_time=processing_time)
+
+
 def analyse_log_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The live analyser over the raw topic; returns the six reports after the whole stream."""
     work = work_dir or run_folder(spark, "analyse_log_stream")

@@ -90,3 +90,13 @@ def kafka_records(messages: DataFrame, key: str, value: str, int_key: bool = Fal
     """
     key_bytes = int_key_bytes(key) if int_key else F.encode(F.col(key), "UTF-8")
     return messages.select(key_bytes.alias("key"), F.encode(F.col(value), "UTF-8").alias("value"))
+
+
+def kafka_report_sender(bootstrap_servers: str, topic: str):
+    """A ``send_messages`` function that writes ``(report, value)`` messages to a Kafka topic."""
+
+    def send(messages: DataFrame, batch_id: int) -> None:
+        records = kafka_records(messages, "report", "value")
+        records.write.format("kafka").options(**kafka_writer_options(bootstrap_servers, topic)).save()
+
+    return send
