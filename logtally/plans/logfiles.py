@@ -45,17 +45,35 @@ def prepare_demo_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return written
 
 
-def publish_lines(spark: SparkSession, tables_dir: str, topic_dir: str | None = None, topic: str = FEED_TOPIC) -> DataFrame:
+def publish_lines(
+    spark: SparkSession,
+    tables_dir: str,
+    topic_dir: str | None = None,
+    topic: str = FEED_TOPIC,
+    records_per_file: int | None = None,
+) -> DataFrame:
     """Turn numbered lines into raw-topic messages and append them to the raw topic.
 
-    Returns ``(file_name, key, value)``, one row per message sent.
+    Returns ``(file_name, key, value)``, one row per message sent. With
+    ``records_per_file`` the topic is appended in files of at most that many
+    messages, so a stream reading it with ``maxFilesPerTrigger`` takes a
+    bounded number of messages per micro-batch.
     """
     out = topic_dir or run_folder(spark, "raw_topic")
     messages = ops.log_feed_messages(_lines(spark, tables_dir))
-    ops.raw_topic_rows(messages, topic).write.mode("append").parquet(out)
+    writer = ops.raw_topic_rows(messages, topic).write.mode("append")
+    if records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(records_per_file))
+    writer.parquet(out)
     return messages
 
 
-def produce_log_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the log files, number their lines and publish every line to the raw topic."""
-    return publish_lines(spark, tables_dir)
+def produce_log_feed(
+    spark: SparkSession, tables_dir: str, topic_dir: str | None = None, records_per_file: int = 10000
+) -> DataFrame:
+    """Read the log files, number their lines and publish every line to the raw topic.
+
+    ``records_per_file`` is the intake rate: messages per landed file, and so
+    per micro-batch for a reader taking one file per trigger.
+    """
+    return publish_lines(spark, tables_dir, topic_dir, records_per_file=records_per_file)

@@ -192,10 +192,13 @@ def stream_log_files(spark: SparkSession, landing: str, work_dir: str, max_files
     return analyser.read_report_table(spark, f"{work_dir}/report_table")
 
 
-def monitor_log_files(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def monitor_log_files(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, records_per_batch: int = 20000
+) -> DataFrame:
     """The whole monitor over shipped log files.
 
-    Publish numbered lines to a raw topic, analyse that topic as a stream
+    Publish numbered lines to a raw topic in files of ``records_per_batch``
+    messages, analyse that topic as a stream one file per micro-batch
     (publishing report messages), merge the report messages into a store as a
     second stream, and serve the six reports from the store.
     """
@@ -203,8 +206,8 @@ def monitor_log_files(spark: SparkSession, tables_dir: str, work_dir: str | None
     from logtally.operators.reports import STATUS_REPORTS
 
     work = work_dir or run_folder(spark, "monitor_log_files")
-    publish_lines(spark, tables_dir, f"{work}/raw_topic", FEED_TOPIC)
-    analyse_topic(spark, raw_topic_stream(spark, f"{work}/raw_topic"), f"{work}/analyser")
+    publish_lines(spark, tables_dir, f"{work}/raw_topic", FEED_TOPIC, records_per_file=records_per_batch)
+    analyse_topic(spark, raw_topic_stream(spark, f"{work}/raw_topic", max_files_per_trigger=1), f"{work}/analyser")
     messages = report_topic_stream(spark, f"{work}/analyser/report_topic")
     stored = consume_topic(spark, messages, None, f"{work}/consumer")
     served = store_ops.rank_reports(stored)
