@@ -59,3 +59,23 @@ def test_consumer_resumes_and_ignores_replays(spark, tmp_path):
     store = streams.consume_topic(spark, report_topic_stream(spark, topic, max_files_per_trigger=1), docs, work)
     assert_same_rows(store, store_sql.MERGE_REPORTS_SQL, where)
     msgs.unpersist()
+
+
+def test_consumer_stops_after_idle_time(spark, tmp_path):
+    import time
+
+    from logtally.streaming import consumer
+
+    where = tables_dir("sf0.001")
+    msgs = read_table(spark, where, "report_messages")
+    topic, work = str(tmp_path / "report_topic"), str(tmp_path / "job")
+    msgs.coalesce(1).write.parquet(topic)
+    merger = consumer.StoreMerger(f"{work}/store", read_table(spark, where, "report_store"))
+    query = consumer.start_consumer(
+        report_topic_stream(spark, topic), merger, f"{work}/checkpoint", available_now=False, processing_time="500 milliseconds"
+    )
+    start = time.monotonic()
+    consumer.run_until_idle(query, idle_seconds=3, poll_seconds=0.5)
+    assert not query.isActive
+    assert time.monotonic() - start < 60
+    assert_same_rows(consumer.read_store(spark, f"{work}/store"), store_sql.MERGE_REPORTS_SQL, where)
