@@ -23,8 +23,6 @@ EMPTY_LIST = "[]"
 _LIST_ENTRY = r"(?s)^(.*),([0-9]+)\z"
 _MAP_ENTRY = r"(?s)^(.*)=([0-9]+)\z"
 
-ENTRY_TYPE = "array<struct<pos:int,key:string,cnt:bigint>>"
-
 
 def is_printed_list(value: Column) -> Column:
     """True for a well-formed non-empty printed list; false for NULL."""

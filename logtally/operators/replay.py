@@ -28,7 +28,10 @@ from logtally.operators.requests import dimension_keys
 from logtally.operators.topk import DEFAULT_K, top_k_per_group
 from logtally.session import materialize
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def _one_hour():
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def _live_rows(entries: DataFrame, hours: DataFrame, last_hour: DataFrame) -> DataFrame:
@@ -37,10 +40,10 @@ def _live_rows(entries: DataFrame, hours: DataFrame, last_hour: DataFrame) -> Da
     ``until`` NULL means through the last hour.
     """
     bounded = entries.crossJoin(F.broadcast(last_hour)).withColumn(
-        "_stop", F.coalesce(F.col("until") - ONE_HOUR, F.col("_last_hour"))
+        "_stop", F.coalesce(F.col("until") - _one_hour(), F.col("_last_hour"))
     )
     spans = bounded.where(F.col("_stop") >= F.col("hour")).select(
-        "dim", "key", "cnt", F.explode(F.sequence(F.col("hour"), F.col("_stop"), ONE_HOUR)).alias("at")
+        "dim", "key", "cnt", F.explode(F.sequence(F.col("hour"), F.col("_stop"), _one_hour())).alias("at")
     )
     return spans.join(hours.withColumnRenamed("hour", "at"), "at")
 

@@ -32,8 +32,6 @@ STATUS_CLASS_RANGES = {CODES_4XX: (400, 499), CODES_5XX: (500, 599)}
 # Each top-list report and the count dim it ranks.
 TOP_LIST_DIMS = {TOP_HOSTS: HOST, TOP_RESOURCES: RESOURCE, TOP_ERROR_RESOURCES: ERROR_RESOURCE}
 
-REPORT_COLUMNS = ("report", "key", "cnt", "rank")
-
 
 def report_of_dim(dim: Column) -> Column:
     expr = None
@@ -67,13 +65,6 @@ def _status_names(key: Column) -> Column:
     return F.array_compact(F.array(*names))
 
 
-def top_list_reports(dim_counts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """The three top-k reports, ranked by count descending, then key ascending."""
-    tops = dim_counts.where(F.col("dim").isin(*TOP_LIST_DIMS.values()))
-    ranked = top_k_per_group(tops, ["dim"], "key", k)
-    return ranked.select(report_of_dim(F.col("dim")).alias("report"), "key", "cnt", F.col("rank").cast("int"))
-
-
 def six_reports(dim_counts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """``(report, key, cnt, rank)`` for all six reports, from one pass over the counts.
 

@@ -36,9 +36,3 @@ def top_k_per_group(
     """
     window = Window.partitionBy(*group).orderBy(F.desc(cnt), F.asc(key))
     return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= k)
-
-
-def rank_within(df: DataFrame, group: list[str], key: str, cnt: str = "cnt", rank: str = "rank") -> DataFrame:
-    """Rank every row of each group, uncut; for groups of bounded size such as status reports."""
-    window = Window.partitionBy(*group).orderBy(F.desc(cnt), F.asc(key))
-    return df.withColumn(rank, F.row_number().over(window))
