@@ -161,7 +161,7 @@ def count_regressions(report_msgs: DataFrame, offset_chunk: int = OFFSET_CHUNK)
     offset chunks (segments): the previous value comes from a window inside
     the segment, and for a segment's first entry from the last value of the
     key's previous non-empty segment, found by a window over one row per
-    segment. The per-segment window is checkpointed once and every branch
+    segment. The per-segment window is written once as a table and every branch
     reads it, so the topic is scanned and unpacked once.
     """
     entries = message_entries(report_msgs).withColumn("_chunk", F.expr(f"offset div {offset_chunk}"))

@@ -77,7 +77,7 @@ def rank_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every merged report ranked; top lists cut to ten.
 
     Top lists and the other reports are ranked in two branches, so the merged
-    store is computed once and checkpointed rather than rebuilt per branch.
+    store is computed once and written as a table rather than rebuilt per branch.
     """
     return ops.rank_reports(materialize(_merged(spark, tables_dir)))
 

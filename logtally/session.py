@@ -30,17 +30,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a shared folder before running jobs that write")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Compute ``df`` once, write it as a Parquet table in the checkpoint folder, and read it back.
 
     For a small intermediate result that several branches of one plan read:
-    without it each branch would recompute it from the raw input. The data
-    goes to the shared checkpoint folder, so a lost executor does not lose it.
+    without it each branch would recompute it from the raw input. Reading it
+    back as Parquet cuts the lineage, lets each branch read only the columns
+    it needs with its filters pushed into the scan, and survives a lost
+    executor because the table sits in shared storage.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
