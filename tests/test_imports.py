@@ -18,3 +18,9 @@ def test_library_imports_without_a_session():
         "assert SparkContext._active_spark_context is None\n"
     )
     subprocess.run([sys.executable, "-c", code], cwd=REPO, check=True, timeout=120)
+
+
+def test_command_line_lists_every_job():
+    out = subprocess.run([sys.executable, "-m", "logtally", "--list"], cwd=REPO, check=True, timeout=120, capture_output=True, text=True)
+    names = set(out.stdout.split())
+    assert {"all_reports", "serve_reports", "analyse_log_stream", "replay_reports_by_hour", "prepare_demo_log"} <= names

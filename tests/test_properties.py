@@ -128,6 +128,8 @@ def test_approx_top_k_bounds(spark, seed):
     rng = random.Random(seed)
     # Skewed keys: one key a third of the rows, a long tail of rare keys.
     keys = ["hot"] * 3000 + [f"k{rng.randint(0, 40)}" for _ in range(4000)] + [f"rare{i}" for i in range(2000)]
+    # Odd keys: a case variant of the hot key, non-ASCII text and punctuation are distinct keys.
+    keys += ["HOT"] * 150 + ["hôte-日本"] * 140 + ["[::1]"] * 130 + ["a,b=(c)"] * 120
     rng.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "host string").repartition(6)
     n = len(keys)
