@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,7 +56,9 @@ def new_session(master: str | None = None, app_name: str = "logtally") -> SparkS
 
     AQE re-plans joins and coalesces small shuffles at run time and splits
     skewed join partitions; the session zone is UTC because every timestamp in
-    the inputs is UTC without a zone.
+    the inputs is UTC without a zone. Streaming state (running counts that
+    never expire, message ids) lives in RocksDB with changelog checkpoints, so
+    it can outgrow memory and each micro-batch uploads only its changes.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -66,5 +69,7 @@ def new_session(master: str | None = None, app_name: str = "logtally") -> SparkS
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
