@@ -30,6 +30,11 @@ from logtally.session import materialize
 
 
 
+def _hour_of(ts):
+    """The hour a ``timestamp_ntz`` falls in, built from its fields so no session time zone applies."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def _one_hour():
     return F.expr("INTERVAL 1 HOUR")
 
@@ -54,7 +59,7 @@ def replay_reports_by_hour(reqs: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     ``reqs`` holds valid requests, one per message, with ``timestamp``,
     ``status``, ``host`` and ``resource``.
     """
-    hourly = reqs.select(F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour"), "status", "host", "resource")
+    hourly = reqs.select(_hour_of(F.col("timestamp")).alias("hour"), "status", "host", "resource")
     touches = dimension_keys(hourly).groupBy("hour", "dim", "key").agg(F.count("*").alias("n"))
     by_key = Window.partitionBy("dim", "key").orderBy("hour")
     # One row per key per touched hour: far smaller than the requests, and
