@@ -13,7 +13,7 @@ from the start, or merging in any grouping gives the same store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.printed import EMPTY_LIST, is_printed_list, list_entries, map_entries, print_map
@@ -102,18 +102,47 @@ def message_entries(report_msgs: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
+def _last_per_key(entries: Column) -> Column:
+    """Entries of one message with each key's last entry only (a later entry wins).
+
+    Runs inside the row: a message holds at most a few thousand entries, and
+    no shuffle is needed to settle repeats within one message.
+    """
+    return F.filter(
+        entries,
+        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]),
+    )
+
+
+def latest_entries(report_msgs: DataFrame) -> DataFrame:
+    """Per ``(feed, report, key)``, the value of the last entry sent: ``feed, report, key, cnt, partition, offset``.
+
+    The last message holding a key is the one with the largest ``(partition,
+    offset)``. Both steps are hash aggregates on numeric orderings, combined
+    inside each task before the shuffle, so a key sent in every message costs
+    one row per task. Copies of a message tie on both orderings and carry the
+    same values, so they need no separate de-duplication.
+    """
+    msgs = _messages(report_msgs, dedupe=False).where(F.col("report").isNotNull() & is_printed_list(F.col("value")))
+    entries = msgs.select(
+        F.col("topic").alias("feed"), "report", "partition", "offset", F.inline(_last_per_key(list_entries(F.col("value"))))
+    )
+    per_partition = entries.groupBy(*STORE_KEY, "partition").agg(
+        F.max_by("cnt", "offset").alias("cnt"), F.max("offset").alias("offset")
+    )
+    return per_partition.groupBy(*STORE_KEY).agg(
+        F.max_by("cnt", "partition").alias("cnt"),
+        F.max_by("offset", "partition").alias("offset"),
+        F.max("partition").alias("partition"),
+    )
+
+
 def latest_report_values(report_msgs: DataFrame) -> DataFrame:
     """Per ``(feed, report, key)``, the value of the last entry sent, and its message offset.
 
-    Values replace, never add, so a later lower count wins. ``max_by`` is
-    combined inside each task before the shuffle, so a key sent in every
-    message costs one row per task.
+    Values replace, never add, so a later lower count wins.
     """
-    entries = message_entries(report_msgs)
-    latest = entries.groupBy(*STORE_KEY).agg(
-        F.max_by(F.struct("cnt", "offset"), F.struct("partition", "offset", "pos")).alias("v")
-    )
-    return latest.select(*STORE_KEY, "v.cnt", "v.offset")
+    return latest_entries(report_msgs).select(*STORE_KEY, "cnt", "offset")
 
 
 def store_candidates(store: DataFrame | None, entries: DataFrame | None) -> DataFrame:
@@ -143,9 +172,13 @@ def merged_store(store: DataFrame, report_msgs: DataFrame) -> DataFrame:
     """The store after every report message is applied: ``(feed, report, key, cnt)``.
 
     A key's count is that of the last message holding it, else the stored
-    one; keys are never removed and counts never summed.
+    one; keys are never removed and counts never summed. Stored and sent
+    values meet in one hash aggregate where a sent value (source 1) beats a
+    stored one (source 0).
     """
-    return merge_candidates(store_candidates(store, message_entries(report_msgs))).select(*STORE_KEY, "cnt")
+    old = stored_entries(store).select(*STORE_KEY, "cnt", F.lit(0).alias("src"))
+    new = latest_entries(report_msgs).select(*STORE_KEY, "cnt", F.lit(1).alias("src"))
+    return old.unionByName(new).groupBy(*STORE_KEY).agg(F.max_by("cnt", "src").alias("cnt"))
 
 
 def merge_reports(store: DataFrame, report_msgs: DataFrame) -> DataFrame:

@@ -147,3 +147,15 @@ def test_approx_top_k_bounds(spark, seed):
     assert [r.rank for r in approx] == list(range(1, 11))
     exact_top = top_k(df.groupBy("host").agg(F.count("*").alias("cnt")), "host").first()
     assert approx[0].host == exact_top.host == "hot"
+
+
+def test_repeated_key_in_one_message_takes_its_last_entry(spark):
+    msgs = _messages(spark, [
+        (1, "Resources", "[(/a,5), (/b,1), (/a,2)]"),
+        (1, "Resources", "[(/a,5), (/b,1), (/a,2)]"),  # a copy of the same message
+        (2, "IpAddress", "[(h,3)]"),
+    ])
+    latest = store_ops.latest_report_values(msgs)
+    assert _sorted(latest.select("report", "key", "cnt", "offset")) == [
+        ("IpAddress", "h", 3, 2), ("Resources", "/a", 2, 1), ("Resources", "/b", 1, 1),
+    ]
