@@ -2,13 +2,14 @@
 and serve the stored reports.
 
 The store is kept as typed rows ``(feed, report, key, cnt)``, one per key,
-never as printed maps. Merging is one associative aggregate: every candidate
-value carries an ordering ``(source, partition, offset, pos, cnt)`` and the
-store keeps the value with the largest ordering per key. Documents already in
-the store rank below every message (and among duplicate documents the larger
-count wins); messages rank by their position on the topic. Because the rule
-is a max over a total order, applying a message twice, replaying the topic
-from the start, or merging in any grouping gives the same store.
+never as printed maps. Merging is one associative rule: each candidate value
+carries ``(src, partition, offset)``, and the store keeps the value with the
+largest one per key. Stored documents (``src`` 0) rank below every message
+(among duplicate documents the larger count wins); messages rank by their
+position on the topic, and within one message a repeated key's last entry
+wins. Because the rule is a max over a total order, applying a message twice,
+replaying the topic from the start, or merging in any grouping gives the same
+store.
 """
 
 from __future__ import annotations
@@ -145,40 +146,56 @@ def latest_report_values(report_msgs: DataFrame) -> DataFrame:
     return latest_entries(report_msgs).select(*STORE_KEY, "cnt", "offset")
 
 
-def store_candidates(store: DataFrame | None, entries: DataFrame | None) -> DataFrame:
-    """Candidate values ``(feed, report, key, cnt, ord)`` from stored documents and message entries."""
+def store_rows(store: DataFrame | None, report_msgs: DataFrame | None) -> DataFrame:
+    """Candidate store values ``(feed, report, key, cnt, src, partition, offset)``.
+
+    Stored documents are ``src`` 0 (duplicate documents already combined,
+    larger count per key); each key's last sent value is ``src`` 1 with the
+    position of the message that sent it.
+    """
     parts = []
     if store is not None:
-        old = stored_entries(store)
-        parts.append(old.select(*STORE_KEY, "cnt", F.struct(F.lit(0).alias("src"), F.lit(0).alias("partition"),
-                                                               F.lit(0).cast("bigint").alias("offset"), F.lit(0).alias("pos"),
-                                                               F.col("cnt").alias("cnt")).alias("ord")))
-    if entries is not None:
-        parts.append(entries.select(*STORE_KEY, "cnt", F.struct(F.lit(1).alias("src"), "partition", "offset", "pos",
-                                                                   F.col("cnt").alias("cnt")).alias("ord")))
+        parts.append(
+            stored_entries(store).select(
+                *STORE_KEY, "cnt", F.lit(0).alias("src"), F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset")
+            )
+        )
+    if report_msgs is not None:
+        parts.append(latest_entries(report_msgs).select(*STORE_KEY, "cnt", F.lit(1).alias("src"), "partition", "offset"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def merge_candidates(candidates: DataFrame) -> DataFrame:
-    """Keep, per store key, the candidate with the largest ordering."""
-    merged = candidates.groupBy(*STORE_KEY).agg(F.max_by(F.struct("cnt", "ord"), "ord").alias("v"))
-    return merged.select(*STORE_KEY, F.col("v.cnt").alias("cnt"), F.col("v.ord").alias("ord"))
+def merge_store_rows(rows: DataFrame) -> DataFrame:
+    """Keep, per store key, the value with the largest ``(src, partition, offset)``.
+
+    Two hash aggregates on numeric orderings: the newest offset within each
+    source partition, then the largest ``src * 2^32 + partition``. The rule is
+    a max over a total order, so merging in any grouping, or merging a row
+    twice, gives the same store.
+    """
+    newest = rows.groupBy(*STORE_KEY, "src", "partition").agg(
+        F.max_by("cnt", "offset").alias("cnt"), F.max("offset").alias("offset")
+    )
+    order = F.col("src").cast("bigint") * F.lit(1 << 32) + F.col("partition").cast("bigint")
+    ranked = newest.withColumn("_order", order)
+    return ranked.groupBy(*STORE_KEY).agg(
+        F.max_by("cnt", "_order").alias("cnt"),
+        F.max("src").alias("src"),
+        F.max_by("partition", "_order").alias("partition"),
+        F.max_by("offset", "_order").alias("offset"),
+    )
 
 
 def merged_store(store: DataFrame, report_msgs: DataFrame) -> DataFrame:
     """The store after every report message is applied: ``(feed, report, key, cnt)``.
 
     A key's count is that of the last message holding it, else the stored
-    one; keys are never removed and counts never summed. Stored and sent
-    values meet in one hash aggregate where a sent value (source 1) beats a
-    stored one (source 0).
+    one; keys are never removed and counts never summed.
     """
-    old = stored_entries(store).select(*STORE_KEY, "cnt", F.lit(0).alias("src"))
-    new = latest_entries(report_msgs).select(*STORE_KEY, "cnt", F.lit(1).alias("src"))
-    return old.unionByName(new).groupBy(*STORE_KEY).agg(F.max_by("cnt", "src").alias("cnt"))
+    return merge_store_rows(store_rows(store, report_msgs)).select(*STORE_KEY, "cnt")
 
 
 def merge_reports(store: DataFrame, report_msgs: DataFrame) -> DataFrame:

@@ -101,10 +101,10 @@ def test_merge_is_order_free_and_replay_safe(spark):
     once = _sorted(store_ops.merged_store(docs, msgs))
     replayed = msgs.unionByName(msgs.where(F.col("offset") % 3 == 0))
     assert _sorted(store_ops.merged_store(docs, replayed)) == once
-    # Merging in two steps through the candidate ordering gives the same store.
-    first = store_ops.merge_candidates(store_ops.store_candidates(docs, store_ops.message_entries(msgs.where("offset % 2 = 0"))))
-    rest = store_ops.store_candidates(None, store_ops.message_entries(msgs.where("offset % 2 = 1")))
-    two_step = store_ops.merge_candidates(first.unionByName(rest)).select(*store_ops.STORE_KEY, "cnt")
+    # Merging in two steps, as micro-batches do, gives the same store.
+    first = store_ops.merge_store_rows(store_ops.store_rows(docs, msgs.where("offset % 2 = 0")))
+    rest = store_ops.store_rows(None, msgs.where("offset % 2 = 1"))
+    two_step = store_ops.merge_store_rows(first.unionByName(rest)).select(*store_ops.STORE_KEY, "cnt")
     assert _sorted(two_step) == once
 
 
