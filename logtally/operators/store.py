@@ -71,13 +71,15 @@ def quarantine_bad_reports(report_msgs: DataFrame) -> DataFrame:
 
 
 def unpack_store_documents(store: DataFrame) -> DataFrame:
-    """One row per ``(doc_id, key)`` of every stored document; a repeated key's later entry wins."""
-    entries = store.select("doc_id", "topic", F.col("key_type").alias("report"), F.inline(map_entries(F.col("key_val"))))
-    valid = entries.where(F.col("cnt").isNotNull())
-    # topic and report are constant within a document, so they group for free.
-    return valid.groupBy("doc_id", "topic", "report", "key").agg(F.max_by("cnt", "pos").alias("cnt")).select(
-        "doc_id", "topic", "report", "key", "cnt"
-    )
+    """One row per ``(doc_id, key)`` of every stored document; a repeated key's later entry wins.
+
+    Entries without ``=`` or with a non-digit count are dropped first. Each
+    document is one row, so repeats are settled inside it with no shuffle.
+    """
+    valid = F.filter(map_entries(F.col("key_val")), lambda e: e["cnt"].isNotNull())
+    return store.select(
+        "doc_id", "topic", F.col("key_type").alias("report"), F.inline(_last_per_key(_key_first(valid)))
+    ).select("doc_id", "topic", "report", "key", "cnt")
 
 
 def duplicate_store_documents(store: DataFrame) -> DataFrame:
@@ -89,11 +91,14 @@ def duplicate_store_documents(store: DataFrame) -> DataFrame:
     )
 
 
-def stored_entries(store: DataFrame) -> DataFrame:
-    """Store documents as ``(feed, report, key, cnt)``; documents sharing topic and report
-    combine, keeping the larger count per key."""
+def _document_rows(store: DataFrame) -> DataFrame:
+    """Store candidates from stored documents: ``src`` 0, ordered by count, so among
+    documents sharing topic and report the larger count wins."""
     docs = unpack_store_documents(store)
-    return docs.groupBy(F.col("topic").alias("feed"), "report", "key").agg(F.max("cnt").alias("cnt"))
+    return docs.select(
+        F.col("topic").alias("feed"), "report", "key", "cnt", F.lit(0).alias("src"), F.lit(0).alias("partition"),
+        F.col("cnt").alias("seq"),
+    )
 
 
 def message_entries(report_msgs: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -104,38 +109,42 @@ def message_entries(report_msgs: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def _last_per_key(entries: Column) -> Column:
-    """Entries of one message with each key's last entry only (a later entry wins).
+    """Entries of one message or document with each key's last entry only (a later entry wins).
 
-    Runs inside the row: a message holds at most a few thousand entries, and
-    no shuffle is needed to settle repeats within one message.
+    Runs inside the row in O(n log n): sort the entries by ``(key, pos)`` and
+    keep each one whose successor has another key. No shuffle is needed to
+    settle repeats within one message or document.
     """
+    ordered = F.array_sort(entries)
     return F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]),
+        ordered,
+        lambda e, i: F.coalesce(F.get(ordered, i + 1)["key"] != e["key"], F.lit(True)),
+    )
+
+
+def _message_rows(report_msgs: DataFrame) -> DataFrame:
+    """Store candidates from report messages: each key's last entry per message, ``src`` 1, ordered by offset."""
+    msgs = _messages(report_msgs, dedupe=False).where(F.col("report").isNotNull() & is_printed_list(F.col("value")))
+    entries = msgs.select(
+        F.col("topic").alias("feed"), "report", "partition", "offset", F.inline(_last_per_key(_key_first(list_entries(F.col("value")))))
     )
+    return entries.select(*STORE_KEY, "cnt", F.lit(1).alias("src"), "partition", F.col("offset").alias("seq"))
+
+
+def _key_first(entries: Column) -> Column:
+    return F.transform(entries, lambda e: F.struct(e["key"].alias("key"), e["pos"].alias("pos"), e["cnt"].alias("cnt")))
 
 
 def latest_entries(report_msgs: DataFrame) -> DataFrame:
     """Per ``(feed, report, key)``, the value of the last entry sent: ``feed, report, key, cnt, partition, offset``.
 
     The last message holding a key is the one with the largest ``(partition,
-    offset)``. Both steps are hash aggregates on numeric orderings, combined
-    inside each task before the shuffle, so a key sent in every message costs
-    one row per task. Copies of a message tie on both orderings and carry the
-    same values, so they need no separate de-duplication.
+    offset)``; see :func:`merge_store_rows`. Copies of a message tie on both
+    orderings and carry the same values, so they need no separate
+    de-duplication.
     """
-    msgs = _messages(report_msgs, dedupe=False).where(F.col("report").isNotNull() & is_printed_list(F.col("value")))
-    entries = msgs.select(
-        F.col("topic").alias("feed"), "report", "partition", "offset", F.inline(_last_per_key(list_entries(F.col("value"))))
-    )
-    per_partition = entries.groupBy(*STORE_KEY, "partition").agg(
-        F.max_by("cnt", "offset").alias("cnt"), F.max("offset").alias("offset")
-    )
-    return per_partition.groupBy(*STORE_KEY).agg(
-        F.max_by("cnt", "partition").alias("cnt"),
-        F.max_by("offset", "partition").alias("offset"),
-        F.max("partition").alias("partition"),
-    )
+    merged = merge_store_rows(_message_rows(report_msgs))
+    return merged.select(*STORE_KEY, "cnt", "partition", F.col("seq").alias("offset"))
 
 
 def latest_report_values(report_msgs: DataFrame) -> DataFrame:
@@ -147,21 +156,16 @@ def latest_report_values(report_msgs: DataFrame) -> DataFrame:
 
 
 def store_rows(store: DataFrame | None, report_msgs: DataFrame | None) -> DataFrame:
-    """Candidate store values ``(feed, report, key, cnt, src, partition, offset)``.
+    """Candidate store values ``(feed, report, key, cnt, src, partition, seq)``.
 
-    Stored documents are ``src`` 0 (duplicate documents already combined,
-    larger count per key); each key's last sent value is ``src`` 1 with the
-    position of the message that sent it.
+    Stored documents are ``src`` 0 with ``seq`` their count; sent values are
+    ``src`` 1 with ``partition`` and ``seq`` the position of the message.
     """
     parts = []
     if store is not None:
-        parts.append(
-            stored_entries(store).select(
-                *STORE_KEY, "cnt", F.lit(0).alias("src"), F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset")
-            )
-        )
+        parts.append(_document_rows(store))
     if report_msgs is not None:
-        parts.append(latest_entries(report_msgs).select(*STORE_KEY, "cnt", F.lit(1).alias("src"), "partition", "offset"))
+        parts.append(_message_rows(report_msgs))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -169,15 +173,16 @@ def store_rows(store: DataFrame | None, report_msgs: DataFrame | None) -> DataFr
 
 
 def merge_store_rows(rows: DataFrame) -> DataFrame:
-    """Keep, per store key, the value with the largest ``(src, partition, offset)``.
+    """Keep, per store key, the value with the largest ``(src, partition, seq)``.
 
-    Two hash aggregates on numeric orderings: the newest offset within each
-    source partition, then the largest ``src * 2^32 + partition``. The rule is
-    a max over a total order, so merging in any grouping, or merging a row
-    twice, gives the same store.
+    Two hash aggregates on numeric orderings, each combined inside every task
+    before its shuffle: the largest ``seq`` within each source partition, then
+    the largest ``src * 2^32 + partition``. The rule is a max over a total
+    order, so merging in any grouping, or merging a row twice, gives the same
+    store.
     """
     newest = rows.groupBy(*STORE_KEY, "src", "partition").agg(
-        F.max_by("cnt", "offset").alias("cnt"), F.max("offset").alias("offset")
+        F.max_by("cnt", "seq").alias("cnt"), F.max("seq").alias("seq")
     )
     order = F.col("src").cast("bigint") * F.lit(1 << 32) + F.col("partition").cast("bigint")
     ranked = newest.withColumn("_order", order)
@@ -185,7 +190,7 @@ def merge_store_rows(rows: DataFrame) -> DataFrame:
         F.max_by("cnt", "_order").alias("cnt"),
         F.max("src").alias("src"),
         F.max_by("partition", "_order").alias("partition"),
-        F.max_by("offset", "_order").alias("offset"),
+        F.max_by("seq", "_order").alias("seq"),
     )
 
 
