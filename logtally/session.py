@@ -51,7 +51,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/logtally/{job}/{uuid.uuid4().hex}"
 
 
-def new_session(master: str | None = None, app_name: str = "logtally") -> SparkSession:
+def new_session(
+    master: str | None = None, app_name: str = "logtally", shuffle_partitions: int | None = None
+) -> SparkSession:
     """A session configured for the monitor's jobs.
 
     AQE re-plans joins and coalesces small shuffles at run time and splits
@@ -59,11 +61,16 @@ def new_session(master: str | None = None, app_name: str = "logtally") -> SparkS
     the inputs is UTC without a zone. Streaming state (running counts that
     never expire, message ids) lives in RocksDB with changelog checkpoints, so
     it can outgrow memory and each micro-batch uploads only its changes.
+
+    ``shuffle_partitions`` sets the partitions of the first shuffle of a job
+    (the message de-duplication, which moves every valid request); size it
+    at about the input's bytes / 128 MB. AQE then coalesces the later, much
+    smaller shuffles; it can merge partitions but never split them.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return (
+    builder = (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -71,5 +78,7 @@ def new_session(master: str | None = None, app_name: str = "logtally") -> SparkS
         .config("spark.ui.enabled", "false")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-        .getOrCreate()
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
