@@ -163,19 +163,36 @@ def analyse_log_stream(spark: SparkSession, tables_dir: str, work_dir: str | Non
     return analyse_topic(spark, _raw_stream(spark, tables_dir), work)
 
 
-def consume_topic(spark: SparkSession, messages: DataFrame, documents: DataFrame | None, work: str) -> DataFrame:
-    """Apply a stream of report messages to the store seeded with ``documents``; returns the store."""
+def consume_topic(
+    spark: SparkSession,
+    messages: DataFrame,
+    documents: DataFrame | None,
+    work: str,
+    idle_seconds: float | None = None,
+) -> DataFrame:
+    """Apply a stream of report messages to the store seeded with ``documents``; returns the store.
+
+    Without ``idle_seconds`` the stream drains what has landed and stops;
+    with it, the consumer keeps polling every second and stops once no new
+    message has arrived for that long.
+    """
     merger = consumer.StoreMerger(f"{work}/store", documents)
-    query = consumer.start_consumer(messages, merger, f"{work}/checkpoint")
-    query.awaitTermination()
+    if idle_seconds is None:
+        query = consumer.start_consumer(messages, merger, f"{work}/checkpoint")
+        query.awaitTermination()
+    else:
+        query = consumer.start_consumer(messages, merger, f"{work}/checkpoint", available_now=False, processing_time="1 second")
+        consumer.run_until_idle(query, idle_seconds)
     return consumer.read_store(spark, f"{work}/store", documents)
 
 
-def consume_report_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def consume_report_stream(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, idle_seconds: float | None = None
+) -> DataFrame:
     """Merge every report message into the report store; returns ``(feed, report, key, cnt)``."""
     work = work_dir or run_folder(spark, "consume_report_stream")
     messages = report_topic_stream(spark, tables_dir, _glob(REPORT_MESSAGES))
-    return consume_topic(spark, messages, read_table(spark, tables_dir, REPORT_STORE), work)
+    return consume_topic(spark, messages, read_table(spark, tables_dir, REPORT_STORE), work, idle_seconds)
 
 
 def stream_log_files(spark: SparkSession, landing: str, work_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:

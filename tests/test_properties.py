@@ -159,3 +159,23 @@ def test_repeated_key_in_one_message_takes_its_last_entry(spark):
     assert _sorted(latest.select("report", "key", "cnt", "offset")) == [
         ("IpAddress", "h", 3, 2), ("Resources", "/a", 2, 1), ("Resources", "/b", 1, 1),
     ]
+
+
+def test_demo_log_is_one_ordered_text_file_per_input(spark, tmp_path):
+    import glob
+    import os
+
+    from logtally.plans import logfiles
+
+    rows = logfiles.prepare_demo_log(spark, tables_dir("sf0.001"), out_dir=str(tmp_path / "demo"))
+    expected = {}
+    for r in rows.collect():
+        expected.setdefault(r.file_name.replace("/", "%2F"), []).append((r.line_no, r.line))
+    folders = glob.glob(str(tmp_path / "demo" / "text" / "file_name=*"))
+    assert len(folders) == len(expected)
+    for folder in folders:
+        parts = [f for f in os.listdir(folder) if f.startswith("part-")]
+        assert len(parts) == 1
+        with open(os.path.join(folder, parts[0]), encoding="utf-8") as fh:
+            text = fh.read().split("\n")[:-1]
+        assert text == [line for _, line in sorted(expected[folder.split("file_name=")[1]])]
