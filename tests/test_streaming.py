@@ -79,3 +79,24 @@ def test_consumer_stops_after_idle_time(spark, tmp_path):
     assert not query.isActive
     assert time.monotonic() - start < 60
     assert_same_rows(consumer.read_store(spark, f"{work}/store"), store_sql.MERGE_REPORTS_SQL, where)
+
+
+def test_log_file_stream_resumes_without_recounting(spark, tmp_path):
+    where = tables_dir("sf0.001")
+    lines = read_table(spark, where, "log_file_lines").cache()
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "job")
+
+    def land(chosen):
+        (
+            lines.where(F.col("file_name").isin(chosen)).repartition("file_name")
+            .sortWithinPartitions("file_name", "byte_offset").select("file_name", "line")
+            .write.mode("append").partitionBy("file_name").text(landing)
+        )
+
+    land(names[:2])
+    streams.stream_log_files(spark, f"{landing}/*/", work, max_files_per_trigger=1)
+    land(names[2:])
+    out = streams.stream_log_files(spark, f"{landing}/*/", work, max_files_per_trigger=1)
+    assert_same_rows(out, streams_sql.LOG_FILE_REPORTS_SQL, where)
+    lines.unpersist()
