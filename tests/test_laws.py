@@ -96,3 +96,25 @@ def test_written_documents_parse_back_to_the_store(spark):
     merged = sorted(tuple(r) for r in store.merge_reports(spark, where).collect())
     back = docs.select("topic", "key_type", F.inline(map_entries(F.col("key_val")))).select("topic", "key_type", "key", "cnt")
     assert sorted(tuple(r) for r in back.collect()) == merged
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    files=st.dictionaries(
+        st.sampled_from(["/a.log", "/b.log", "/c.log.copy"]),
+        st.lists(st.integers(0, 5000), min_size=1, max_size=40, unique=True),
+        min_size=1,
+    ),
+    chunk=st.sampled_from([1, 7, 64, 1 << 20]),
+)
+def test_line_numbers_match_a_brute_force_rank(spark, files, chunk):
+    from logtally.operators.lines import number_lines
+
+    rows = [(name, off, f"line {name} {off}") for name, offs in files.items() for off in offs]
+    df = spark.createDataFrame(rows, "file_name string, byte_offset bigint, line string")
+    got = {(r.file_name, r.byte_offset): r.line_no for r in number_lines(df, chunk_bytes=chunk).collect()}
+    want = {}
+    for name, offs in files.items():
+        for i, off in enumerate(sorted(offs), start=1):
+            want[(name, off)] = i
+    assert got == want

@@ -50,6 +50,12 @@ def test_all_reports_is_one_aggregate_and_a_partial_window_limit(spark):
     assert "Union" not in plan
 
 
+def test_counts_are_combined_before_the_shuffle(spark):
+    plan = plan_of(traffic.all_reports(spark, tables_dir("sf0.001")))
+    # A key holding most requests still costs one row per task in the shuffle.
+    assert "partial_count(1)" in plan
+
+
 def test_top_k_is_distributed(spark):
     plan = plan_of(traffic.top_hosts(spark, tables_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
