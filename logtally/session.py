@@ -20,7 +20,10 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session."""
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    if root:
+        return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):

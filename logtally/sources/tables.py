@@ -48,8 +48,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     input passes through untouched: its splits already spread the work, and
     shuffling it only to add tasks would cost more than it gains.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) keep the scan as it is.
+        return df
     return df.repartition(cores) if splits < cores and splits <= SMALL_SCAN_SPLITS else df
 
 
