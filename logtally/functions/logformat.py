@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 WS = r"[ \t\n\x0B\f\r]"
 NON_WS = r"[^ \t\n\x0B\f\r]"
 
+def _line_pattern(status: str = r"([0-9]{3})", size: str = r"([0-9]+)") -> str:
+    return (
+        rf"^({NON_WS}+) ({NON_WS}+) ({NON_WS}+) "
+        rf"\[([A-Za-z0-9_:/]+{WS}[+\-][0-9]{{4}})\] "
+        rf"\"({NON_WS}+) ({NON_WS}+) ({NON_WS}+)\" "
+        rf"{status} {size}"
+    )
+
+
 # One capture group per parsed field, in line order:
 # host, ident, auth_user, time_raw, method, resource, protocol, status, bytes.
-LOG_LINE_PATTERN = (
-    rf"^({NON_WS}+) ({NON_WS}+) ({NON_WS}+) "
-    rf"\[([A-Za-z0-9_:/]+{WS}[+\-][0-9]{{4}})\] "
-    rf"\"({NON_WS}+) ({NON_WS}+) ({NON_WS}+)\" "
-    r"([0-9]{3}) ([0-9]+)"
-)
+LOG_LINE_PATTERN = _line_pattern()
 
 # Everything before the three status digits of a valid line, as one group.
 STATUS_PREFIX_PATTERN = (
@@ -52,6 +56,23 @@ _FIELD_SEP = "\t\t"
 _JOINED_GROUPS = _FIELD_SEP.join(f"${i}" for i in range(1, 10))
 
 
+def has_status(line: Column, status: int) -> Column:
+    """True for a valid line whose status is ``status``; false otherwise, NULL lines included.
+
+    Cheaper than a full parse: most lines fail the single ``rlike`` with the
+    status fixed. Sizes of up to 18 digits always fit in 64 bits; only a
+    longer digit run is extracted and range-checked.
+    """
+    code = f"({status:03d})"
+    any_size = _line_pattern(status=code)
+    short_size = _line_pattern(status=code, size=r"([0-9]{1,18})(?![0-9])")
+    return (
+        F.when(~F.coalesce(line.rlike(any_size), F.lit(False)), F.lit(False))
+        .when(line.rlike(short_size), F.lit(True))
+        .otherwise(F.coalesce(F.regexp_extract(line, any_size, 9).try_cast("bigint").isNotNull(), F.lit(False)))
+    )
+
+
 def parse_lines(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Select ``keep`` columns plus the nine parsed fields and ``is_valid`` of ``line_col``.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.logformat import parse_lines, replace_status, strip_trailing_cr
+from logtally.functions.logformat import has_status, replace_status, strip_trailing_cr
 
 # Byte range of one numbering chunk; a chunk holds at most this many bytes of lines.
 CHUNK_BYTES = 1 << 26
@@ -94,8 +94,7 @@ def relabel_every_nth(
     are first cut to that many lines.
     """
     text = read_log_files(lines)
-    parsed = parse_lines(text, keep=("file_name", "byte_offset", "line")).select("file_name", "byte_offset", "line", "status", "is_valid")
-    hits = parsed.withColumn("_hit", (F.col("is_valid") & (F.col("status") == from_status)).cast("int"))
+    hits = text.withColumn("_hit", has_status(F.col("line"), from_status).cast("int"))
     numbered = number_lines(
         hits.select("file_name", "byte_offset", "line", "_hit"), flag="_hit", max_line_no=max_line_no, chunk_bytes=chunk_bytes
     )

@@ -85,3 +85,14 @@ def test_render_then_parse_round_trip(spark):
     second = sorted(tuple(r) for r in reparsed.select(*fields).collect())
     assert first == second
     assert rendered.where(F.col("again").contains("099")).count() == 1
+
+
+@pytest.mark.parametrize("code", [200, 99, 404, 500, 999])
+def test_has_status_agrees_with_the_parse(spark, code):
+    from logtally.functions.logformat import has_status
+
+    df = spark.createDataFrame([(c[0],) for c in CASES], "line string")
+    rows = parse_lines(df, keep=("line",)).select(
+        (F.col("is_valid") & (F.col("status") == code)).alias("want"), has_status(F.col("line"), code).alias("got")
+    ).collect()
+    assert all((r.want is True) == r.got for r in rows)
