@@ -80,7 +80,7 @@ def test_render_then_parse_round_trip(spark):
     df = parse_lines(spark.createDataFrame([(v,) for v in valid], "line string"))
     fields = ["host", "ident", "auth_user", "time_raw", "method", "resource", "protocol", "status", "bytes"]
     rendered = df.select(*fields, render_line(*[F.col(f) for f in fields]).alias("again"))
-    reparsed = parse_lines(rendered, line_col="again", keep=tuple(f"{f}" for f in []))
+    reparsed = parse_lines(rendered, line_col="again")
     first = sorted(tuple(r) for r in df.select(*fields).collect())
     second = sorted(tuple(r) for r in reparsed.select(*fields).collect())
     assert first == second
