@@ -39,14 +39,13 @@ def _one_hour():
     return F.expr("INTERVAL 1 HOUR")
 
 
-def _live_rows(entries: DataFrame, hours: DataFrame, last_hour: DataFrame) -> DataFrame:
+def _live_rows(entries: DataFrame, hours: DataFrame, last_hour: str | None) -> DataFrame:
     """Expand ``(dim, key, cnt, hour, until)`` over the hours in ``[hour, until)`` that have messages.
 
-    ``until`` NULL means through the last hour.
+    ``until`` NULL means through ``last_hour``, given as text so no time zone
+    applies when it becomes a ``timestamp_ntz`` again.
     """
-    bounded = entries.crossJoin(F.broadcast(last_hour)).withColumn(
-        "_stop", F.coalesce(F.col("until") - _one_hour(), F.col("_last_hour"))
-    )
+    bounded = entries.withColumn("_stop", F.coalesce(F.col("until") - _one_hour(), F.lit(last_hour).cast("timestamp_ntz")))
     spans = bounded.where(F.col("_stop") >= F.col("hour")).select(
         "dim", "key", "cnt", F.explode(F.sequence(F.col("hour"), F.col("_stop"), _one_hour())).alias("at")
     )
@@ -73,7 +72,8 @@ def replay_reports_by_hour(reqs: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     )
     # Every valid request has a status, so the status touches name every hour with one.
     hours = totals.where(F.col("dim") == STATUS).select("hour").distinct()
-    last_hour = hours.agg(F.max("hour").alias("_last_hour"))
+    # One scalar, read from the small table written above.
+    last_hour = totals.agg(F.max("hour").cast("string")).first()[0]
 
     # Status reports: every status, its total valid until its next touch.
     statuses = totals.where(F.col("dim") == STATUS).withColumn("until", F.col("next_touch"))
