@@ -1,4 +1,4 @@
-"""Hour-by-hour replay against brute force on generated topics with few keys and many ties."""
+"""Replay and streaming top lists against brute force on generated topics with few keys and many ties."""
 
 from __future__ import annotations
 
@@ -40,3 +40,26 @@ def test_replay_matches_brute_force(spark, tmp_path, seed):
     )
     df.coalesce(1).write.parquet(f"{folder}/raw_messages.parquet")
     assert_same_rows(traffic.replay_reports_by_hour(spark, folder), traffic_sql.REPLAY_REPORTS_BY_HOUR_SQL, folder)
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+def test_stream_top_lists_equal_batch_under_ties(spark, tmp_path, seed):
+    from pyspark.sql import functions as F
+
+    from logtally.plans import streams
+    from logtally.streaming.sources import raw_topic_stream
+
+    rows = _topic(seed)
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key int, value string, timestamp timestamp_ntz")
+    df.coalesce(1).write.parquet(str(tmp_path / "tables" / "raw_messages.parquet"))
+    topic = str(tmp_path / "topic")
+    tagged = df.withColumn("_part", F.col("offset") % 5)
+    for part in range(5):
+        tagged.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(topic)
+    work = str(tmp_path / "job")
+    table = streams.analyse_topic(spark, raw_topic_stream(spark, topic, max_files_per_trigger=1), work)
+    where = str(tmp_path / "tables")
+    assert_same_rows(table, traffic_sql.ALL_REPORTS_SQL, where)
+    served = streams.served_top_lists(spark.read.parquet(f"{work}/report_topic"))
+    expected = f"SELECT report, rank, key, cnt FROM ({traffic_sql.ALL_REPORTS_SQL}) WHERE rank IS NOT NULL"
+    assert_same_rows(served, expected, where)
