@@ -118,3 +118,14 @@ def test_line_numbers_match_a_brute_force_rank(spark, files, chunk):
         for i, off in enumerate(sorted(offs), start=1):
             want[(name, off)] = i
     assert got == want
+
+
+def test_writing_the_report_table_twice_gives_the_same_documents(spark, tmp_path):
+    where = tables_dir("odd")
+    out = str(tmp_path / "report_table")
+    first = sorted(tuple(r) for r in store.write_report_table(spark, where, out_dir=out).collect())
+    second = store.write_report_table(spark, where, out_dir=out)
+    assert sorted(tuple(r) for r in second.collect()) == first
+    assert second.groupBy("unique_key").count().where("count > 1").count() == 0
+    # Racing duplicate documents in the input end as one document each.
+    assert len({r[0] for r in first}) == len(first)
