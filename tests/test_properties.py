@@ -179,3 +179,20 @@ def test_demo_log_is_one_ordered_text_file_per_input(spark, tmp_path):
         with open(os.path.join(folder, parts[0]), encoding="utf-8") as fh:
             text = fh.read().split("\n")[:-1]
         assert text == [line for _, line in sorted(expected[folder.split("file_name=")[1]])]
+
+
+def test_quarantine_reasons_follow_their_order(spark):
+    # Made-up report messages for the test, one per rule.
+    msgs = _messages(spark, [
+        (1, None, None),
+        (2, None, "[(a,1)]"),
+        (3, "Resources", None),
+        (4, "Resources", "MapPartitionsRDD[22] at mapWithState"),
+        (5, "Resources", "[(a b,1)]"),
+        (6, "Resources", "[]"),
+        (7, "Resources", "[(a,(1),2), (b=c,3)]"),
+    ])
+    got = {r.offset: r.reason for r in store_ops.quarantine_bad_reports(msgs).collect()}
+    assert got == {1: "null_key", 2: "null_key", 3: "null_value", 4: "malformed", 5: "malformed"}
+    entries = _sorted(store_ops.unpack_reports(msgs).select("offset", "pos", "key", "cnt"))
+    assert entries == [(7, 1, "a,(1)", 2), (7, 2, "b=c", 3)]
