@@ -196,3 +196,28 @@ def test_quarantine_reasons_follow_their_order(spark):
     assert got == {1: "null_key", 2: "null_key", 3: "null_value", 4: "malformed", 5: "malformed"}
     entries = _sorted(store_ops.unpack_reports(msgs).select("offset", "pos", "key", "cnt"))
     assert entries == [(7, 1, "a,(1)", 2), (7, 2, "b=c", 3)]
+
+
+def test_intake_summary_subscription_and_copies(spark, tmp_path):
+    from logtally.plans import traffic
+
+    ok = 'h - - [01/Jan/2024:10:00:00 +0000] "GET /a HTTP/1.0" 200 1'
+    # Made-up raw-topic rows for the test.
+    rows = [
+        ("WebLogs.CDN", 0, 1, ok), ("WebLogs.CDN", 0, 1, ok), ("WebLogs.CDN", 0, 2, None),
+        ("weblogs.", 0, 1, ok), ("xweblogs.edge", 0, 1, ok), ("healthcheck.pings", 0, 1, "ping"),
+        ("WEBLOGS.api", 1, 1, "junk"),
+    ]
+    df = spark.createDataFrame(
+        [(t, p, o, o, v, None) for t, p, o, v in rows],
+        "topic string, partition int, offset bigint, key int, value string, timestamp timestamp_ntz",
+    )
+    df.coalesce(1).write.parquet(str(tmp_path / "raw_messages.parquet"))
+    got = {r.topic: tuple(r)[1:] for r in traffic.intake_summary(spark, str(tmp_path)).collect()}
+    assert got == {
+        "WebLogs.CDN": (True, 3, 2, 1, 1),
+        "weblogs.": (False, 1, 1, 1, 0),
+        "xweblogs.edge": (False, 1, 1, 1, 0),
+        "healthcheck.pings": (False, 1, 1, 0, 1),
+        "WEBLOGS.api": (True, 1, 1, 0, 1),
+    }
