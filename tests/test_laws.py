@@ -129,3 +129,15 @@ def test_writing_the_report_table_twice_gives_the_same_documents(spark, tmp_path
     assert second.groupBy("unique_key").count().where("count > 1").count() == 0
     # Racing duplicate documents in the input end as one document each.
     assert len({r[0] for r in first}) == len(first)
+
+
+def test_exported_text_parses_back_to_the_requests(spark, tmp_path):
+    where = tables_dir("odd")
+    out = str(tmp_path / "export")
+    traffic.export_log_lines(spark, where, out_dir=out)
+    text = spark.read.option("lineSep", "\n").text(f"{out}/text").withColumnRenamed("value", "line")
+    parsed = parse_lines(text).select(*PARSED_FIELDS, "is_valid")
+    assert parsed.where("NOT is_valid").count() == 0
+    fields = traffic.valid_requests(spark, where).select(*PARSED_FIELDS)
+    assert parsed.drop("is_valid").exceptAll(fields).count() == 0
+    assert fields.exceptAll(parsed.drop("is_valid")).count() == 0
