@@ -221,3 +221,15 @@ def test_intake_summary_subscription_and_copies(spark, tmp_path):
         "healthcheck.pings": (False, 1, 1, 0, 1),
         "WEBLOGS.api": (True, 1, 1, 0, 1),
     }
+
+
+def test_status_shares_round_half_up_within_their_own_report(spark):
+    msgs = _messages(spark, [
+        (1, "ResCodesAll", "[(200,15), (404,1)]"),
+        (2, "ResCodes4xx", "[(404,1), (403,7)]"),
+        (3, "ResCodesAll", "[(200,15), (404,1), (xyz,5)]"),
+    ])
+    merged = store_ops.merged_store(read_table(spark, tables_dir("sf0.001"), "report_store").limit(0), msgs)
+    got = {(r.report, r.status): r.pct for r in store_ops.status_share(merged).collect()}
+    # 1/16 = 6.25% rounds half up to 6.3; 15/16 = 93.75% to 93.8; the 4xx report uses its own total of 8.
+    assert got == {("ResCodesAll", 200): 93.8, ("ResCodesAll", 404): 6.3, ("ResCodes4xx", 404): 12.5, ("ResCodes4xx", 403): 87.5}
