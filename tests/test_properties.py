@@ -233,3 +233,18 @@ def test_status_shares_round_half_up_within_their_own_report(spark):
     got = {(r.report, r.status): r.pct for r in store_ops.status_share(merged).collect()}
     # 1/16 = 6.25% rounds half up to 6.3; 15/16 = 93.75% to 93.8; the 4xx report uses its own total of 8.
     assert got == {("ResCodesAll", 200): 93.8, ("ResCodesAll", 404): 6.3, ("ResCodes4xx", 404): 12.5, ("ResCodes4xx", 403): 87.5}
+
+
+def test_status_reports_are_never_cut_and_missing_reports_give_no_rows(spark):
+    codes = ", ".join(f"({c},{i + 1})" for i, c in enumerate([200, 201, 204, 206, 301, 302, 304, 400, 401, 403, 404, 500, 503, 999]))
+    hosts = ", ".join(f"(h{i},{20 - i})" for i in range(12))
+    msgs = spark.createDataFrame(
+        [("feed-a", 0, 1, "ResCodesAll", f"[{codes}]", None), ("feed-a", 0, 2, "IpAddress", f"[{hosts}]", None),
+         ("feed-b", 0, 1, "ResourcesErrors", "[(/x,4)]", None)],
+        "topic string, partition int, offset bigint, key string, value string, timestamp timestamp_ntz",
+    )
+    merged = store_ops.merged_store(read_table(spark, tables_dir("sf0.001"), "report_store").limit(0), msgs)
+    ranked = store_ops.rank_reports(merged)
+    counts = {(r.feed, r.report): r["count"] for r in ranked.groupBy("feed", "report").count().collect()}
+    assert counts == {("feed-a", "ResCodesAll"): 14, ("feed-a", "IpAddress"): 10, ("feed-b", "ResourcesErrors"): 1}
+    assert _sorted(store_ops.read_report(merged, "ResourcesErrors")) == [("feed-b", "/x", 4)]
