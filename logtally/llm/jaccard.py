@@ -9,7 +9,7 @@ order that depends on content alone (most features first, empty partitions
 last). Two similar sets therefore always share a signature, while signatures
 of few features, which common passages would share, are mostly not sent.
 
-Documents that share a signature are compared with the smallest of their group
+Documents that share a signature are compared with the most typical of their group
 first; only groups that this leaves unconnected are compared further. So a
 group of thousands of near copies costs a comparison each, not one a pair.
 """
@@ -180,8 +180,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     features = wanted.mapInArrow(_features(shingle), "node long, features array<long>")
     features = materialize(features.join(named.select("node"), "node", "left_semi").dropDuplicates(["node"]), "shingle_features")
 
-    first = shared.groupBy("signature").agg(F.min("node").alias("a"))
-    tried = materialize(shared.join(first, "signature").where("node <> a").select("a", F.col("node").alias("b")).distinct(), "pairs")
+    first = materialize(_centres(shared), "centres")
+    tried = materialize(shared.join(first, "signature").where("node <> a").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), "pairs")
     found = materialize(_similar(tried, features, percent), "similar")
     rest = _unconnected_pairs(shared, first, connected_components(found), features, percent).join(tried, ["a", "b"], "left_anti")
     found = found.unionByName(_similar(rest, features, percent))
@@ -194,6 +194,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
+def _centres(shared: DataFrame) -> DataFrame:
+    """Per signature, the node ``a`` whose signatures are shared most: of many variants of a text, mostly the text itself."""
+    sizes = shared.groupBy("signature").agg(F.count("*").alias("n"))
+    shares = shared.join(sizes, "signature").groupBy("node").agg(F.sum("n").alias("shares"))
+    return shared.join(shares, "node").groupBy("signature").agg(F.max_by("node", "shares").alias("a"))
+
+
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **how) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, that with the smallest id.
 
@@ -210,7 +217,7 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
 
 
 def _unconnected_pairs(shared: DataFrame, first: DataFrame, parts: DataFrame, features: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a signature but no component yet, without those of the group's first node.
+    """Pairs that share a signature but no component yet, without those of the group's centre.
 
     Pairs of small groups are all returned. Large groups are cut into tiles;
     each task compares two tiles by sketches and returns the pairs whose
