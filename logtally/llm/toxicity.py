@@ -153,46 +153,62 @@ class ToxicityModel:
         return out
 
 
+def _training_windows(part: pa.RecordBatch, have: np.ndarray, count: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs, masks and labels of the windows to learn from these texts."""
+    words, toxic = split_words(part.column("text")), part.column("toxic").to_numpy()
+    word, gram, begin = features(words)
+    text = words.text_of_word()
+    own = toxic[text], toxic[np.repeat(text, np.diff(np.append(begin, len(gram))))]
+    inputs = word_inputs(log_odds(have[0], count, word, own[0]), log_odds(have[1], count, gram, own[1]), begin)
+    inputs = np.append(inputs, np.zeros((1, INPUTS), np.float32), axis=0)
+    place, owner = window_words(words.first)
+    strength = np.where(place >= 0, inputs.sum(1)[place], -1e9).max(1, initial=-1e9)
+
+    def last_of_each(rank: np.ndarray) -> np.ndarray:
+        order = np.lexsort((rank, owner))
+        return order[np.append(owner[order][1:] != owner[order][:-1], True)[: len(order)]]
+
+    extra = last_of_each(rng.random(len(owner)))
+    chosen = np.concatenate([last_of_each(strength), extra[toxic[owner[extra]] == 0]])
+    return inputs[place[chosen]], place[chosen] >= 0, toxic[owner[chosen]].astype(np.float32)
+
+
 def train_model(texts: pa.Array, toxic: np.ndarray, epochs: int = 6) -> ToxicityModel | None:
     """Fit the tables and the network on labelled texts; None unless both labels occur.
 
     Inputs of a training text leave the text itself out of the counts, as they
     will be for new texts. Of a toxic text, the window with the strongest
     words is learned as toxic; of a clean one, the strongest and a random one.
+    Texts are read a megabyte at a time, and only chosen windows are kept.
     """
     count = np.bincount(toxic, minlength=2)
     if count.min() == 0:
         return None
-    words = split_words(texts)
-    word, gram, begin = features(words)
-    text = words.text_of_word()
-    text_of_gram = np.repeat(text, np.diff(np.append(begin, len(gram))))
-    have = _rates(word, text, toxic), _rates(gram, text_of_gram, toxic)
-    inputs = word_inputs(log_odds(have[0], count, word, toxic[text]), log_odds(have[1], count, gram, toxic[text_of_gram]), begin)
-    place, owner = window_words(words.first)
-    strength = np.where(place >= 0, inputs.sum(1)[place], -1e9).max(1)
+    parts = list(pieces(pa.RecordBatch.from_arrays([texts, pa.array(toxic)], ["text", "toxic"]), "text", 1 << 20))
+    have = np.zeros((2, 2, BUCKETS), np.int64)
+    for part in parts:
+        words = split_words(part.column("text"))
+        word, gram, begin = features(words)
+        text, label = words.text_of_word(), part.column("toxic").to_numpy()
+        have[0] += _rates(word, text, label)
+        have[1] += _rates(gram, np.repeat(text, np.diff(np.append(begin, len(gram)))), label)
     rng = np.random.default_rng(0)
-    best = np.lexsort((strength, owner))
-    best = best[np.append(owner[best][1:] != owner[best][:-1], True)]
-    random = np.lexsort((rng.random(len(owner)), owner))
-    random = random[np.append(owner[random][1:] != owner[random][:-1], True)]
-    chosen = np.concatenate([best, random[toxic[owner[random]] == 0]])
-    label = toxic[owner[chosen]].astype(np.float32)
+    chosen = [_training_windows(part, have, count, rng) for part in parts]
+    inputs, mask, label = (np.concatenate(x) for x in zip(*chosen, strict=True))
 
     def start(*shape: int) -> np.ndarray:
         return rng.normal(0, 0.3, shape).astype(np.float32)
 
     weights = {f"{side}{x}": v for side in "fb" for x, v in (("w", start(INPUTS, 3 * UNITS)), ("u", start(UNITS, 3 * UNITS)), ("b", np.zeros(3 * UNITS, np.float32)))}
     network = Network(weights | {"attend": start(2 * UNITS), "out": start(2 * UNITS), "bias": np.zeros(1, np.float32)})
-    inputs = np.append(inputs, np.zeros((1, INPUTS), np.float32), axis=0)
     adam, batch = Adam(network.weights, 0.01), 128
-    epochs = max(epochs, min(100, 400 * batch // len(chosen)))
+    epochs = max(epochs, min(100, 400 * batch // max(1, len(label))))
     for epoch in range(epochs):
         adam.rate = 0.01 * (1 - epoch / epochs)
-        order = rng.permutation(len(chosen))
+        order = rng.permutation(len(label))
         for at in range(0, len(order), batch):
             some = order[at : at + batch]
-            adam.step(network.slopes(inputs[place[chosen[some]]], place[chosen[some]] >= 0, label[some]))
+            adam.step(network.slopes(inputs[some], mask[some], label[some]))
     every = np.arange(BUCKETS)
     return ToxicityModel(log_odds(have[0], count, every), log_odds(have[1], count, every), network)
 
@@ -206,7 +222,7 @@ def _apply(model):
     return run
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column, most_texts: int = 6000, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel | None:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column, most_texts: int = 4000, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel | None:
     """Learn from labelled documents where ``training`` holds: at most ``most_texts`` of each label, chosen by hash.
 
     Texts of over a megabyte are not learned from; labels other than 0 and 1
@@ -216,8 +232,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column, most_text
     texts = docs.where(training).where(F.octet_length(text_column) <= LONGEST_TO_LEARN).select(F.col(id_column).alias("row"), F.col(text_column).alias("text"))
     known = texts.join(marks, "row").select("text", "toxic", F.xxhash64("row", "text").alias("order"))
     sample = [known.where(F.col("toxic") == label).orderBy("order").limit(most_texts).toArrow() for label in (0, 1)]
-    both = pa.concat_tables(sample).combine_chunks()
-    return train_model(both.column("text"), both.column("toxic").to_numpy())
+    both = pa.concat_tables(sample)
+    return train_model(both.column("text").combine_chunks(), both.column("toxic").to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
