@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,10 +48,45 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
+    if made := _MADE.get():
+        made[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+# For each open call of a tidy function, the folders that it wrote so far.
+_MADE: ContextVar[tuple[list[str], ...]] = ContextVar("made", default=())
+
+
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a function that materializes intermediate tables leave only its result.
+
+    The returned DataFrame is computed at once and written as a table; then the
+    folders that this call has written are removed. For functions with small results.
+    """
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        made: list[str] = []
+        token = _MADE.set((*_MADE.get(), made))
+        try:
+            result = job(*args, **kwargs)
+        finally:
+            _MADE.reset(token)
+        result = materialize(result, job.__name__)
+        for path in made:
+            remove_folder(result.sparkSession, path)
+        return result
+
+    return run
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/logtally/{job}/{uuid.uuid4().hex}"
