@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.words import mix, pieces, split_words
-from logtally.session import materialize
+from logtally.session import materialize, tidy
 
 REACH = 3  # words on either side that must have larger hashes
 LONGEST = 64
 SHIFT = 16
-EDGE = 15  # words beside a chunk that are kept as four bits each
+EDGE = 7  # words on either side of a chunk that are kept as four bits each
 _PLACES = np.random.default_rng(7).integers(0, 1 << 63, LONGEST, dtype=np.uint64) | np.uint64(1)
 
 
@@ -62,11 +62,11 @@ def edge_codes(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
     return before, after
 
 
-def _equal_words(a: str, b: str) -> Column:
+def _equal_words(a: Column, b: Column) -> Column:
     """How many words two edge codes share from the chunk outwards."""
-    low = F.lit(0x777777777777777)
-    beyond = F.bitwise_not((F.col(a).bitwiseAND(low) + low).bitwiseOR(F.col(a)).bitwiseOR(low)).bitwiseAND(F.lit(0x888888888888888))
-    differ = F.col(a).bitwiseXOR(F.col(b)).bitwiseOR(beyond)
+    low = F.lit(0x7777777)
+    beyond = F.bitwise_not((a.bitwiseAND(low) + low).bitwiseOR(a).bitwiseOR(low)).bitwiseAND(F.lit(0x8888888))
+    differ = a.bitwiseXOR(b).bitwiseOR(beyond)
     return F.least(F.lit(EDGE), F.floor(F.bit_count(differ.bitwiseAND(-differ) - 1) / 4)).cast("long")
 
 
@@ -85,10 +85,11 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before, after = edge_codes(hashes, words.first)
             end = starts + length
             after = np.where(end < words.first[text + 1], after[end], 0)
-            columns = [pa.array(x) for x in (digest.view(np.int64), starts - words.first[text], length, before[starts], after)]
-            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text)), *columns], ["id", "digest", "start", "words", "before", "after"])
+            columns = [pa.array(x) for x in (digest.view(np.int64), (starts - words.first[text]) * 128 + length, before[starts] << 32 | after)]
+            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text)), *columns], ["id", "digest", "place", "beside"])
 
 
+@tidy
 def repeated_passages(docs: DataFrame, least_words: int = 45, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Passages that earlier documents have too: ``(id, start, words, first_id)``, positions counted in words.
 
@@ -102,13 +103,17 @@ def repeated_passages(docs: DataFrame, least_words: int = 45, id_column: str = "
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
     id_type = texts.schema["id"].dataType.simpleString()
-    chunks = texts.mapInArrow(_chunks, f"id {id_type}, digest long, start long, words long, before long, after long")
-    shared = chunks.groupBy("digest").agg(
-        F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.min_by("before", "id").alias("first_before"), F.min_by("after", "id").alias("first_after")
+    chunks = texts.mapInArrow(_chunks, f"id {id_type}, digest long, place long, beside long")
+    shared = chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    shared = materialize(chunks.join(shared.drop("last_id"), "digest"), "shared_chunks")
+    firsts = shared.where("id = first_id").groupBy("digest").agg(F.min("beside").alias("first_beside"))
+    repeats = shared.where("id > first_id").join(firsts, "digest")
+    start, own, other, right = F.shiftright("place", 7), F.col("beside"), F.col("first_beside"), F.lit(0xFFFFFFF)
+    repeats = repeats.select(
+        "id", start.alias("start"), (start + F.col("place") % 128).alias("end"), "first_id",
+        _equal_words(F.shiftright(own, 32), F.shiftright(other, 32)).alias("left"),
+        _equal_words(own.bitwiseAND(right), other.bitwiseAND(right)).alias("right"),
     )
-    shared = shared.where("first_id < last_id").drop("last_id")
-    repeats = chunks.join(shared, "digest").where("id > first_id").withColumn("end", F.col("start") + F.col("words"))
-    repeats = repeats.select("id", "start", "end", "first_id", _equal_words("before", "first_before").alias("left"), _equal_words("after", "first_after").alias("right"))
     by_place = Window.partitionBy("id").orderBy("start", "end")
     begins = F.col("start") > F.coalesce(F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     runs = repeats.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(by_place))
@@ -137,7 +142,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Only the text changes; a document left without any word goes. Documents
     without repeats stay as they are, empty and null texts too.
     """
-    found = materialize(repeated_passages(docs, id_column=id_column, text_column=text_column, **how), "passages")
+    found = repeated_passages(docs, id_column=id_column, text_column=text_column, **how)
     spans = found.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("spans"))
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id")).join(spans, "id", "left")
     text = F.col("doc").getField(text_column)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from logtally.llm.links import connected_components
 from logtally.llm.runs import key_runs
 from logtally.llm.words import mix, pieces, shingle_sets, split_words
-from logtally.session import materialize
+from logtally.session import materialize, tidy
 
 SPARE_PARTITIONS = 1.3
 SMALL_GROUP = 32
@@ -156,6 +156,7 @@ def _similar(pairs: DataFrame, features: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "b").join(right, "a").where(100 * both >= percent * union).select("a", "b")
 
 
+@tidy
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80, shingle: int = 5) -> DataFrame:
     """Per row of ``docs``: its id, ``n_shingles``, ``node`` (equal for equal sets) and ``component_id``.
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.words import Words, pieces, split_words
-from logtally.session import materialize
+from logtally.session import materialize, tidy
 
 LEAST_STATE = 5e-5  # share of all tokens that makes a word a state: at most 20,000 words
 LEAST_ARC = 2e-6  # share that makes a pair of such words an arc: at most 500,000 pairs
@@ -147,6 +147,7 @@ def _score(model):
     return run
 
 
+@tidy
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every row of ``docs`` by a model learned from the rows where ``training`` holds.
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.session import materialize
+from logtally.session import materialize, tidy
 
 
+@tidy
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` ``(a, b)``; component is the smallest node reachable.
 

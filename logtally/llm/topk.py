@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.session import materialize
+from logtally.session import materialize, tidy
 
 BLOCK = 2048
 GROUPS = 4
@@ -88,6 +88,7 @@ def _scan(k: int, collect: bool):
     return run
 
 
+@tidy
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256.0, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """``(query_id, rank, id, score)``: the ``k`` best vectors of each query, ties to the smaller id.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from logtally.llm.links import connected_components
 from logtally.llm.runs import key_runs
 from logtally.llm.topk import finite_vectors
-from logtally.session import materialize
+from logtally.session import materialize, tidy
 
 BLOCK = 8
 TILE = 1024
@@ -128,6 +128,7 @@ def _compare(cosine: float):
     return run
 
 
+@tidy
 def near_vectors(vectors: DataFrame, cosine: float = 0.93, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
     """Per row: its id, ``n_links`` (other rows linked directly) and ``component_id`` (smallest id reachable by links).
 
