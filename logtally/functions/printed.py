@@ -17,7 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A non-empty printed list whose keys hold no whitespace and whose counts are ASCII digits.
-PRINTED_LIST_PATTERN = r"^\[\([^ \t\n\x0B\f\r]+,[0-9]+\)(, \([^ \t\n\x0B\f\r]+,[0-9]+\))*\]\z"
+# The repeated group is possessive: it keeps no way back, so lists of any length match.
+PRINTED_LIST_PATTERN = r"^\[\([^ \t\n\x0B\f\r]+,[0-9]+\)(?:, \([^ \t\n\x0B\f\r]+,[0-9]+\))*+\]\z"
 EMPTY_LIST = "[]"
 
 _LIST_ENTRY = r"(?s)^(.*),([0-9]+)\z"

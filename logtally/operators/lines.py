@@ -12,7 +12,7 @@ is exact and no task sees more than one chunk of one file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.logformat import has_status, replace_status, strip_trailing_cr
@@ -20,6 +20,9 @@ from logtally.functions.logformat import has_status, replace_status, strip_trail
 # Byte range of one numbering chunk; a chunk holds at most this many bytes of lines.
 CHUNK_BYTES = 1 << 26
 
+# Partitions of a topic that files are published to.
+TOPIC_PARTITIONS = 64
+
 DEMO_LINES = 5000
 RELABEL_EVERY = 10
 RELABEL_FROM = 200
@@ -148,22 +151,33 @@ def log_feed_messages(lines: DataFrame) -> DataFrame:
     return numbered_lines(lines).select("file_name", F.col("line_no").cast("int").alias("key"), F.col("line").alias("value"))
 
 
-def producer_ids(messages: DataFrame) -> DataFrame:
-    """A dense 0-based id per producer (``file_name``), one row per file.
+def next_offsets(spark: SparkSession, topic_dir: str, topic: str) -> DataFrame:
+    """``(partition, base)``: the offset after the newest of each partition of a topic folder; no rows for a new one."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(topic_dir)
+    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        return spark.createDataFrame([], "partition int, base bigint")
+    landed = spark.read.schema("topic string, partition int, offset bigint").parquet(topic_dir)
+    return landed.where(F.col("topic") == topic).groupBy("partition").agg((F.max("offset") + 1).alias("base"))
 
-    The window runs over one row per file, never over lines.
-    """
-    files = messages.select("file_name").distinct()
-    return files.select("file_name", (F.row_number().over(Window.orderBy("file_name")) - 1).cast("int").alias("partition"))
 
+def raw_topic_rows(messages: DataFrame, topic: str, bases: DataFrame) -> DataFrame:
+    """Raw-topic rows for feed messages, with their ``file_name``.
 
-def raw_topic_rows(messages: DataFrame, topic: str) -> DataFrame:
-    """Raw-topic rows for feed messages: one partition per producer, offsets from 0 in line order."""
-    ids = producer_ids(messages)
-    return messages.join(ids, "file_name").select(
+    A file always goes to the same partition, chosen by hash. Offsets follow
+    ``bases``, file by file and in line order; the windows run over one row
+    per file. The join on the file is with that small table, so a file that
+    holds most lines stays spread.
+    """
+    partition = F.pmod(F.hash("file_name"), F.lit(TOPIC_PARTITIONS)).cast("int")
+    files = messages.groupBy("file_name").agg(F.max("key").cast("bigint").alias("n")).withColumn("partition", partition)
+    earlier = F.sum("n").over(Window.partitionBy("partition").orderBy("file_name")) - F.col("n")
+    files = files.withColumn("earlier", earlier).join(bases, "partition", "left")
+    files = files.select("file_name", "partition", (F.coalesce("base", F.lit(0)) + F.col("earlier")).alias("first"))
+    return messages.join(files, "file_name").select(
+        "file_name",
         F.lit(topic).alias("topic"),
         "partition",
-        (F.col("key").cast("bigint") - 1).alias("offset"),
+        (F.col("first") + F.col("key") - 1).cast("bigint").alias("offset"),
         "key",
         "value",
         F.localtimestamp().alias("timestamp"),

@@ -299,13 +299,12 @@ def store_documents(merged: DataFrame) -> DataFrame:
 def serve_reports(merged: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Stored reports as served tables: ranked, top lists cut to ``k``, status shares in ``pct``.
 
-    ``pct`` is set on the numeric keys of the three status reports, each a
-    share of its own report's total; it is NULL elsewhere.
+    ``pct`` is set on the three status reports, each key's share of its own
+    report's total; it is NULL elsewhere. Only those short reports are
+    totalled, so a feed with very many stored hosts stays spread.
     """
-    numeric_status = F.col("report").isin(*STATUS_REPORTS) & F.col("key").rlike(r"^[0-9]+\z")
-    totals = Window.partitionBy("feed", "report")
-    with_total = merged.select(*STORE_KEY, "cnt").withColumn(
-        "_total", F.sum(F.when(numeric_status, F.col("cnt"))).over(totals)
-    )
-    with_pct = with_total.select(*STORE_KEY, "cnt", F.when(numeric_status, half_up_pct("cnt", "_total")).alias("pct"))
-    return rank_reports(with_pct, k)
+    rows = merged.select(*STORE_KEY, "cnt")
+    is_status = F.coalesce(F.col("report").isin(*STATUS_REPORTS), F.lit(False))
+    status = rows.where(is_status).withColumn("_total", F.sum("cnt").over(Window.partitionBy("feed", "report")))
+    status = status.select(*STORE_KEY, "cnt", half_up_pct("cnt", "_total").alias("pct"))
+    return rank_reports(status.unionByName(rows.where(~is_status).withColumn("pct", F.lit(None).cast("double"))), k)

@@ -36,3 +36,14 @@ def top_k_per_group(
     """
     window = Window.partitionBy(*group).orderBy(F.desc(cnt), F.asc(key))
     return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= k)
+
+
+def approx_top_k(df: DataFrame, key: str, k: int = DEFAULT_K, tracked: int = 10_000) -> DataFrame:
+    """``(rank, key, cnt)``: the ``k`` keys with the largest estimated counts, for very many distinct keys.
+
+    Each task keeps a sketch of at most ``tracked`` keys and only the sketches
+    meet. An estimate is off by less than ``4 / tracked`` of all rows. More
+    than ``k`` items are asked for, so that ties at the cut go by key.
+    """
+    items = df.agg(F.expr(f"approx_top_k(`{key}`, {min(tracked, 10 * k)}, {tracked})").alias("items"))
+    return top_k(items.select(F.inline("items")).select(F.col("item").alias(key), F.col("count").alias("cnt")), key, k)

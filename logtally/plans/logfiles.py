@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import lines as ops
-from logtally.session import run_folder
-from logtally.sources.tables import LOG_FILE_LINES, read_table, spread_small_scan
+from logtally.session import materialize, run_folder
+from logtally.sources.tables import LOG_FILE_LINES, read_table
 
 FEED_TOPIC = "weblogs.files"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, tables_dir, LOG_FILE_LINES))
+    return read_table(spark, tables_dir, LOG_FILE_LINES)
 
 
 def read_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +52,9 @@ def publish_lines(
     topic: str = FEED_TOPIC,
     records_per_file: int | None = None,
 ) -> DataFrame:
-    """Turn numbered lines into raw-topic messages and append them to the raw topic.
+    """Turn numbered lines into raw-topic messages and append them to the raw topic, in line order.
+
+    Offsets go on from the topic's newest, so publishing again adds messages.
 
     Returns ``(file_name, key, value)``, one row per message sent. With
     ``records_per_file`` the topic is appended in files of at most that many
@@ -60,12 +62,14 @@ def publish_lines(
     bounded number of messages per micro-batch.
     """
     out = topic_dir or run_folder(spark, "raw_topic")
-    messages = ops.log_feed_messages(_lines(spark, tables_dir))
-    writer = ops.raw_topic_rows(messages, topic).write.mode("append")
+    placed = ops.raw_topic_rows(ops.log_feed_messages(_lines(spark, tables_dir)), topic, ops.next_offsets(spark, out, topic))
+    placed = materialize(placed, "log_feed")
+    in_order = placed.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+    writer = in_order.drop("file_name").write.mode("append")
     if records_per_file:
         writer = writer.option("maxRecordsPerFile", str(records_per_file))
     writer.parquet(out)
-    return messages
+    return placed.select("file_name", "key", "value")
 
 
 def produce_log_feed(

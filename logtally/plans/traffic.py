@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from logtally.functions.logformat import valid_line
 from logtally.operators import counts, reports, requests, topk
 from logtally.operators.replay import replay_reports_by_hour as replay
-from logtally.operators.sketch import approx_top_k
-from logtally.session import run_folder
-from logtally.sources.tables import DEFAULT_TOPIC_PATTERN, RAW_MESSAGES, read_table, spread_small_scan, topic_matches
+from logtally.session import materialize, run_folder
+from logtally.sources.tables import DEFAULT_TOPIC_PATTERN, RAW_MESSAGES, read_table, topic_matches
 from logtally.sources.topics import append_report_messages
+from logtally.streaming.snapshots import latest_version
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, tables_dir, RAW_MESSAGES))
+    return read_table(spark, tables_dir, RAW_MESSAGES)
 
 
 def parse_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,20 +139,21 @@ def publish_reports(spark: SparkSession, tables_dir: str, topic_dir: str | None
 
     Returns ``(report, value)``, one row per message sent.
     """
-    messages = reports.report_messages(all_reports(spark, tables_dir))
+    messages = materialize(reports.report_messages(all_reports(spark, tables_dir)), "report_messages")
     out = topic_dir or run_folder(spark, "report_topic")
-    append_report_messages(messages, out, topic="weblogs-reports", batch_id=0)
+    newest = latest_version(spark, out)
+    append_report_messages(messages, out, topic="weblogs-reports", batch_id=0 if newest is None else newest + 1)
     return messages
 
 
 def approx_top_hosts(spark: SparkSession, tables_dir: str, k: int = topk.DEFAULT_K) -> DataFrame:
-    """Approximate top hosts from mergeable per-task summaries (count error at most 0.05% of requests)."""
-    return approx_top_k(_reqs(spark, tables_dir, "host"), "host", k)
+    """Approximate top hosts from one mergeable sketch per task (count error below 0.05% of requests)."""
+    return topk.approx_top_k(_reqs(spark, tables_dir, "host"), "host", k)
 
 
 def approx_top_resources(spark: SparkSession, tables_dir: str, k: int = topk.DEFAULT_K) -> DataFrame:
-    """Approximate top resources from mergeable per-task summaries."""
-    return approx_top_k(_reqs(spark, tables_dir, "resource"), "resource", k)
+    """Approximate top resources from one mergeable sketch per task."""
+    return topk.approx_top_k(_reqs(spark, tables_dir, "resource"), "resource", k)
 
 
 def replay_reports_by_hour(spark: SparkSession, tables_dir: str, k: int = topk.DEFAULT_K) -> DataFrame:

@@ -35,28 +35,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-# A scan this small (a few splits, at most a few hundred MB) is cheap to shuffle.
-SMALL_SCAN_SPLITS = 4
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a tiny scan so its row-level work uses every core.
-
-    A file written as one row group is read by one task, so parsing every
-    line would run on one core. When a scan yields at most a few splits and
-    fewer than the cluster's cores, one cheap shuffle spreads it. Any larger
-    input passes through untouched: its splits already spread the work, and
-    shuffling it only to add tasks would cost more than it gains.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD view (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores and splits <= SMALL_SCAN_SPLITS else df
-
-
 def topic_matches(topic: Column, pattern: str = DEFAULT_TOPIC_PATTERN) -> Column:
     """True when the whole topic name matches ``pattern``, ignoring case; false for NULL."""
     return F.coalesce(topic.rlike(f"(?i)^(?:{pattern})\\z"), F.lit(False))

@@ -12,8 +12,7 @@ from conftest import tables_dir
 from logtally.functions.printed import is_printed_list, list_entries, print_list
 from logtally.operators import lines as line_ops
 from logtally.operators import store as store_ops
-from logtally.operators.sketch import approx_top_k
-from logtally.operators.topk import top_k
+from logtally.operators.topk import approx_top_k, top_k
 from logtally.sources.tables import read_table
 
 
@@ -133,14 +132,14 @@ def test_approx_top_k_bounds(spark, seed):
     rng.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "host string").repartition(6)
     n = len(keys)
-    counters = 50
-    approx = approx_top_k(df, "host", k=10, counters=counters).collect()
+    tracked = 512
+    approx = approx_top_k(df, "host", k=10, tracked=tracked).collect()
     exact = {r.host: r.cnt for r in df.groupBy("host").agg(F.count("*").alias("cnt")).collect()}
     c10 = sorted(exact.values(), reverse=True)[9]
-    eps = n / (counters + 1)
+    eps = 4 * n / tracked
     assert len(approx) == 10
     for r in approx:
-        assert exact[r.host] - eps <= r.cnt <= exact[r.host]
+        assert abs(r.cnt - exact[r.host]) <= eps
     names = {r.host for r in approx}
     assert all(h in names for h, c in exact.items() if c > c10 + 2 * eps)
     assert not any(h in names for h, c in exact.items() if c < c10 - 2 * eps)
