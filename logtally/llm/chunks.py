@@ -21,7 +21,8 @@ from logtally.llm.words import mix, pieces, split_words
 from logtally.session import materialize, tidy
 
 REACH = 3  # words on either side that must have larger hashes
-LONGEST = 64
+LONGEST = 21
+STEP = 7  # length of chunks in longer gaps; it divides no short period, so texts that repeat a few words share chunks at any phase
 SHIFT = 16
 EDGE = 7  # words on either side of a chunk that are kept as four bits each
 _PLACES = np.random.default_rng(7).integers(0, 1 << 63, LONGEST, dtype=np.uint64) | np.uint64(1)
@@ -44,7 +45,7 @@ def chunk_starts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(lowest)
     gap = np.diff(np.append(starts, n))
     if (gap > LONGEST).any():  # monotonous text, where no hash is smallest
-        more = [np.arange(s, s + g, LONGEST) for s, g in zip(starts[gap > LONGEST].tolist(), gap[gap > LONGEST].tolist(), strict=True)]
+        more = [np.arange(s, s + g - STEP + 1, STEP) for s, g in zip(starts[gap > LONGEST].tolist(), gap[gap > LONGEST].tolist(), strict=True)]
         starts = np.unique(np.concatenate([starts, *more]))
     return starts
 

@@ -78,6 +78,14 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert len(cut[2].split()) <= 12 + 50 + 15
 
 
+def test_monotonous_passages_are_found(spark):
+    rng = random.Random(6)
+    runs = [("so", 60), ("so", 75), ("ka lo", 30), ("ka lo", 41), ("mi ru te", 20), ("mi ru te", 33)]
+    rows = [(i, f"{_text(rng, 5 + i)} {' '.join([words_] * n)} {_text(rng, 9)}") for i, (words_, n) in enumerate(runs)]
+    found = chunks.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.id, r.first_id) for r in found} == {(1, 0), (3, 2), (5, 4)}
+
+
 def test_mix_meets_targets_and_repeats(docs):
     mixed = mixing.mix_sources(docs).cache()
     by_source = mixed.groupBy("doc.source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"), F.max("size").alias("most"), F.first("source_size").alias("size")).collect()
