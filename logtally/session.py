@@ -30,10 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="logtally-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
-        return root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logtally-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a shared folder before running jobs that write")
 
 
