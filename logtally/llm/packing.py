@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.words import pieces as byte_slices
+from logtally.llm.words import text_bytes
 from logtally.session import materialize
 
 END_OF_TEXT = 0
@@ -32,13 +33,12 @@ ROWS_PER_SLOT = 200_000
 class PartTokenizer:
     """A byte-level BPE tokenizer that remembers the ids of frequent parts of texts.
 
-    Texts are cut before each space that a non-space follows. The tokenizer's
-    own split always has a boundary there, so the ids are those of the whole
-    text.
+    Texts are cut before spaces that begin a word. The tokenizer's own split
+    always has a boundary there, so the ids are those of the whole text.
     """
 
     path: str
-    ids: dict[str, bytes] = field(default_factory=dict)
+    ids: dict[str, np.ndarray] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -47,40 +47,45 @@ class PartTokenizer:
         self.tokenizer = Tokenizer.from_file(self.path)
         self.tokenizer.encode_special_tokens = True
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [split_before_spaces(t) for t in texts]
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; none for null."""
+        data, offsets = text_bytes(texts)
+        begins = part_starts(data, offsets)
+        if not len(begins):
+            return [np.zeros(0, "<u4")] * len(texts)
+        places = pa.py_buffer(np.append(begins, len(data)))
+        parts = pa.LargeStringArray.from_buffers(len(begins), places, pa.py_buffer(data)).dictionary_encode()
+        coded = self._part_ids(parts.dictionary.to_pylist())
+        size = np.array([len(x) for x in coded])
+        part = parts.indices.to_numpy()
+        end = np.cumsum(size[part])
+        ids = np.concatenate(coded)[np.repeat((np.cumsum(size) - size)[part] - end + size[part], size[part]) + np.arange(end[-1])]
+        return np.split(ids, np.append(0, end)[np.searchsorted(begins, offsets[1:-1])])
+
+    def _part_ids(self, parts: list[str]) -> list[np.ndarray]:
         known = self.ids
-        new = list({p for parts in cut for p in parts if p not in known})
-        if len(known) + len(new) > CACHED_PARTS:
+        if len(known) > CACHED_PARTS:
             known.clear()
-            new = list({p for parts in cut for p in parts})
+        new = [p for p in parts if p not in known]
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             for part, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                known[part] = np.array(coded.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(known.__getitem__, parts)), "<u4") for parts in cut]
+                known[part] = np.array(coded.ids, "<u4")
+        return [known[p] for p in parts]
 
 
-def split_before_spaces(text: str) -> list[str]:
-    """Cut ``text`` before each space that is followed by a non-space; the parts join to the text."""
-    if not text:
-        return []
-    first, *rest = text.split(" ")
-    parts = [first] if first else []
-    pending = ""
-    for part in rest:
-        if part and not part[0].isspace():
-            if pending:
-                parts.append(pending)
-                pending = ""
-            parts.append(" " + part)
-        elif parts and not pending:
-            pending = parts.pop() + " " + part
-        else:
-            pending += " " + part
-    if pending:
-        parts.append(pending)
-    return parts
+# Bytes that begin a character other than white space, without the lead bytes that some white space has too.
+_BEGINS_WORD = np.arange(256) > 0x20
+_BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+
+
+def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where parts begin: at each text that is not empty, and at each space before a word."""
+    begins = np.zeros(len(data) + 1, bool)
+    begins[:-2] = (data[:-1] == 0x20) & _BEGINS_WORD[data[1:]]
+    begins[offsets[1:] - 1] = False  # a text's last space has no word after it
+    begins[offsets] = True
+    return np.flatnonzero(begins[:-1])
 
 
 @lru_cache(maxsize=2)
@@ -95,7 +100,7 @@ def _tokenize(path: str, length: int, keep_ids: bool):
         for batch in batches:
             for part in byte_slices(batch, "text"):
                 row, piece, start, size, crc, ids = [], [], [], [], [], []
-                for i, coded in enumerate(tokenizer.encode([t or "" for t in part.column("text").to_pylist()])):
+                for i, coded in enumerate(tokenizer.encode(part.column("text"))):
                     coded = np.append(coded, np.array([END_OF_TEXT], "<u4"))
                     head = len(coded) % length or length
                     for k, begin in enumerate([0, *range(head, len(coded), length)]):

@@ -100,8 +100,8 @@ def test_packing_places_every_piece_without_gaps(docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    texts = ["a  b   c \n d's\n\n  x ", "  lead", "", " ", "é  12  !!  ??", "x\x1c y \x85 z"]
-    assert [x.tolist() for x in packing.PartTokenizer(path).encode(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    texts = ["a  b   c \n d's\n\n  x ", "  lead", "", " ", "é  12  !!  ??", "x\x1c y \x85 z", "a \u2003 b \u3000c \xa0 d", "", "end  ", "next \u4e2d é", ""]
+    assert [x.tolist() for x in packing.PartTokenizer(path).encode(pa.array(texts))] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     packed = packing.packed_documents(docs, path, 256).toPandas().sort_values(["sequence_id", "offset"])
     assert ((packed.groupby("sequence_id").length.cumsum() - packed.length) == packed.offset).all()
     assert packed.groupby("sequence_id").length.sum().max() <= 256
