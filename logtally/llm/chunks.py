@@ -106,9 +106,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 45, id_column: str = "
     id_type = texts.schema["id"].dataType.simpleString()
     chunks = texts.mapInArrow(_chunks, f"id {id_type}, digest long, place long, beside long")
     shared = chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    shared = materialize(chunks.join(shared.drop("last_id"), "digest"), "shared_chunks")
+    # Joins with written tables, not with aggregates: so the rows of a very frequent chunk can be split.
+    shared = materialize(shared.drop("last_id"), "shared_digests")
+    shared = materialize(chunks.join(shared, "digest"), "shared_chunks")
     firsts = shared.where("id = first_id").groupBy("digest").agg(F.min("beside").alias("first_beside"))
-    repeats = shared.where("id > first_id").join(firsts, "digest")
+    repeats = shared.where("id > first_id").join(materialize(firsts, "first_places"), "digest")
     start, own, other, right = F.shiftright("place", 7), F.col("beside"), F.col("first_beside"), F.lit(0xFFFFFFF)
     repeats = repeats.select(
         "id", start.alias("start"), (start + F.col("place") % 128).alias("end"), "first_id",
