@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.session import materialize, tidy
+
 WORD = r"[^\x20\x09-\x0D]+"
 RANGE_BITS = 12
 
@@ -38,14 +40,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1), share:
     return level.select("source", "source_size", target.alias("target"))
 
 
+@tidy
 def source_cuts(sized: DataFrame, **how) -> DataFrame:
     """Per source of ``(source, size, key)``: size, target, whole passes, and the key up to which one more pass goes.
 
     Keys are hashes, so their order is random. Each source's keys are cut into
     ranges, whose sizes give distributed prefix sums; only the range that holds
     the end of the budget is summed row by row. The cut lies where the words
-    taken come nearest to the target.
+    taken come nearest to the target. The result is a written table of one row
+    per source, so that a join with it can split the rows of a large source.
     """
+    sized = materialize(sized, "sizes")
     ranges = sized.groupBy("source", F.shiftright("key", 64 - RANGE_BITS).alias("range")).agg(F.sum("size").alias("size"))
     before = F.sum("size").over(Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     targets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")), **how)
