@@ -29,27 +29,23 @@ from logtally.operators.topk import DEFAULT_K, top_k_per_group
 from logtally.session import materialize
 
 
-
 def _hour_of(ts):
     """The hour a ``timestamp_ntz`` falls in, built from its fields so no session time zone applies."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def _one_hour():
-    return F.expr("INTERVAL 1 HOUR")
-
-
-def _live_rows(entries: DataFrame, hours: DataFrame, last_hour: str | None) -> DataFrame:
+def _live_rows(entries: DataFrame, hours: DataFrame, last: int) -> DataFrame:
     """Expand ``(dim, key, cnt, hour, until)`` over the hours in ``[hour, until)`` that have messages.
 
-    ``until`` NULL means through ``last_hour``, given as text so no time zone
-    applies when it becomes a ``timestamp_ntz`` again.
+    ``hours`` numbers the hours with messages from 1 to ``last``, so hours
+    without any cost nothing, however many there are. ``until`` is one of
+    them, or NULL for an entry that stays.
     """
-    bounded = entries.withColumn("_stop", F.coalesce(F.col("until") - _one_hour(), F.lit(last_hour).cast("timestamp_ntz")))
-    spans = bounded.where(F.col("_stop") >= F.col("hour")).select(
-        "dim", "key", "cnt", F.explode(F.sequence(F.col("hour"), F.col("_stop"), _one_hour())).alias("at")
-    )
-    return spans.join(hours.withColumnRenamed("hour", "at"), "at")
+    begins = hours.select("hour", F.col("number").alias("_from"))
+    ends = hours.select(F.col("hour").alias("until"), F.col("number").alias("_end"))
+    numbered = entries.join(begins, "hour").join(ends, "until", "left").withColumn("_end", F.coalesce("_end", F.lit(last + 1)))
+    spans = numbered.where("_end > _from").select("dim", "key", "cnt", F.explode(F.sequence("_from", F.col("_end") - 1)).alias("number"))
+    return spans.join(hours.select("number", F.col("hour").alias("at")), "number")
 
 
 def replay_reports_by_hour(reqs: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -72,12 +68,12 @@ def replay_reports_by_hour(reqs: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     )
     # Every valid request has a status, so the status touches name every hour with one.
     hours = totals.where(F.col("dim") == STATUS).select("hour").distinct()
-    # One scalar, read from the small table written above.
-    last_hour = totals.agg(F.max("hour").cast("string")).first()[0]
+    hours = materialize(hours.withColumn("number", F.row_number().over(Window.orderBy("hour"))), "hours")
+    last = hours.count()
 
     # Status reports: every status, its total valid until its next touch.
     statuses = totals.where(F.col("dim") == STATUS).withColumn("until", F.col("next_touch"))
-    status_rows = _live_rows(statuses, hours, last_hour)
+    status_rows = _live_rows(statuses, hours, last)
     status_out = status_reports(status_rows.select("at", "dim", "key", "cnt"), by=["at"])
 
     # Top lists: candidates are each hour's top-k touched keys.
@@ -94,7 +90,7 @@ def replay_reports_by_hour(reqs: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     # ``greatest`` skips NULLs, so a candidate never passed keeps a NULL bound.
     drop = F.when(F.col("_passed_at").isNotNull(), F.greatest(F.col("hour"), F.col("_passed_at")))
     live = passed.withColumn("until", F.least(F.col("next_touch"), drop)).select("dim", "key", "cnt", "hour", "until")
-    top_rows = _live_rows(live, hours, last_hour)
+    top_rows = _live_rows(live, hours, last)
     ranked = top_k_per_group(top_rows, ["dim", "at"], "key", k)
     top_out = ranked.select("at", report_of_dim(F.col("dim")).alias("report"), "key", "cnt", F.col("rank").cast("int"))
 

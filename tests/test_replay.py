@@ -42,6 +42,16 @@ def test_replay_matches_brute_force(spark, tmp_path, seed):
     assert_same_rows(traffic.replay_reports_by_hour(spark, folder), traffic_sql.REPLAY_REPORTS_BY_HOUR_SQL, folder)
 
 
+def test_replay_skips_hours_without_messages(spark, tmp_path):
+    """One message dated centuries ahead adds one hour, not millions."""
+    rows = _topic(5)
+    late = ("weblogs.test", 0, 9999, 0, rows[0][4].removeprefix("junk "), dt.datetime(2226, 1, 1, 5))
+    schema = "topic string, partition int, offset bigint, key int, value string, timestamp timestamp_ntz"
+    spark.createDataFrame([*rows, late], schema).coalesce(1).write.parquet(f"{tmp_path}/raw_messages.parquet")
+    replayed = traffic.replay_reports_by_hour(spark, str(tmp_path))
+    assert_same_rows(replayed, traffic_sql.REPLAY_REPORTS_BY_HOUR_SQL, str(tmp_path))
+
+
 @pytest.mark.parametrize("seed", [7, 8])
 def test_stream_top_lists_equal_batch_under_ties(spark, tmp_path, seed):
     from pyspark.sql import functions as F
