@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -25,7 +26,7 @@ from logtally.llm.words import text_bytes
 from logtally.session import materialize
 
 END_OF_TEXT = 0
-CACHED_PARTS = 300_000
+CACHED_PARTS = 1_000_000
 ROWS_PER_SLOT = 200_000
 
 
@@ -38,7 +39,7 @@ class PartTokenizer:
     """
 
     path: str
-    ids: dict[str, np.ndarray] = field(default_factory=dict)
+    ids: dict[str, bytes] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -56,13 +57,13 @@ class PartTokenizer:
         places = pa.py_buffer(np.append(begins, len(data)))
         parts = pa.LargeStringArray.from_buffers(len(begins), places, pa.py_buffer(data)).dictionary_encode()
         coded = self._part_ids(parts.dictionary.to_pylist())
-        size = np.array([len(x) for x in coded])
+        size = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         part = parts.indices.to_numpy()
         end = np.cumsum(size[part])
-        ids = np.concatenate(coded)[np.repeat((np.cumsum(size) - size)[part] - end + size[part], size[part]) + np.arange(end[-1])]
+        ids = np.frombuffer(b"".join(coded), "<u4")[np.repeat((np.cumsum(size) - size)[part] - end + size[part], size[part]) + np.arange(end[-1])]
         return np.split(ids, np.append(0, end)[np.searchsorted(begins, offsets[1:-1])])
 
-    def _part_ids(self, parts: list[str]) -> list[np.ndarray]:
+    def _part_ids(self, parts: list[str]) -> list[bytes]:
         known = self.ids
         if len(known) > CACHED_PARTS:
             known.clear()
@@ -70,7 +71,7 @@ class PartTokenizer:
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             for part, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                known[part] = np.array(coded.ids, "<u4")
+                known[part] = array("I", coded.ids).tobytes()
         return [known[p] for p in parts]
 
 
