@@ -184,10 +184,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     first = materialize(_centres(shared), "centres")
     tried = materialize(shared.join(first, "signature").where("node <> a").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), "pairs")
     found = materialize(_similar(tried, features, percent), "similar")
-    rest = _unconnected_pairs(shared, first, connected_components(found), features, percent).join(tried, ["a", "b"], "left_anti")
-    found = found.unionByName(_similar(rest, features, percent))
-
     parts = connected_components(found)
+    rest = _unconnected_pairs(shared, first, parts, features, percent).join(tried, ["a", "b"], "left_anti")
+    known = parts.select(F.col("component").alias("a"), F.col("node").alias("b"))
+    parts = connected_components(known.unionByName(_similar(rest, features, percent)))
     grouped = sets.select("id", "node", "n_shingles").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
     return grouped.join(smallest, "component", "left").select(
