@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from logtally.plans import logfiles, store, streams, traffic
+from logtally.plans import history, logfiles, store, streams, traffic
 
-MODULES = (traffic, logfiles, store, streams)
+MODULES = (traffic, history, logfiles, store, streams)
 
 
 def jobs() -> dict:

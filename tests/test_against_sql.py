@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, tables_dir
-from logtally.plans import logfiles, logfiles_sql, store, store_sql, streams, streams_sql, traffic, traffic_sql
+from logtally.plans import history, history_sql, logfiles, logfiles_sql, store, store_sql, streams, streams_sql, traffic, traffic_sql
 
 BATCH = [
     (traffic, traffic_sql, name)
@@ -20,6 +20,11 @@ BATCH = [
         "dimension_counts", "top_hosts", "top_resources", "top_error_resources", "all_reports",
         "publish_reports", "intake_summary", "replay_reports_by_hour",
     )
+] + [
+    (history, history_sql, name)
+    for name in (
+        "load_request_history", "feed_freshness", "broken_resources", "client_sessions", "count_without_resends",
+    )
 ] + [
     (logfiles, logfiles_sql, name)
     for name in (
