@@ -76,9 +76,9 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     return number_lines(read_log_files(lines)).select("file_name", "line_no", "line")
 
 
-def first_lines(lines: DataFrame, n: int = DEMO_LINES) -> DataFrame:
+def first_lines(lines: DataFrame, n: int = DEMO_LINES, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The first ``n`` lines of each file, in file order; shorter files whole."""
-    return number_lines(read_log_files(lines), max_line_no=n).select("file_name", "line_no", "line")
+    return number_lines(read_log_files(lines), max_line_no=n, chunk_bytes=chunk_bytes).select("file_name", "line_no", "line")
 
 
 def relabel_every_nth(
@@ -86,21 +86,22 @@ def relabel_every_nth(
     every: int = RELABEL_EVERY,
     from_status: int = RELABEL_FROM,
     to_status: int = RELABEL_TO,
-    max_line_no: int | None = None,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Rewrite the status of every ``every``-th valid ``from_status`` line of each file.
 
     Lines are counted in file order; only valid lines whose status equals
     ``from_status`` count, and only their three status digits change. Returns
-    ``(file_name, line_no, line, relabeled)``; with ``max_line_no`` the files
-    are first cut to that many lines.
+    ``(file_name, line_no, line, relabeled)``.
     """
     text = read_log_files(lines)
     hits = text.withColumn("_hit", has_status(F.col("line"), from_status).cast("int"))
-    numbered = number_lines(
-        hits.select("file_name", "byte_offset", "line", "_hit"), flag="_hit", max_line_no=max_line_no, chunk_bytes=chunk_bytes
-    )
+    numbered = number_lines(hits.select("file_name", "byte_offset", "line", "_hit"), flag="_hit", chunk_bytes=chunk_bytes)
+    return _relabel(numbered, every, to_status)
+
+
+def _relabel(numbered: DataFrame, every: int, to_status: int) -> DataFrame:
+    """Rewrite the status of each line with ``_hit`` 1 whose ``flag_no`` is a multiple of ``every``."""
     relabeled = (F.col("_hit") == 1) & (F.col("flag_no") % every == 0)
     return numbered.select(
         "file_name",
@@ -120,10 +121,12 @@ def prepare_demo_log(
 ) -> DataFrame:
     """Cut each file to its first ``n_lines`` lines, then relabel every ``every``-th ``from_status``.
 
-    Because the kept lines are a prefix, counting over the whole file or over
-    the kept lines picks the same lines.
+    Only the lines that stay are matched with the log format. They are few for
+    each file, so one running count per file numbers them.
     """
-    return relabel_every_nth(lines, every, from_status, to_status, max_line_no=n_lines, chunk_bytes=chunk_bytes)
+    kept = first_lines(lines, n_lines, chunk_bytes).withColumn("_hit", has_status(F.col("line"), from_status).cast("int"))
+    so_far = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _relabel(kept.withColumn("flag_no", F.sum("_hit").over(so_far)), every, to_status)
 
 
 def write_text_per_file(numbered: DataFrame, out_dir: str) -> None:

@@ -32,6 +32,9 @@ from logtally.streaming.sources import log_file_stream, raw_topic_stream, report
 
 REPORT_TOPIC = "weblogs-reports"
 
+# Files that one micro-batch reads at most: enough for every core of a large cluster.
+FILES_PER_BATCH = 1000
+
 
 def _glob(name: str) -> str:
     return table_path("", name).lstrip("/")
@@ -195,7 +198,7 @@ def consume_report_stream(
     return consume_topic(spark, messages, read_table(spark, tables_dir, REPORT_STORE), work, idle_seconds)
 
 
-def stream_log_files(spark: SparkSession, landing: str, work_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_log_files(spark: SparkSession, landing: str, work_dir: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream log files as they land under ``landing``; returns the six cumulative reports.
 
     Each file is read whole and once; ``max_files_per_trigger`` sets how many
@@ -210,12 +213,16 @@ def stream_log_files(spark: SparkSession, landing: str, work_dir: str, max_files
 
 
 def monitor_log_files(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, records_per_batch: int = 20000
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    records_per_file: int = 20000,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The whole monitor over shipped log files.
 
-    Publish numbered lines to a raw topic in files of ``records_per_batch``
-    messages, analyse that topic as a stream one file per micro-batch
+    Publish numbered lines to a raw topic in files of ``records_per_file``
+    messages, analyse that topic as a stream, ``files_per_batch`` files at a time
     (publishing report messages), merge the report messages into a store as a
     second stream, and serve the six reports from the store.
     """
@@ -223,8 +230,8 @@ def monitor_log_files(
     from logtally.operators.reports import STATUS_REPORTS
 
     work = work_dir or run_folder(spark, "monitor_log_files")
-    publish_lines(spark, tables_dir, f"{work}/raw_topic", FEED_TOPIC, records_per_file=records_per_batch)
-    analyse_topic(spark, raw_topic_stream(spark, f"{work}/raw_topic", max_files_per_trigger=1), f"{work}/analyser")
+    publish_lines(spark, tables_dir, f"{work}/raw_topic", FEED_TOPIC, records_per_file=records_per_file)
+    analyse_topic(spark, raw_topic_stream(spark, f"{work}/raw_topic", max_files_per_trigger=files_per_batch), f"{work}/analyser")
     messages = report_topic_stream(spark, f"{work}/analyser/report_topic")
     stored = consume_topic(spark, messages, None, f"{work}/consumer")
     served = store_ops.rank_reports(stored)

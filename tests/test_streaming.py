@@ -100,3 +100,10 @@ def test_log_file_stream_resumes_without_recounting(spark, tmp_path):
     out = streams.stream_log_files(spark, f"{landing}/*/", work, max_files_per_trigger=1)
     assert_same_rows(out, streams_sql.LOG_FILE_REPORTS_SQL, where)
     lines.unpersist()
+
+
+def test_monitor_gives_the_same_reports_from_one_or_many_micro_batches(spark, tmp_path):
+    where = tables_dir("sf0.001")
+    many = streams.monitor_log_files(spark, where, str(tmp_path / "many"), records_per_file=100, files_per_batch=1)
+    one = streams.monitor_log_files(spark, where, str(tmp_path / "one"))
+    assert sorted(many.collect(), key=str) == sorted(one.collect(), key=str)
