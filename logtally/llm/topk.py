@@ -71,7 +71,8 @@ def _scan(k: int, collect: bool):
                 wanted = np.zeros(total.shape, bool)
                 if collect:
                     # Scores are whole numbers: a sum that reaches the cutoff has a part of at least its share, rounded up.
-                    share = -(-cutoffs // len(parts))
+                    # The lowest cutoff, which stands for none, has no negative in 64 bits.
+                    share = cutoffs // len(parts) + (cutoffs % len(parts) > 0)
                     for part in parts:
                         wanted |= part >= share[:, None]
                     wanted &= total >= cutoffs[:, None]
@@ -79,7 +80,7 @@ def _scan(k: int, collect: bool):
                 else:
                     for part in parts:
                         part = np.where(q_ids[:, None] != ids[None, :], part, np.iinfo(np.int64).min)
-                        best = np.argpartition(-part, min(k, len(ids)) - 1, axis=1)[:, :k]
+                        best = np.argpartition(~part, min(k, len(ids)) - 1, axis=1)[:, :k]  # ~x falls as x grows, without overflow
                         np.put_along_axis(wanted, best, True, axis=1)
                     wanted &= q_ids[:, None] != ids[None, :]
                 q, v = np.nonzero(wanted)

@@ -157,6 +157,18 @@ def test_top_k_equals_brute_force(spark):
     assert got == {q: sorted((-int(v @ whole[q]), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))[:5] for q in whole if q % 10 == 0}
 
 
+@pytest.mark.parametrize("size", [2, 5, 6, 9])
+def test_top_k_of_few_vectors_in_a_tight_cluster(spark, size):
+    rng = np.random.default_rng(size)
+    rows = [(i, [float(x) for x in 1 + rng.normal(size=8) * 0.01]) for i in range(size)]
+    whole = [np.floor(np.array(v) * 256).astype(int) for _, v in rows]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    got: dict = {}
+    for r in topk.top_k(table, table, 5).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append((-r.score, r.id))
+    assert got == {q: sorted((-int(whole[i] @ whole[q]), i) for i in range(size) if i != q)[:5] for q in range(size)}
+
+
 def test_language_model_prefers_text_like_its_corpus(spark, docs):
     scored = language_model.score_texts(docs, F.col("doc_id") < 150).collect()
     assert len(scored) == docs.count()
