@@ -1,21 +1,20 @@
 """Scoring texts with a weighted backoff automaton learned from the whole corpus.
 
 Smoothed one- and two-word counts become an automaton. Its states are the
-empty context and the frequent words; a word pair that occurs often is an arc
-of its first word's state. Any other word takes the state's failure arc, which
-carries a weight, to the empty state, where every word of the corpus has an
-arc and unknown words share one. One pass from left to right carries the state
-and adds up the logarithms.
-
-Word counts are kept for all words of the corpus and never gathered in one
-place: blocks of documents ask for the counts of the words they hold. Frequent
-words and pairs are those above a fixed share of all tokens, so there is a
-bound on their number whatever the size of the corpus.
+empty context and the words of the corpus; each word pair of the corpus is an
+arc of its first word's state. Any other word takes the state's failure arc,
+which carries a weight, to the empty state, where every word of the corpus has
+an arc and unknown words share one. One pass from left to right carries the
+state and adds up the logarithms.
+
+The automaton has as many arcs as the corpus has distinct pairs, so it is never
+gathered in one place. Documents are dealt into blocks; each block counts its
+own pairs, and gets the states of its words and what other blocks counted of
+its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,126 +22,114 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.words import Words, pieces, split_words
+from logtally.llm.words import mix, pieces, split_words
 from logtally.session import materialize, tidy
 
-LEAST_STATE = 5e-5  # share of all tokens that makes a word a state: at most 20,000 words
-LEAST_ARC = 2e-6  # share that makes a pair of such words an arc: at most 500,000 pairs
 BLOCK_BYTES = 16 << 20
 DISCOUNT = 0.75  # taken off every count; what it frees is the weight of the failure arc
+EDGE = np.uint64(0x5851F42D4C957F2D)  # the token before and after each text
+_FIRST = np.uint64(0xD1342543DE82EF95)
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    key, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return key, np.bincount(place, np.concatenate(counts), len(key)).astype(np.int64)
+@dataclass
+class Tokens:
+    """The tokens of a block of texts as hashes, with one end for each text."""
 
+    own: np.ndarray
+    before: np.ndarray
+    begin: np.ndarray  # where each text begins
+    learned: np.ndarray  # 1 for tokens of training texts, else 0
 
-def _count(keys_of):
-    """Count what ``keys_of`` finds in the words of each slice of text, summed in the task."""
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted distinct pairs, a place of each, the pair of every token, and counts in training texts."""
+        pair, at, place = np.unique(mix(self.before * _FIRST + self.own), return_index=True, return_inverse=True)
+        return pair, at, place, np.bincount(place, self.learned, len(pair)).astype(np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [], []
-        for batch in batches:
-            for part in pieces(batch, "text"):
-                key, count = np.unique(keys_of(split_words(part.column("text"))), return_counts=True)
-                keys.append(key), counts.append(count)
-                if sum(map(len, keys)) > 3_000_000:
-                    key, count = _summed(keys, counts)
-                    keys, counts = [key], [count]
-                    if len(key) > 1_500_000:
-                        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(count)], ["key", "n"])
-                        keys, counts = [], []
-        if keys:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, _summed(keys, counts))), ["key", "n"])
 
-    return run
+def _tokens(texts: pa.Table) -> Tokens:
+    own, sizes = [], []
+    for batch in texts.combine_chunks().to_batches():
+        for part in pieces(batch, "text"):
+            words = split_words(part.column("text"))
+            own.append(np.insert(words.hashes(), words.first[1:], EDGE))
+            sizes.append(np.diff(words.first) + 1)
+    own, size = np.concatenate(own), np.concatenate(sizes)
+    learned = np.repeat(texts.column("training").to_numpy().astype(np.int64), size)
+    return Tokens(own, np.append(EDGE, own[:-1]), np.cumsum(size) - size, learned)
 
 
-def _word_keys(words: Words) -> np.ndarray:
-    return words.hashes().view(np.int64)
+def _words_of_block(texts: pa.Table) -> pa.Table:
+    key = np.unique(_tokens(texts).own).view(np.int64)
+    return pa.table({"block": np.full(len(key), texts.column("block")[0].as_py()), "key": key})
 
 
-@dataclass
-class Automaton:
-    """``states`` are sorted word hashes; one more, the last, is the edge of a text, where it starts and ends."""
-
-    texts: int
-    tokens: int
-    types: int
-    states: np.ndarray
-    failure: np.ndarray | None = None  # weight of each state's failure arc
-    arcs: np.ndarray | None = None  # sorted ``state * (len(states) + 1) + next state``
-    shares: np.ndarray | None = None  # discounted share of each arc in its state
-
-    def steps(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each token of the texts, ends included: the state before it and its own; -1 is the empty state."""
-        edge = len(self.states)
-        own = np.full(len(hashes), -1, np.int64)
-        if edge:
-            at = np.minimum(np.searchsorted(self.states, hashes), edge - 1)
-            own = np.where(self.states[at] == hashes, at, -1)
-        own = np.insert(own, words.first[1:], edge)
-        return np.append(edge, own[:-1]), own
-
-    def pair_keys(self, words: Words) -> np.ndarray:
-        before, own = self.steps(words, _word_keys(words))
-        both = (before >= 0) & (own >= 0)
-        return before[both] * (len(self.states) + 1) + own[both]
-
-    def learn_arcs(self, key: np.ndarray, count: np.ndarray, state_counts: np.ndarray) -> None:
-        order = np.argsort(key)
-        self.arcs = key[order]
-        state = self.arcs // (len(self.states) + 1)
-        self.shares = np.maximum(count[order] - DISCOUNT, 0) / np.maximum(state_counts[state], 1)
-        self.failure = 1 - np.bincount(state, self.shares, len(self.states) + 1)
-
-    def logs(self, words: Words, hashes: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """log10 probabilities of all tokens; ``count`` has the corpus count of each."""
-        if not self.tokens:
-            return np.zeros(len(count))
-        before, own = self.steps(words, hashes)
-        share = np.where(count > 0, count - DISCOUNT, DISCOUNT * self.types) / self.tokens
-        share *= np.where(before >= 0, self.failure[before], 1)
-        if len(self.arcs):
-            pair = np.where((before >= 0) & (own >= 0), before * (len(self.states) + 1) + own, -1)
-            at = np.minimum(np.searchsorted(self.arcs, pair), len(self.arcs) - 1)
-            share += np.where(self.arcs[at] == pair, self.shares[at], 0)
-        return np.log10(share)
-
-
-def _words_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in pieces(batch, "text", BLOCK_BYTES):
-            words = split_words(part.column("text"))
-            block = np.repeat(part.column("block").to_numpy(), np.diff(words.first))
-            hashes = words.hashes().view(np.int64)
-            for one in np.unique(block).tolist():
-                key = np.unique(hashes[block == one])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), one)), pa.array(key)], ["block", "key"])
+def _pairs_of_block(shards: int):
+    """The block's pairs, dealt by hash: one row for each shard."""
 
+    def run(texts: pa.Table) -> pa.Table:
+        tokens = _tokens(texts)
+        pair, at, _, count = tokens.pairs()
+        before = tokens.before[at]
+        shard = (pair % np.uint64(shards)).astype(np.int64)
+        order = np.lexsort((before, shard))  # equal neighbours compress well
+        cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+        parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        columns = {name: pa.array([x[i].tobytes() for i in parts], pa.binary()) for name, x in (("pairs", pair), ("befores", before), ("counts", count))}
+        return pa.table({"shard": np.arange(shards), "block": np.full(shards, texts.column("block")[0].as_py()), **columns})
 
-def _score(model):
+    return run
+
+
+def _sum_pairs(rows: pa.Table) -> pa.Table:
+    """For each block, how often other blocks have its pairs, where they do; without a block, how often each word
+    begins a pair of this shard (``n``), and how many distinct ones (``follows``)."""
+    pair, before, count = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in rows.column(c)]) for c, kind in (("pairs", np.uint64), ("befores", np.uint64), ("counts", np.int64)))
+    block = np.repeat(rows.column("block").to_numpy(), [len(x.as_py()) // 8 for x in rows.column("pairs")])
+    _, at, place = np.unique(pair, return_index=True, return_inverse=True)
+    total = np.bincount(place, count, len(at)).astype(np.int64)
+    elsewhere = total[place] - count
+    told = elsewhere > 0
+    at, total = at[total > 0], total[total > 0]
+    word, place = np.unique(before[at], return_inverse=True)
+    n, follows = np.bincount(place, total, len(word)).astype(np.int64), np.bincount(place, minlength=len(word))
+    return pa.table({
+        "block": pa.concat_arrays([pa.nulls(len(word), pa.int64()), pa.array(block[told])]),
+        "key": np.append(word, pair[told]).view(np.int64),
+        "n": np.append(n, elsewhere[told]),
+        "follows": np.append(follows, np.zeros(told.sum(), np.int64)),
+    })
+
+
+def _look_up(keys: np.ndarray, wanted: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """The values at the wanted keys, 0 where there is no such key."""
+    if not len(keys):
+        return [np.zeros(len(wanted), np.int64) for _ in values]
+    order = np.argsort(keys)
+    at = order[np.minimum(np.searchsorted(keys, wanted, sorter=order), len(keys) - 1)]
+    return [np.where(keys[at] == wanted, x[at], 0) for x in values]
+
+
+def _score(total: int, types: int):
     def run(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        automaton: Automaton = model.value
-        order = np.argsort(counts.column("key").to_numpy())
-        key, count = counts.column("key").to_numpy()[order], counts.column("n").to_numpy()[order]
-        out = []
-        for batch in texts.combine_chunks().to_batches():
-            for part in pieces(batch, "text"):
-                words = split_words(part.column("text"))
-                hashes = _word_keys(words)
-                seen = np.zeros(len(words), np.int64)
-                if len(key):
-                    at = np.minimum(np.searchsorted(key, hashes), len(key) - 1)
-                    seen = np.where(key[at] == hashes, count[at], 0)
-                seen = np.insert(seen, words.first[1:], automaton.texts)
-                begin = words.first[:-1] + np.arange(part.num_rows)
-                base = np.log10((seen + 1) / (automaton.tokens + automaton.types + 1))
-                sums = [np.add.reduceat(x, begin) for x in ((seen > 0).astype(np.int64), base, automaton.logs(words, hashes, seen))]
-                columns = [part.column("row"), *map(pa.array, (np.diff(words.first) + 1, *sums))]
-                out.append(pa.RecordBatch.from_arrays(columns, ["row", "n_tokens", "n_known", "base_score", "score"]))
-        schema = pa.schema([("row", texts.schema.field("row").type), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-        return pa.Table.from_batches(out, schema)
+        tokens = _tokens(texts)
+        key, n, follows = (counts.column(c).to_numpy() for c in ("key", "n", "follows"))
+        key, is_word = key.view(np.uint64), follows > 0
+        word, place = np.unique(tokens.own, return_inverse=True)
+        seen, next_words = (x[place] for x in _look_up(key[is_word], word, n[is_word], follows[is_word]))
+        base = np.log10((seen + 1) / (total + types + 1))
+        score = np.zeros(len(seen))
+        if total:
+            pair, _, place, count = tokens.pairs()
+            count = (count + _look_up(key[~is_word], pair, n[~is_word])[0])[place]
+            # The state before a token is that of the token before it, and at the start of a text that of its end.
+            edge = np.flatnonzero(tokens.own == EDGE)[:1]
+            state, arcs = np.append(seen[edge], seen[:-1]), np.append(next_words[edge], next_words[:-1])
+            share = np.where(seen > 0, seen - DISCOUNT, DISCOUNT * types) / total
+            share *= np.where(state > 0, DISCOUNT * arcs / np.maximum(state, 1), 1)
+            score = np.log10(share + np.maximum(count - DISCOUNT, 0) / np.maximum(state, 1))
+        sums = [np.add.reduceat(x, tokens.begin) for x in ((seen > 0).astype(np.int64), base, score)]
+        sizes = np.diff(np.append(tokens.begin, len(tokens.own)))
+        return pa.table([texts.column("row"), *map(pa.array, (sizes, *sums))], ["row", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
@@ -158,23 +145,17 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     the end alone. Rows that repeat an id are scored each.
     """
     texts = docs.select(F.col(id_column).alias("row"), F.col(text_column).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    size = texts.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count(F.when(F.col("training"), 1)).alias("texts")).first()
-    learned = texts.where("training").select("text")
-    words = learned.mapInArrow(_count(_word_keys), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(blocks))).repartition("block")
+    dealt = texts.groupBy("block").applyInArrow(_pairs_of_block(blocks), "shard long, block long, pairs binary, befores binary, counts binary")
+    found = materialize(dealt.groupBy("shard").applyInArrow(_sum_pairs, "block long, key long, n long, follows long"), "pair_counts")
+    words = found.where("block is null").groupBy("key").agg(F.sum("n").alias("n"), F.sum("follows").alias("follows"))
     words = materialize(words, "word_counts")
-    sums = words.agg(F.count("*"), F.sum("n")).first()
-    tokens, types = (sums[1] or 0) + size["texts"], sums[0] + int(size["texts"] > 0)
-    frequent = words.where(F.col("n") >= LEAST_STATE * tokens).toPandas().sort_values("key")
-    model = Automaton(size["texts"], tokens, types, frequent["key"].to_numpy(np.int64))
-    pairs = learned.mapInArrow(_count(model.pair_keys), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    pairs = pairs.where(F.col("n") >= LEAST_ARC * tokens).toPandas()
-    model.learn_arcs(pairs["key"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64), np.append(frequent["n"].to_numpy(np.int64), size["texts"]))
-    model = docs.sparkSession.sparkContext.broadcast(model)
-
-    blocks = 1 + (size["bytes"] or 0) // BLOCK_BYTES
-    texts = texts.select("row", "text", F.pmod(F.xxhash64("row", "text"), F.lit(blocks)).alias("block")).repartition("block")
-    asked = texts.mapInArrow(_words_of_blocks, "block long, key long").distinct()
-    counts = asked.join(words, "key").select("block", "key", "n")
+    types, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+
+    asked = texts.groupBy("block").applyInArrow(_words_of_block, "block long, key long")
+    counts = asked.join(words, "key").select("block", "key", "n", "follows").unionByName(found.where("block is not null"))
     schema = f"row {docs.schema[id_column].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
-    scored = texts.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_score(model), schema)
+    scored = texts.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_score(tokens, types), schema)
     return scored.select(F.col("row").alias(id_column), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -179,6 +179,28 @@ def test_language_model_prefers_text_like_its_corpus(spark, docs):
     assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_language_model_uses_rare_pairs(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1 << 16)
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.5)) % 9000}" for _ in range(rng.randint(0, 300)))) for i in range(300)]
+    texts = {i: ["", *t.split(), ""] for i, t in rows}
+    pairs = Counter(p for i, t in texts.items() if i < 250 for p in zip(t[:-1], t[1:], strict=True))
+    after, follows, count = Counter(), Counter(), Counter()
+    for (a, b), n in pairs.items():
+        after[a] += n
+        follows[a] += 1
+        count[b] += n
+    total = sum(count.values())
+
+    def share(a: str, b: str) -> float:
+        single = (count[b] - 0.75 if count[b] else 0.75 * len(count)) / total
+        return single * 0.75 * follows[a] / after[a] + max(pairs[a, b] - 0.75, 0) / after[a] if after[a] else single
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 250).collect()}
+    assert got == pytest.approx({i: sum(np.log10(share(a, b)) for a, b in zip(t[:-1], t[1:], strict=True)) for i, t in texts.items()})
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(4)
     kinds = {"aa": ["ka", "lo", "mi"], "bb": ["str", "enk", "ung"]}
