@@ -1,10 +1,10 @@
-"""Passages that repeat across documents, found by content-defined chunks.
+"""Passages that repeat across documents, word for word.
 
-A gear hash rolls over the words of a text: each step shifts it and adds the
-next word, so it depends on the last four words alone. A chunk begins where
-the hash is smallest among its neighbours. Cuts therefore follow the content:
-words inserted before a passage do not move the cuts inside it. Equal chunks
-are found by digest, and neighbouring ones are joined to passages.
+Every run of a given number of words counts, but only few are compared. Each
+run has an anchor: of the shorter runs inside it, the one with the smallest
+hash. Equal runs have equal anchors, and neighbouring runs mostly share theirs,
+so anchors are few. Only runs whose anchor occurs in several documents are then
+compared themselves, and neighbouring ones are joined to passages.
 """
 
 from __future__ import annotations
@@ -14,115 +14,107 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.llm.words import mix, pieces, split_words
+from logtally.llm.words import Words, mix, pieces, split_words
 from logtally.session import materialize, tidy
 
-REACH = 3  # words on either side that must have larger hashes
-LONGEST = 21
-STEP = 7  # length of chunks in longer gaps; it divides no short period, so texts that repeat a few words share chunks at any phase
-SHIFT = 16
-EDGE = 7  # words on either side of a chunk that are kept as four bits each
-_PLACES = np.random.default_rng(7).integers(0, 1 << 63, LONGEST, dtype=np.uint64) | np.uint64(1)
-
-
-def chunk_starts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The words at which chunks begin, for texts whose words begin at ``first``."""
-    n = len(hashes)
-    place = np.arange(n) - np.repeat(first[:-1], np.diff(first))
-    rest = np.repeat(np.diff(first), np.diff(first)) - 1 - place
-    gear = hashes.copy()
-    for back in range(1, 64 // SHIFT):
-        gear[back:] += np.where(place[back:] >= back, hashes[:-back], 0).astype(np.uint64) << np.uint64(SHIFT * back)
-    gear = mix(gear)
-    lowest = np.ones(n, bool)
-    for k in range(1, REACH + 1):
-        lowest[k:] &= (place[k:] < k) | (gear[k:] < gear[:-k])
-        lowest[:-k] &= (rest[:-k] < k) | (gear[:-k] < gear[k:])
-    lowest[place == 0] = True
-    starts = np.flatnonzero(lowest)
-    gap = np.diff(np.append(starts, n))
-    if (gap > LONGEST).any():  # monotonous text, where no hash is smallest
-        more = [np.arange(s, s + g - STEP + 1, STEP) for s, g in zip(starts[gap > LONGEST].tolist(), gap[gap > LONGEST].tolist(), strict=True)]
-        starts = np.unique(np.concatenate([starts, *more]))
-    return starts
-
-
-def edge_codes(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words before each word, and those from it on, nearest in the lowest four bits; 0 is beyond the text."""
-    n = len(hashes)
-    place = np.arange(n + 1) - np.append(np.repeat(first[:-1], np.diff(first)), 0)
-    rest = np.append(np.repeat(first[1:], np.diff(first)), 0) - np.arange(n + 1)
-    code = (hashes >> np.uint64(20)) % np.uint64(15) + np.uint64(1)
-    before, after = np.zeros(n + 1, np.int64), np.zeros(n + 1, np.int64)
-    for k in range(EDGE):
-        before[k + 1 :] |= np.where(place[k + 1 :] > k, code[: n - k], 0).astype(np.int64) << (4 * k)
-        after[: n - k] |= np.where(rest[: n - k] > k, code[k:], 0).astype(np.int64) << (4 * k)
-    return before, after
-
-
-def _equal_words(a: Column, b: Column) -> Column:
-    """How many words two edge codes share from the chunk outwards."""
-    low = F.lit(0x7777777)
-    beyond = F.bitwise_not((a.bitwiseAND(low) + low).bitwiseOR(a).bitwiseOR(low)).bitwiseAND(F.lit(0x8888888))
-    differ = a.bitwiseXOR(b).bitwiseOR(beyond)
-    return F.least(F.lit(EDGE), F.floor(F.bit_count(differ.bitwiseAND(-differ) - 1) / 4)).cast("long")
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in pieces(batch, "text"):
-            words = split_words(part.column("text"))
-            if not len(words):
-                continue
-            hashes = words.hashes()
-            starts = chunk_starts(hashes, words.first)
-            length = np.diff(np.append(starts, len(hashes)))
-            within = np.arange(len(hashes)) - np.repeat(starts, length)
-            digest = mix(np.add.reduceat(mix(hashes * _PLACES[within]), starts) + length.astype(np.uint64))
-            text = np.searchsorted(words.first, starts, "right") - 1
-            before, after = edge_codes(hashes, words.first)
-            end = starts + length
-            after = np.where(end < words.first[text + 1], after[end], 0)
-            columns = [pa.array(x) for x in (digest.view(np.int64), (starts - words.first[text]) * 128 + length, before[starts] << 32 | after)]
-            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text)), *columns], ["id", "digest", "place", "beside"])
+_BASE = 0xD1342543DE82EF95
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_TEXT = np.uint64(0x9E3779B97F4A7C15)
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` neighbouring words."""
+    powers, inverse = (np.cumprod(np.full(len(hashes), base, np.uint64), dtype=np.uint64) for base in (_BASE, _INVERSE))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers, out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * inverse[: len(hashes) - size + 1])
+
+
+def lowest(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of each ``size`` neighbouring values."""
+    span = 1
+    while 2 * span <= size:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    return np.minimum(values[: len(values) - (size - span)], values[size - span :])
+
+
+def _anchored(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of ``size`` words that lie in one text: their first words, texts and anchors."""
+    if len(hashes) < size:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), hashes[:0]
+    text = words.text_of_word()
+    begin = np.flatnonzero(text[: len(text) - size + 1] == text[size - 1 :])
+    inner = max(1, size // 3)
+    return begin, text[begin], lowest(run_hashes(hashes, inner), size - inner + 1)[begin]
+
+
+def _anchors(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch, "text"):
+                words = split_words(part.column("text"))
+                _, text, anchor = _anchored(words, words.hashes(), size)
+                new = np.ones(len(text), bool)
+                new[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
+                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text[new])), pa.array(anchor[new].view(np.int64))], ["id", "anchor"])
+
+    return run
+
+
+def _runs(size: int):
+    """The runs whose anchor is among the row's ``anchors``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch, "text"):
+                words = split_words(part.column("text"))
+                hashes = words.hashes()
+                begin, text, anchor = _anchored(words, hashes, size)
+                if not len(begin):
+                    continue
+                owner = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("anchors")).to_numpy())
+                wanted = part.column("anchors").flatten().to_numpy().view(np.uint64) + owner.astype(np.uint64) * _TEXT
+                shared = np.isin(anchor + text.astype(np.uint64) * _TEXT, wanted)
+                begin, text = begin[shared], text[shared]
+                columns = [pa.array(begin - words.first[text]), pa.array(run_hashes(hashes, size)[begin].view(np.int64))]
+                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text)), *columns], ["id", "start", "digest"])
+
+    return run
 
 
 @tidy
 def repeated_passages(docs: DataFrame, least_words: int = 45, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Passages that earlier documents have too: ``(id, start, words, first_id)``, positions counted in words.
 
-    A passage is a run of neighbouring chunks that occur in documents with
-    smaller ids, and the words beside the run that are equal there as well;
-    ``first_id`` is the smallest of these ids. The first document of a passage
-    is not listed for it. Runs of fewer than ``least_words`` are left out. A
-    passage needs a whole chunk to be found; one of 40 words has several.
-    Case of A-Z and white space do not matter. Null ids take no part; rows
-    that repeat an id are one document.
+    Every run of ``least_words`` words that a document with a smaller id has
+    too is found; ``first_id`` is the smallest such id. Neighbouring runs with
+    one ``first_id`` are one passage, so a passage never mixes documents, and
+    passages with different ones may overlap. The first document of a passage
+    is not listed for it. Case of A-Z and white space do not matter. Null ids
+    take no part; rows that repeat an id are one document.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
     id_type = texts.schema["id"].dataType.simpleString()
-    chunks = texts.mapInArrow(_chunks, f"id {id_type}, digest long, place long, beside long")
-    shared = chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    # Joins with written tables, not with aggregates: so the rows of a very frequent chunk can be split.
-    shared = materialize(shared.drop("last_id"), "shared_digests")
-    shared = materialize(chunks.join(shared, "digest"), "shared_chunks")
-    firsts = shared.where("id = first_id").groupBy("digest").agg(F.min("beside").alias("first_beside"))
-    repeats = shared.where("id > first_id").join(materialize(firsts, "first_places"), "digest")
-    start, own, other, right = F.shiftright("place", 7), F.col("beside"), F.col("first_beside"), F.lit(0xFFFFFFF)
-    repeats = repeats.select(
-        "id", start.alias("start"), (start + F.col("place") % 128).alias("end"), "first_id",
-        _equal_words(F.shiftright(own, 32), F.shiftright(other, 32)).alias("left"),
-        _equal_words(own.bitwiseAND(right), other.bitwiseAND(right)).alias("right"),
-    )
-    by_place = Window.partitionBy("id").orderBy("start", "end")
-    begins = F.col("start") > F.coalesce(F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
-    runs = repeats.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(by_place))
-    start, end = F.min("start") - F.min_by("left", "start"), F.max("end") + F.max_by("right", "end")
-    runs = runs.groupBy("id", "run").agg(start.alias("start"), (end - start).alias("words"), F.min("first_id").alias("first_id"))
-    return runs.where(F.col("words") >= least_words).select("id", "start", "words", "first_id")
+
+    def shared(rows: DataFrame, key: str) -> DataFrame:
+        found = rows.groupBy(key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+        # Joins with written tables, not with aggregates: so the rows of a very frequent key can be split.
+        return materialize(found.drop("last_id"), f"shared_{key}s")
+
+    anchors = materialize(texts.mapInArrow(_anchors(least_words), f"id {id_type}, anchor long"), "anchors")
+    wanted = anchors.join(shared(anchors, "anchor").select("anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    runs = texts.join(wanted, "id").select("id", "text", "anchors").mapInArrow(_runs(least_words), f"id {id_type}, start long, digest long")
+    runs = materialize(runs, "runs")
+    repeats = runs.join(shared(runs, "digest"), "digest").where("id > first_id")
+    by_place = Window.partitionBy("id", "first_id").orderBy("start")
+    passages = repeats.withColumn("passage", F.col("start") - F.dense_rank().over(by_place)).groupBy("id", "first_id", "passage")
+    found = passages.agg(F.min("start").alias("start"), (F.max("start") - F.min("start") + least_words).alias("words"))
+    return found.select("id", "start", "words", "first_id")
 
 
 def _cut(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:

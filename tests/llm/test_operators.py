@@ -78,6 +78,17 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert len(cut[2].split()) <= 12 + 50 + 15
 
 
+def test_passages_just_long_enough_are_found_exactly(spark):
+    rng = random.Random(7)
+    passages = [_text(rng, n) for n in (44, 45, 46, 51, 51, 51, 52, 60) * 5]
+    rows = [(i, f"{_text(rng, 20)} {p} {_text(rng, 20)}") for i, p in enumerate(passages)]
+    rows += [(100 + i, f"{_text(rng, i)} x{i} {p} y{i} {_text(rng, 30)}") for i, p in enumerate(passages)]
+    found = {(r.id, r.start, r.words, r.first_id) for r in chunks.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = {(100 + i, i + 1, len(p.split()), i) for i, p in enumerate(passages) if len(p.split()) >= 45}
+    assert {(i, first) for i, _, _, first in found} == {(i, first) for i, _, _, first in want}
+    assert found == want
+
+
 def test_monotonous_passages_are_found(spark):
     rng = random.Random(6)
     runs = [("so", 60), ("so", 75), ("ka lo", 30), ("ka lo", 41), ("mi ru te", 20), ("mi ru te", 33)]
