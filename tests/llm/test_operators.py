@@ -89,6 +89,15 @@ def test_passages_just_long_enough_are_found_exactly(spark):
     assert found == want
 
 
+def test_short_pieces_of_several_documents_are_no_passage(spark):
+    rng = random.Random(9)
+    patchwork = _text(rng, 300)
+    pieces = [" ".join(patchwork.split()[at : at + 40]) for at in range(0, 280, 20)]
+    docs = spark.createDataFrame([*enumerate(f"{_text(rng, 20)} {p} {_text(rng, 20)}" for p in pieces), (50, patchwork)], "doc_id long, text string")
+    assert chunks.repeated_passages(docs).count() == 0
+    assert {r.doc_id: r.text for r in chunks.without_repeats(docs).collect()}[50] == patchwork
+
+
 def test_monotonous_passages_are_found(spark):
     rng = random.Random(6)
     runs = [("so", 60), ("so", 75), ("ka lo", 30), ("ka lo", 41), ("mi ru te", 20), ("mi ru te", 33)]
