@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.training import Adam
@@ -116,20 +116,32 @@ def _predict(model):
     return run
 
 
+def _even_sample(texts: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` of the distinct ``(number, lang)``, dealt to the languages in turn."""
+    sizes = texts.groupBy("lang").agg(F.count("*").alias("size"))
+    # Numbers are even up to 2^62, so about 1.1 * most of a large language are ranked and not all.
+    low = texts.join(F.broadcast(sizes), "lang").where(F.col("number") / float(1 << 62) * F.col("size") <= 1.1 * most)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("number"))
+    return low.select("number", "lang", turn.alias("turn")).orderBy("turn", "number", "lang").limit(most).select("number", "lang")
+
+
 def identify_languages(
     docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", most_windows: int = 8000
 ) -> DataFrame:
     """The id, ``lang_pred`` and ``score`` (0 to 1) of every row of ``docs``.
 
-    The network learns from at most ``most_windows`` labelled texts where
-    ``training`` holds, chosen by hash, a window of each. A text that is null
+    The network learns from at most ``most_windows`` distinct labelled texts
+    where ``training`` holds, a window of each. Languages have equal shares of
+    them; what a rare one leaves goes to the others. A text that is null
     or has no letter is ``und`` with score 1; without any labelled text all
     are ``und`` with score 0.
     """
     rows = docs.select(F.col(id_column).alias("row"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"), F.coalesce(training, F.lit(False)).alias("training"))
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     labelled = rows.where("training and lang is not null").where(letters).select("text", "lang", F.pmod(F.xxhash64("text"), F.lit(1 << 62)).alias("number"))
-    sample = labelled.mapInArrow(_training_windows, "number long, lang string, bytes binary").orderBy("number", "lang").limit(most_windows).collect()
+    chosen = labelled.join(F.broadcast(_even_sample(labelled.select("number", "lang").distinct(), most_windows)), ["number", "lang"])
+    found = chosen.select("text", "lang", "number").mapInArrow(_training_windows, "number long, lang string, bytes binary")
+    sample = found.dropDuplicates(["number", "lang"]).orderBy("number", "lang").collect()
     if not sample:
         return rows.select(F.col("row").alias(id_column), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     grid = np.stack([np.frombuffer(r["bytes"], np.uint8) for r in sample])

@@ -231,6 +231,21 @@ def test_languages_are_told_apart(spark):
     assert found[900].lang_pred == found[901].lang_pred == "und"
 
 
+def test_rare_languages_are_learned_beside_many_copies(spark):
+    rng = random.Random(5)
+    kinds = {"aa": ["ka", "lo", "mi"], "bb": ["str", "enk", "ung"], "cc": ["zy", "xe", "qua"]}
+
+    def text(k: str) -> str:
+        return " ".join("".join(rng.choices(kinds[k], k=3)) for _ in range(30))
+
+    copied = [text("aa") for _ in range(20)]
+    rows = [(copied[i % 20], "aa") for i in range(3000)] + [(text("bb"), "bb") for _ in range(1000)] + [(text("cc"), "cc") for _ in range(30)]
+    held_out = [(text(k), k) for k in kinds for _ in range(20)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + held_out)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(table, F.col("doc_id") < len(rows), most_windows=100).collect()}
+    assert np.mean([found[len(rows) + i] == k for i, (_, k) in enumerate(held_out)]) > 0.9
+
+
 def test_toxic_texts_are_caught_anywhere(spark):
     rng = random.Random(6)
 
