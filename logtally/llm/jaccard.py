@@ -81,8 +81,8 @@ def _describe(shingle: int, percent: int):
         for batch in batches:
             for part in pieces(batch, "text"):
                 sets = shingle_sets(split_words(part.column("text")), shingle)
-                columns = [part.column("id"), _set_ids(sets), pa.array([len(s) for s in sets], pa.int64()), _lists([signatures(s, percent) for s in sets])]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "node", "n_shingles", "signatures"])
+                columns = [part.column("id"), part.column("row"), _set_ids(sets), pa.array([len(s) for s in sets], pa.int64()), _lists([signatures(s, percent) for s in sets])]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "row", "node", "n_shingles", "signatures"])
 
     return run
 
@@ -169,15 +169,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members have none. Other columns of ``docs`` are not read.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = texts.withColumn("row", F.xxhash64("id", "text"))  # never null, so rows without an id are fetched too
     id_type = texts.schema["id"].dataType.simpleString()
-    sets = materialize(texts.mapInArrow(_describe(shingle, percent), f"id {id_type}, node long, n_shingles long, signatures array<long>"), "shingle_sets")
+    sets = materialize(texts.mapInArrow(_describe(shingle, percent), f"id {id_type}, row long, node long, n_shingles long, signatures array<long>"), "shingle_sets")
     rows = "signature long, node long, shared boolean"
     met = sets.where("node is not null and size(signatures) > 0").select("node", "signatures").mapInArrow(_meet_in_batch, rows)
     met = met.repartition(F.when(F.col("shared"), F.col("node")).otherwise(F.col("signature"))).sortWithinPartitions("signature", "node")
     shared = materialize(met.mapInArrow(_meet_in_partition, rows).select("signature", "node"), "shared_signatures")
 
-    named = sets.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
-    wanted = texts.join(named.select("id").distinct(), "id", "left_semi")
+    named = sets.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
+    wanted = texts.join(named.select("row").distinct(), "row", "left_semi")
     features = wanted.mapInArrow(_features(shingle), "node long, features array<long>")
     features = materialize(features.join(named.select("node"), "node", "left_semi").dropDuplicates(["node"]), "shingle_features")
 

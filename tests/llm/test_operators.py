@@ -65,6 +65,13 @@ def test_jaccard_groups_equal_brute_force(docs):
     assert kept.count() == len({r for r, s in zip(root, sets, strict=True) if len(s)}) + sum(not len(s) for s in sets)
 
 
+def test_near_copies_link_through_a_text_without_id(spark):
+    base = [f"w{i}" for i in range(200)]
+    rows = [(1, " ".join(["x"] * 12 + base[12:])), (None, " ".join(base)), (2, " ".join(base[:-12] + ["y"] * 12))]
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (None, 1), (2, 1)}
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     rng = random.Random(5)
     passage = _text(rng, 60)
