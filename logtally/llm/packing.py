@@ -9,95 +9,25 @@ Pieces then take the planned places by their rank within their length.
 
 from __future__ import annotations
 
-import os
 import zlib
-from array import array
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.llm.tokens import part_tokenizer
 from logtally.llm.words import pieces as byte_slices
-from logtally.llm.words import text_bytes
 from logtally.session import materialize
 
 END_OF_TEXT = 0
-CACHED_PARTS = 1_000_000
 ROWS_PER_SLOT = 200_000
 
 
-@dataclass
-class PartTokenizer:
-    """A byte-level BPE tokenizer that remembers the ids of frequent parts of texts.
-
-    Texts are cut before spaces that begin a word. The tokenizer's own split
-    always has a boundary there, so the ids are those of the whole text.
-    """
-
-    path: str
-    ids: dict[str, bytes] = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(self.path)
-        self.tokenizer.encode_special_tokens = True
-
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text; none for null."""
-        data, offsets = text_bytes(texts)
-        begins = part_starts(data, offsets)
-        if not len(begins):
-            return [np.zeros(0, "<u4")] * len(texts)
-        places = pa.py_buffer(np.append(begins, len(data)))
-        parts = pa.LargeStringArray.from_buffers(len(begins), places, pa.py_buffer(data)).dictionary_encode()
-        coded = self._part_ids(parts.dictionary.to_pylist())
-        size = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        part = parts.indices.to_numpy()
-        end = np.cumsum(size[part])
-        ids = np.frombuffer(b"".join(coded), "<u4")[np.repeat((np.cumsum(size) - size)[part] - end + size[part], size[part]) + np.arange(end[-1])]
-        return np.split(ids, np.append(0, end)[np.searchsorted(begins, offsets[1:-1])])
-
-    def _part_ids(self, parts: list[str]) -> list[bytes]:
-        known = self.ids
-        if len(known) > CACHED_PARTS:
-            known.clear()
-        new = [p for p in parts if p not in known]
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for part, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                known[part] = array("I", coded.ids).tobytes()
-        return [known[p] for p in parts]
-
-
-# Bytes that begin a character other than white space, without the lead bytes that some white space has too.
-_BEGINS_WORD = np.arange(256) > 0x20
-_BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
-
-
-def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where parts begin: at each text that is not empty, and at each space before a word."""
-    begins = np.zeros(len(data) + 1, bool)
-    begins[:-2] = (data[:-1] == 0x20) & _BEGINS_WORD[data[1:]]
-    begins[offsets[1:] - 1] = False  # a text's last space has no word after it
-    begins[offsets] = True
-    return np.flatnonzero(begins[:-1])
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> PartTokenizer:
-    """One for each Python worker, which runs many tasks."""
-    return PartTokenizer(path)
-
-
 def _tokenize(path: str, length: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(path)
+        tokenizer = part_tokenizer(path)
         for batch in batches:
             for part in byte_slices(batch, "text"):
                 row, piece, start, size, crc, ids = [], [], [], [], [], []

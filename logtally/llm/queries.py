@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import chunks, jaccard, language_id, language_model, mixing, packing, topk, toxicity, vectors, warc
+from logtally.llm import alignment, chunks, jaccard, language_id, language_model, merkle, mixing, packing, token_files, topk, toxicity, vectors, warc
 from logtally.sources.tables import read_table
 
 
@@ -16,9 +16,9 @@ def _fold(column: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))) % folds
 
 
-def tokenizer_path() -> str:
-    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names, the byte-level one unless told otherwise."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +90,36 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     digest = F.when(F.col("record_type") == "revisit", F.substring_index("payload_digest", ":", -1)).otherwise(F.sha2("payload", 256))
     return records.select(page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A root digest for all documents, each document's proof, and whether the proof exposes lost line breaks.
+
+    Half of the documents are checked with a text that has lost its line
+    breaks, so those that had any must fail.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+
+    def leaf(text: Column) -> Column:
+        return merkle.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    altered = F.when(_fold("doc_id", 2) == 0, leaf(F.replace("text", F.lit("\n"), F.lit(""))))
+    leaves = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), altered.alias("altered"))
+    proofs = merkle.manifest(leaves, group="source", key="doc_id", digest="leaf")
+    found = proofs.withColumn("folded_root", merkle.folded_root(F.coalesce("altered", "leaf"), F.col("proof")))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token ids, written to compact binary files and read back from them."""
+    docs = read_table(spark, tables_dir, "documents")
+    stored = token_files.tokens_through_files(spark, docs, tokenizer_path("word_bpe_49k.json"))
+    return stored.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    found = alignment.align_tokenizers(read_table(spark, tables_dir, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.llm.ranges import file_ranges
 from logtally.session import materialize, run_folder
 
 MAGIC = b"\x1f\x8b\x08"
@@ -169,9 +170,7 @@ def read_warc(files: DataFrame, split_bytes: int = 64 << 20) -> DataFrame:
     ``payload`` is null for revisits. Damaged records are skipped, and the
     next sound one is found by its magic.
     """
-    start = F.explode(F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes)))
-    ranges = files.select("file", "bytes", start.alias("start")).select("file", "start", F.least(F.col("start") + split_bytes, "bytes").alias("end"))
-    return ranges.repartition("file", "start").mapInArrow(_read, RECORD)
+    return file_ranges(files.select("file", "bytes"), "bytes", split_bytes).mapInArrow(_read, RECORD)
 
 
 def archive_pages(spark: SparkSession, pages: DataFrame, split_bytes: int = 64 << 20, **columns) -> DataFrame:

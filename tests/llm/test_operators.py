@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.llm import chunks, jaccard, language_id, language_model, mixing, packing, topk, toxicity, vectors, warc, words
+from logtally.llm import chunks, jaccard, language_id, language_model, mixing, packing, tokens, topk, toxicity, vectors, warc, words
 
 DOCS = "doc_id long, text string, source string, id long, node string, size int"
 
@@ -127,8 +127,8 @@ def test_packing_places_every_piece_without_gaps(docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    texts = ["a  b   c \n d's\n\n  x ", "  lead", "", " ", "é  12  !!  ??", "x\x1c y \x85 z", "a \u2003 b \u3000c \xa0 d", "", "end  ", "next \u4e2d é", ""]
-    assert [x.tolist() for x in packing.PartTokenizer(path).encode(pa.array(texts))] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    texts = ["a  b   c \n d's\n\n  x ", "  lead", "", " ", "é  12  !!  ??", "x\x1c y \x85 z", "a \u2003 b \u3000c \xa0 d", "", "end  ", "next \u4e2d é", "", "one <|endoftext|> two<|endoftext|>"]
+    assert [x.tolist() for x in tokens.PartTokenizer(path).encode(pa.array(texts))] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     packed = packing.packed_documents(docs, path, 256).toPandas().sort_values(["sequence_id", "offset"])
     assert ((packed.groupby("sequence_id").length.cumsum() - packed.length) == packed.offset).all()
     assert packed.groupby("sequence_id").length.sum().max() <= 256
@@ -286,3 +286,12 @@ def test_warc_round_trip_in_small_ranges(spark):
         assert record.payload_digest == "sha256:" + hashlib.sha256(payload).hexdigest()
         assert (record.record_type, record.refers_to) == (("revisit", "<urn:page:1>") if i == 2 else ("response", None))
         assert i == 2 or bytes(record.payload) == payload
+
+
+def test_archives_are_read_by_many_tasks_and_each_record_once(spark, tmp_path):
+    rng = random.Random(8)
+    pages = spark.createDataFrame([(i, f"http://a.test/{i}", _text(rng, 300)) for i in range(200)], "page_id long, url string, html string").coalesce(2)
+    files = warc.write_warc(warc.page_records(pages), str(tmp_path / "archives"))
+    found = warc.read_warc(files, split_bytes=5000).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.record_id for r in found) == sorted(f"<urn:page:{i}>" for i in range(200))
+    assert len({r.task for r in found}) > 10
