@@ -70,7 +70,7 @@ class Aligner:
         letters = byte_letters()
         self.bytes_a = {i: bytes(letters[c] for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items() if set(token) <= letters.keys()}
         self.bytes_b = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
-        self.memory = Memory()
+        self.memory = Memory(lambda found: 0 if found is None else 200 + len(found[0]) + len(found[1]))
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
@@ -84,8 +84,7 @@ class Aligner:
             coded_a = self.a.encode_batch_fast(some, add_special_tokens=False)
             coded_b = self.b.encode([p[1:] for p in some], num_threads=1)
             for part, a, ids_b in zip(some, coded_a, coded_b, strict=True):
-                found = self._align(part, a.ids, ids_b)
-                self.memory.add(part, found, 0 if found is None else 200 + len(found[0]) + len(found[1]))
+                self.memory.add(part, self._align(part, a.ids, ids_b))
         return [self.memory.found[p] for p in parts]
 
     def _align(self, part: str, ids_a: list[int], ids_b: list[int]) -> tuple | None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -17,28 +18,41 @@ import pyarrow as pa
 
 from logtally.llm.words import text_bytes
 
-REMEMBERED_BYTES = 128 << 20
+REMEMBERED_BYTES = 256 << 20
+JOINED_PARTS = 100
 ENTRY_BYTES = 200  # what a short entry of a dictionary takes besides its characters
 
 
 @dataclass
 class Memory:
-    """What was found for parts of texts, within about ``limit`` bytes; beyond that it starts anew."""
+    """What was found for parts of texts, within about ``limit`` bytes.
 
+    When half of that is full, it becomes the older half and replaces the one
+    before; parts that are still in use move on from there.
+    """
+
+    weigh: Callable[[object], int] = len
     limit: int = REMEMBERED_BYTES
     found: dict[str, object] = field(default_factory=dict)
+    older: dict[str, object] = field(default_factory=dict)
     held: int = 0
 
     def missing(self, parts: list[str]) -> list[str]:
-        """The parts to look up; call it once for each set of parts, before they are read."""
-        if self.held > self.limit:
-            self.found.clear()
-            self.held = 0
-        return [p for p in parts if p not in self.found]
-
-    def add(self, part: str, result: object, size: int) -> None:
+        """The parts to look up; call it once for each set of parts, before they are read from ``found``."""
+        if self.held > self.limit // 2:
+            self.found, self.older, self.held = {}, self.found, 0
+        new = []
+        for part in parts:
+            if part not in self.found:
+                if part in self.older:
+                    self.add(part, self.older[part])
+                else:
+                    new.append(part)
+        return new
+
+    def add(self, part: str, result: object) -> None:
         self.found[part] = result
-        self.held += ENTRY_BYTES + len(part) + size
+        self.held += ENTRY_BYTES + len(part) + self.weigh(result)
 
 
 @dataclass
@@ -57,6 +71,9 @@ class PartTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(self.path)
+        # A special token that takes nothing of the text beside it, and its id.
+        plain = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip or t.single_word or t.normalized)]
+        self.marker = plain[0] if plain else None
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for null."""
@@ -72,11 +89,25 @@ class PartTokenizer:
         new = self.memory.missing(parts)
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            for part, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                ids = array("I", coded.ids).tobytes()
-                self.memory.add(part, ids, len(ids))
+            for part, ids in zip(some, self._encode(some), strict=True):
+                self.memory.add(part, ids)
         return [self.memory.found[p] for p in parts]
 
+    def _encode(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part. Many parts go in one call with a marker between them, as a call costs as much as several words."""
+        if self.marker is None or any(self.marker[0] in p for p in parts):
+            return [array("I", coded.ids).tobytes() for coded in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        marker, marker_id = self.marker
+        texts = [marker.join(parts[at : at + JOINED_PARTS]) + marker for at in range(0, len(parts), JOINED_PARTS)]
+        found = []
+        for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            ids = np.array(coded.ids, "<u4")
+            data, begin = ids.tobytes(), 0
+            for end in (np.flatnonzero(ids == marker_id) * 4).tolist():
+                found.append(data[begin:end])
+                begin = end + 4
+        return found
+
 
 @lru_cache(maxsize=2)
 def part_tokenizer(path: str) -> PartTokenizer:
