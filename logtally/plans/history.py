@@ -49,13 +49,17 @@ def load_request_history(spark: SparkSession, tables_dir: str, out_dir: str | No
     bad = lines.where("log_time is null").select(*MESSAGE_ID, "value")
     _add_new(good, f"{out}/requests", "day")
     _add_new(bad, f"{out}/rejected")
-    return history.hourly_requests(spark.read.parquet(f"{out}/requests"))
+    return history.hourly_requests(spark.read.schema(good.schema).parquet(f"{out}/requests"))
 
 
 def _add_new(rows: DataFrame, path: str, *by: str) -> None:
     spark = rows.sparkSession
     rows = rows.distinct()
     if path_exists(spark, path):
-        held = spark.read.schema(rows.schema).parquet(path).select(*MESSAGE_ID)
-        rows = rows.join(held, list(MESSAGE_ID), "left_anti").select(*rows.columns)
+        # Copies of a message name the same day, so only days that are loaded again are read.
+        key = [*by, *MESSAGE_ID]
+        held = spark.read.schema(rows.schema).parquet(path).select(*key)
+        if by:
+            held = held.join(F.broadcast(rows.select(*by).distinct()), [*by], "left_semi")
+        rows = rows.join(held, key, "left_anti").select(*rows.columns)
     rows.hint("rebalance", *by).write.mode("append").partitionBy(*by).parquet(path)

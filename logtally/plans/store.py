@@ -12,6 +12,7 @@ from logtally.operators import store as ops
 from logtally.operators.reports import TOP_ERROR_RESOURCES
 from logtally.session import materialize, run_folder
 from logtally.sources.tables import REPORT_MESSAGES, REPORT_STORE, read_table
+from logtally.streaming import snapshots
 
 
 def _msgs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +104,12 @@ def serve_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_report_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the merged store as one document per feed and report, replacing the folder's contents."""
+    """Write the merged store as one document per feed and report, as a new version in ``out_dir``.
+
+    Earlier versions stay, and readers take the newest complete one, so a
+    failed job loses nothing.
+    """
     out = out_dir or run_folder(spark, "report_table")
-    ops.store_documents(_merged(spark, tables_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    version = snapshots.next_version(spark, out)
+    snapshots.write_version(ops.store_documents(_merged(spark, tables_dir)), out, version)
+    return snapshots.read_version(spark, out, version)

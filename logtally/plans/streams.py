@@ -16,7 +16,7 @@ from logtally.operators import store as store_ops
 from logtally.operators.counts import ERROR_RESOURCE, HOST, RESOURCE, STATUS
 from logtally.operators.reports import TOP_LIST_DIMS
 from logtally.operators.topk import DEFAULT_K
-from logtally.session import run_folder
+from logtally.session import make_folder, run_folder
 from logtally.sources.tables import (
     DEFAULT_TOPIC_PATTERN,
     MESSAGE_ID,
@@ -27,7 +27,9 @@ from logtally.sources.tables import (
     table_path,
     topic_matches,
 )
+from logtally.sources.topics import REPORT_TOPIC_SCHEMA, read_topic
 from logtally.streaming import analyser, consumer
+from logtally.streaming.copies import without_copies
 from logtally.streaming.sources import log_file_stream, raw_topic_stream, report_topic_stream
 
 REPORT_TOPIC = "weblogs-reports"
@@ -44,38 +46,24 @@ def _raw_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
     return raw_topic_stream(spark, tables_dir, _glob(RAW_MESSAGES), max_files_per_trigger)
 
 
+def _drain(stream: DataFrame, work: str) -> DataFrame:
+    """Write a stream's rows to the end of the available input, and return all rows written so far."""
+    writer = stream.writeStream.format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{work}/out")
+
+
 def read_log_stream(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_TOPIC_PATTERN, work_dir: str | None = None) -> DataFrame:
     """Stream the subscribed raw topics from the earliest offset, one row per message, key dropped."""
-    work = work_dir or run_folder(spark, "read_log_stream")
     raw = _raw_stream(spark, tables_dir)
     lines = raw.where(topic_matches(F.col("topic"), pattern)).select(*MESSAGE_ID, F.col("value").alias("line"))
-    query = (
-        lines.dropDuplicates(list(MESSAGE_ID))
-        .writeStream.format("parquet")
-        .option("path", f"{work}/out")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{work}/out")
+    return _drain(without_copies(lines), work_dir or run_folder(spark, "read_log_stream"))
 
 
 def read_report_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the report topic from the earliest offset as ``(topic, partition, offset, report, value)``."""
-    work = work_dir or run_folder(spark, "read_report_stream")
-    msgs = report_topic_stream(spark, tables_dir, _glob(REPORT_MESSAGES))
-    query = (
-        msgs.select(*MESSAGE_ID, F.col("key").alias("report"), "value")
-        .dropDuplicates(list(MESSAGE_ID))
-        .writeStream.format("parquet")
-        .option("path", f"{work}/out")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{work}/out")
+    msgs = report_topic_stream(spark, tables_dir, _glob(REPORT_MESSAGES)).select(*MESSAGE_ID, F.col("key").alias("report"), "value")
+    return _drain(without_copies(msgs), work_dir or run_folder(spark, "read_report_stream"))
 
 
 def run_counts(raw: DataFrame, work: str, dims=None, publisher: analyser.BatchPublisher | None = None) -> None:
@@ -119,7 +107,7 @@ def stream_top_k(spark: SparkSession, tables_dir: str, work_dir: str | None = No
     work = work_dir or run_folder(spark, "stream_top_k")
     publisher = analyser.BatchPublisher(report_topic_dir=f"{work}/report_topic", report_topic=REPORT_TOPIC)
     run_counts(_raw_stream(spark, tables_dir), work, publisher=publisher)
-    return served_top_lists(spark.read.parquet(f"{work}/report_topic"))
+    return served_top_lists(read_topic(spark, f"{work}/report_topic", REPORT_TOPIC_SCHEMA))
 
 
 def analyse_topic(spark: SparkSession, raw: DataFrame, work: str, report_topic: str = REPORT_TOPIC) -> DataFrame:
@@ -232,6 +220,7 @@ def monitor_log_files(
     work = work_dir or run_folder(spark, "monitor_log_files")
     publish_lines(spark, tables_dir, f"{work}/raw_topic", FEED_TOPIC, records_per_file=records_per_file)
     analyse_topic(spark, raw_topic_stream(spark, f"{work}/raw_topic", max_files_per_trigger=files_per_batch), f"{work}/analyser")
+    make_folder(spark, f"{work}/analyser/report_topic")  # nothing is published without a valid line
     messages = report_topic_stream(spark, f"{work}/analyser/report_topic")
     stored = consume_topic(spark, messages, None, f"{work}/consumer")
     served = store_ops.rank_reports(stored)

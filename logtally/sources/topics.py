@@ -10,10 +10,11 @@ swapping the reader and writer for :func:`kafka_reader_options` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators.reports import report_ordinal
+from logtally.session import make_folder
 
 RAW_TOPIC_SCHEMA = "topic string, partition int, offset bigint, key int, value string, timestamp timestamp_ntz"
 REPORT_TOPIC_SCHEMA = "topic string, partition int, offset bigint, key string, value string, timestamp timestamp_ntz"
@@ -22,6 +23,12 @@ REPORT_TOPIC_SCHEMA = "topic string, partition int, offset bigint, key string, v
 REPORT_OFFSET_STRIDE = 8
 
 
+def read_topic(spark: SparkSession, topic_dir: str, schema: str) -> DataFrame:
+    """All messages of a topic folder; none if nothing was published."""
+    make_folder(spark, topic_dir)
+    return spark.read.schema(schema).parquet(topic_dir)
+
+
 def append_report_messages(messages: DataFrame, topic_dir: str, topic: str, batch_id: int) -> None:
     """Append ``(report, value)`` messages as one batch of the report topic.
 
