@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.printed import EMPTY_LIST, is_printed_list, list_entries, map_entries, print_map
 from logtally.functions.shares import half_up_pct
-from logtally.operators.reports import STATUS_REPORTS, TOP_LIST_DIMS
+from logtally.operators.reports import ALL_CODES, REPORT_ORDER, STATUS_REPORTS, TOP_LIST_DIMS
 from logtally.operators.topk import DEFAULT_K
 from logtally.session import materialize
 from logtally.sources.tables import MESSAGE_ID, distinct_messages
@@ -308,3 +308,19 @@ def serve_reports(merged: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     status = rows.where(is_status).withColumn("_total", F.sum("cnt").over(Window.partitionBy("feed", "report")))
     status = status.select(*STORE_KEY, "cnt", half_up_pct("cnt", "_total").alias("pct"))
     return rank_reports(status.unionByName(rows.where(~is_status).withColumn("pct", F.lit(None).cast("double"))), k)
+
+
+def dashboard_pages(stored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The six report tables, three pie charts and one bar chart of each feed: ``(feed, page, rank, label, cnt, pct)``.
+
+    A chart shows the entries of its report's table; ``pct`` is set on pie charts only.
+    """
+    served = serve_reports(stored.where(F.col("report").isin(*REPORT_ORDER)), k)
+    report, no_pct = F.col("report"), F.lit(None).cast("double")
+    pages = F.array(
+        F.struct(report.alias("page"), no_pct.alias("pct")),
+        F.when(report.isin(*STATUS_REPORTS), F.struct(F.concat(report, F.lit("Pie")).alias("page"), F.col("pct"))),
+        F.when(report == ALL_CODES, F.struct(F.concat(report, F.lit("Bar")).alias("page"), no_pct.alias("pct"))),
+    )
+    shown = served.select("feed", "rank", F.col("key").alias("label"), "cnt", F.inline(F.array_compact(pages)))
+    return shown.select("feed", "page", "rank", "label", "cnt", "pct")

@@ -16,7 +16,7 @@ from logtally.operators import store as store_ops
 from logtally.operators.counts import ERROR_RESOURCE, HOST, RESOURCE, STATUS
 from logtally.operators.reports import TOP_LIST_DIMS
 from logtally.operators.topk import DEFAULT_K
-from logtally.session import make_folder, run_folder
+from logtally.session import make_folder, materialize, run_folder
 from logtally.sources.tables import (
     DEFAULT_TOPIC_PATTERN,
     MESSAGE_ID,
@@ -27,7 +27,14 @@ from logtally.sources.tables import (
     table_path,
     topic_matches,
 )
-from logtally.sources.topics import REPORT_TOPIC_SCHEMA, read_topic
+from logtally.sources.topics import (
+    REPORT_TOPIC_SCHEMA,
+    kafka_raw_columns,
+    kafka_reader_options,
+    kafka_report_columns,
+    kafka_report_sender,
+    read_topic,
+)
 from logtally.streaming import analyser, consumer
 from logtally.streaming.copies import without_copies
 from logtally.streaming.sources import log_file_stream, raw_topic_stream, report_topic_stream
@@ -137,8 +144,6 @@ def analyse_kafka_topics(
 
     Kafka delivers each offset once per checkpoint, so no per-message state is kept.
     """
-    from logtally.sources.topics import kafka_raw_columns, kafka_reader_options, kafka_report_sender
-
     source = spark.readStream.format("kafka").options(**kafka_reader_options(bootstrap_servers, pattern, max_offsets_per_trigger))
     raw = kafka_raw_columns(source.load())
     counts = analyser.running_counts(analyser.request_stream(raw, pattern, dedupe=False))
@@ -186,6 +191,45 @@ def consume_report_stream(
     return consume_topic(spark, messages, read_table(spark, tables_dir, REPORT_STORE), work, idle_seconds)
 
 
+def refresh_dashboard(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the report consumer, and serve all dashboard pages from its store.
+
+    The pages only read the store, in one complete state, so they can be
+    served at any time while a consumer runs (see :func:`serve_dashboard`).
+    """
+    work = work_dir or run_folder(spark, "refresh_dashboard")
+    documents = read_table(spark, tables_dir, REPORT_STORE)
+    consume_topic(spark, report_topic_stream(spark, tables_dir, _glob(REPORT_MESSAGES)), documents, work)
+    return serve_dashboard(spark, work, documents)
+
+
+def serve_dashboard(spark: SparkSession, work_dir: str, documents: DataFrame | None = None) -> DataFrame:
+    """All dashboard pages from the live store of the consumer that runs in ``work_dir``.
+
+    ``documents`` are shown until the first messages have been applied.
+    """
+    return store_ops.dashboard_pages(materialize(consumer.read_store(spark, f"{work_dir}/store", documents), "dashboard"))
+
+
+def consume_kafka_reports(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    work_dir: str,
+    pattern: str = REPORT_TOPIC,
+    documents: DataFrame | None = None,
+    max_offsets_per_trigger: int | None = None,
+    processing_time: str = "1 second",
+):
+    """Start the report consumer on Kafka topics from the earliest offset; returns the running query.
+
+    Its store is in ``work_dir``, where :func:`serve_dashboard` reads it.
+    """
+    source = spark.readStream.format("kafka").options(**kafka_reader_options(bootstrap_servers, pattern, max_offsets_per_trigger))
+    merger = consumer.StoreMerger(f"{work_dir}/store", documents)
+    messages = kafka_report_columns(source.load())
+    return consumer.start_consumer(messages, merger, f"{work_dir}/checkpoint", available_now=False, processing_time=processing_time)
+
+
 def stream_log_files(spark: SparkSession, landing: str, work_dir: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream log files as they land under ``landing``; returns the six cumulative reports.
 

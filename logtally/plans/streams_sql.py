@@ -38,6 +38,24 @@ ANALYSE_LOG_STREAM_SQL = ALL_REPORTS_SQL
 
 CONSUME_REPORT_STREAM_SQL = MERGE_REPORTS_SQL
 
+REFRESH_DASHBOARD_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY feed, report ORDER BY cnt DESC, key) AS rank,
+    sum(cnt) OVER (PARTITION BY feed, report) AS total
+  FROM ({MERGE_REPORTS_SQL})
+),
+pages(page, report, is_pie) AS (
+  VALUES ('ResCodesAll', 'ResCodesAll', false), ('ResCodes4xx', 'ResCodes4xx', false), ('ResCodes5xx', 'ResCodes5xx', false),
+    ('IpAddress', 'IpAddress', false), ('Resources', 'Resources', false), ('ResourcesErrors', 'ResourcesErrors', false),
+    ('ResCodesAllPie', 'ResCodesAll', true), ('ResCodes4xxPie', 'ResCodes4xx', true), ('ResCodes5xxPie', 'ResCodes5xx', true),
+    ('ResCodesAllBar', 'ResCodesAll', false)
+)
+SELECT feed, page, CAST(rank AS INTEGER) AS rank, key AS label, cnt,
+  CASE WHEN is_pie AND total > 0 THEN CAST((2000 * cnt + total) // (2 * total) AS DOUBLE) / 10 END AS pct
+FROM ranked JOIN pages USING (report)
+WHERE report LIKE 'ResCodes%' OR rank <= 10
+"""
+
 # The six reports over every line of the shipped log files, identical lines counted each time.
 LOG_FILE_REPORTS_SQL = f"""
 WITH f AS ({LOG_FEED_SQL}),

@@ -79,6 +79,12 @@ def kafka_raw_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def kafka_report_columns(df: DataFrame) -> DataFrame:
+    """Kafka source rows as report-topic rows; keys and values are UTF-8 text."""
+    text = [F.col(c).cast("string").alias(c) for c in ("key", "value")]
+    return df.select("topic", "partition", "offset", *text, F.col("timestamp").cast("timestamp_ntz").alias("timestamp"))
+
+
 def kafka_writer_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
     """Options for writing ``key``/``value`` rows to one Kafka topic."""
     return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
