@@ -154,6 +154,36 @@ def log_feed_messages(lines: DataFrame) -> DataFrame:
     return numbered_lines(lines).select("file_name", F.col("line_no").cast("int").alias("key"), F.col("line").alias("value"))
 
 
+def unsent_messages(messages: DataFrame, sent: DataFrame) -> DataFrame:
+    """The feed messages whose ``(file_name, key)`` is not in ``sent``.
+
+    A file that was sent up to some line goes on after it, so no line before
+    it is compared. Only files with gaps, which a job that failed while it
+    finished can leave, are compared line by line.
+    """
+    files = sent.groupBy("file_name").agg(F.max("key").alias("last"), F.count_distinct("key").alias("n"))
+    files = files.select("file_name", F.when(F.col("last") == F.col("n"), F.col("last")).otherwise(0).alias("upto"))
+    rest = messages.join(files, "file_name", "left").where(F.col("key") > F.coalesce("upto", F.lit(0))).drop("upto")
+    with_gaps = sent.join(files.where("upto = 0"), "file_name", "left_semi").select("file_name", "key")
+    return rest.join(with_gaps, ["file_name", "key"], "left_anti").select(*messages.columns)
+
+
+def number_text_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of text files: ``(file_name, line_no, line)``, carriage returns of CRLF files removed.
+
+    ``text`` comes from :func:`logtally.sources.tables.read_text_lines`. Tasks
+    read splits of files; each split counts its lines, and the counts of a
+    file's earlier splits give the number of its first line. So a file of any
+    size is numbered by many tasks.
+    """
+    split = ["file_name", "split"]
+    counts = text.groupBy(*split).agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("split")) - F.col("n")
+    starts = counts.select(*split, before.alias("before"))
+    place = F.row_number().over(Window.partitionBy(*split).orderBy("place"))
+    return text.join(starts, split).select("file_name", (F.col("before") + place).alias("line_no"), strip_trailing_cr(F.col("line")).alias("line"))
+
+
 def next_offsets(spark: SparkSession, topic_dir: str, topic: str) -> DataFrame:
     """``(partition, base)``: the offset after the newest of each partition of a topic folder; no rows for a new one."""
     place = spark._jvm.org.apache.hadoop.fs.Path(topic_dir)
@@ -172,15 +202,17 @@ def raw_topic_rows(messages: DataFrame, topic: str, bases: DataFrame) -> DataFra
     holds most lines stays spread.
     """
     partition = F.pmod(F.hash("file_name"), F.lit(TOPIC_PARTITIONS)).cast("int")
-    files = messages.groupBy("file_name").agg(F.max("key").cast("bigint").alias("n")).withColumn("partition", partition)
+    span = (F.max("key") - F.min("key") + 1).cast("bigint")
+    files = messages.groupBy("file_name").agg(span.alias("n"), F.min("key").alias("first_key")).withColumn("partition", partition)
     earlier = F.sum("n").over(Window.partitionBy("partition").orderBy("file_name")) - F.col("n")
     files = files.withColumn("earlier", earlier).join(bases, "partition", "left")
-    files = files.select("file_name", "partition", (F.coalesce("base", F.lit(0)) + F.col("earlier")).alias("first"))
+    shift = F.coalesce("base", F.lit(0)) + F.col("earlier") - F.col("first_key")
+    files = files.select("file_name", "partition", shift.alias("shift"))
     return messages.join(files, "file_name").select(
         "file_name",
         F.lit(topic).alias("topic"),
         "partition",
-        (F.col("first") + F.col("key") - 1).cast("bigint").alias("offset"),
+        (F.col("shift") + F.col("key")).cast("bigint").alias("offset"),
         "key",
         "value",
         F.localtimestamp().alias("timestamp"),

@@ -35,6 +35,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files under ``path`` (a folder or glob) as ``(file_name, split, place, line)``.
+
+    ``split`` is where the part of the file that a task read begins, ``place``
+    rises along it. Lines end at line feeds only.
+    """
+    text = spark.read.option("lineSep", "\n").text(path)
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")
+    )
+
+
 def topic_matches(topic: Column, pattern: str = DEFAULT_TOPIC_PATTERN) -> Column:
     """True when the whole topic name matches ``pattern``, ignoring case; false for NULL."""
     return F.coalesce(topic.rlike(f"(?i)^(?:{pattern})\\z"), F.lit(False))

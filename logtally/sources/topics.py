@@ -17,6 +17,8 @@ from logtally.operators.reports import report_ordinal
 from logtally.session import make_folder
 
 RAW_TOPIC_SCHEMA = "topic string, partition int, offset bigint, key int, value string, timestamp timestamp_ntz"
+# A raw topic that log files are fed to also names the file of each line.
+FEED_TOPIC_SCHEMA = f"file_name string, {RAW_TOPIC_SCHEMA}"
 REPORT_TOPIC_SCHEMA = "topic string, partition int, offset bigint, key string, value string, timestamp timestamp_ntz"
 
 # Offsets per batch on a report topic: room for the six reports of one batch.
@@ -105,6 +107,27 @@ def kafka_records(messages: DataFrame, key: str, value: str, int_key: bool = Fal
     return messages.select(key_bytes.alias("key"), F.encode(F.col(value), "UTF-8").alias("value"))
 
 
+def kafka_feed_reader_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
+    """Options for reading a fed topic as a table, with the headers that name the files."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": "earliest", "includeHeaders": "true"}
+
+
+def kafka_feed_records(messages: DataFrame, partitions: int) -> DataFrame:
+    """Feed messages ``(file_name, key, value)`` as Kafka records, each file in one task, one partition and line order."""
+    in_order = messages.repartition("file_name").sortWithinPartitions("file_name", "key")
+    header = F.struct(F.lit("file_name").alias("key"), F.encode("file_name", "UTF-8").alias("value"))
+    return in_order.select(
+        int_key_bytes("key").alias("key"), F.encode("value", "UTF-8").alias("value"), F.array(header).alias("headers"),
+        F.pmod(F.hash("file_name"), F.lit(partitions)).cast("int").alias("partition"),
+    )
+
+
+def kafka_feed_lines(df: DataFrame) -> DataFrame:
+    """The ``(file_name, key)`` of the lines on a fed Kafka topic."""
+    header = F.element_at(F.filter("headers", lambda h: h["key"] == "file_name"), 1)["value"]
+    return df.select(header.cast("string").alias("file_name"), F.conv(F.hex("key"), 16, 10).cast("int").alias("key"))
+
+
 def kafka_report_sender(bootstrap_servers: str, topic: str):
     """A ``send_messages`` function that writes ``(report, value)`` messages to a Kafka topic."""
 
