@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import store as ops
+from logtally.operators import versions
 from logtally.operators.reports import TOP_ERROR_RESOURCES
 from logtally.session import materialize, run_folder
 from logtally.sources.tables import REPORT_MESSAGES, REPORT_STORE, read_table
@@ -93,6 +94,11 @@ def status_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.status_series(_merged(spark, tables_dir))
 
 
+def store_versions(spark: SparkSession, tables_dir: str, n: int = 6) -> DataFrame:
+    """Every version of each stored report, with the micro-batch of ``n`` messages that wrote it."""
+    return versions.store_versions(_store(spark, tables_dir), _msgs(spark, tables_dir), n)
+
+
 def read_report(spark: SparkSession, tables_dir: str, report: str = TOP_ERROR_RESOURCES) -> DataFrame:
     """One merged report of every feed, as typed rows."""
     return ops.read_report(_merged(spark, tables_dir), report)

@@ -148,3 +148,31 @@ SELECT feed || '_' || report AS unique_key, feed AS topic, report AS key_type,
   CAST(count(*) AS INTEGER) AS n_keys
 FROM merged GROUP BY feed, report
 """
+
+STORE_VERSIONS_SQL = f"""
+WITH {_ENTRIES}, {_DOCS},
+batches AS (
+  SELECT topic, "partition", "offset", (row_number() OVER (PARTITION BY topic ORDER BY "partition", "offset") - 1) // 6 AS batch
+  FROM msgs
+),
+sent AS (
+  SELECT topic AS feed, report, key, batch, cnt FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, report, key, batch ORDER BY "partition" DESC, "offset" DESC, pos DESC) AS rn
+    FROM entries JOIN batches USING (topic, "partition", "offset")
+  ) WHERE rn = 1
+),
+stored AS (SELECT topic AS feed, report, key, -1 AS batch, max(cnt) AS cnt FROM unpacked GROUP BY topic, report, key),
+steps AS (
+  SELECT *, lag(cnt) OVER (PARTITION BY feed, report, key ORDER BY batch) AS before
+  FROM (SELECT * FROM sent UNION ALL SELECT * FROM stored)
+),
+written AS (
+  SELECT feed, report, batch, count(*) FILTER (before IS NULL) AS new_keys, sum(cnt - coalesce(before, 0)) AS added,
+    count(*) FILTER (before IS NULL OR cnt <> before) AS n_changed, count(*) FILTER (cnt < before) AS n_lowered
+  FROM steps GROUP BY feed, report, batch
+)
+SELECT feed, report,
+  CAST(row_number() OVER w - CAST(min(batch) OVER (PARTITION BY feed, report) = -1 AS INTEGER) AS INTEGER) AS version,
+  nullif(batch, -1) AS batch, CAST(sum(new_keys) OVER w AS BIGINT) AS n_keys, CAST(sum(added) OVER w AS BIGINT) AS total, n_changed, n_lowered
+FROM written WINDOW w AS (PARTITION BY feed, report ORDER BY batch)
+"""

@@ -37,7 +37,7 @@ BATCH = [
         "unpack_reports", "drop_empty_reports", "quarantine_bad_reports", "unpack_store_documents",
         "duplicate_store_documents", "latest_report_values", "merge_reports", "count_regressions",
         "list_stored_reports", "rank_reports", "status_share", "status_series", "read_report",
-        "serve_reports", "write_report_table",
+        "serve_reports", "write_report_table", "store_versions",
     )
 ]
 
