@@ -121,8 +121,8 @@ def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, offsets, np.flatnonzero(begins[:-1])
 
 
-def _align_texts(aligner: Aligner, texts: pa.Array, keep_groups: bool) -> tuple[dict[str, list], np.ndarray, np.ndarray]:
-    """Columns for each text, all links, and where each text's links end."""
+def _align_texts(aligner: Aligner, texts: pa.Array, keep_groups: bool) -> tuple[dict[str, list], np.ndarray]:
+    """Columns for each text, and the links of all texts."""
     data, offsets, begins = _spaced(texts)
     parts, part = distinct_parts(data, begins) if len(begins) else ([], np.zeros(0, np.int64))
     found = aligner.align(parts)
@@ -146,35 +146,41 @@ def _align_texts(aligner: Aligner, texts: pa.Array, keep_groups: bool) -> tuple[
     columns["groups_sha256"] = [sha256(g).hexdigest() if g else "" for g in groups]
     if keep_groups:
         columns["groups"] = [g.decode() for g in groups]
-    return columns, links, np.cumsum(n_links)
+    return columns, links
 
 
 def _align_blocks(byte_file: str, piece_file: str, keep_groups: bool, block_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, block = _aligner(byte_file, piece_file), TaskContext.get().partitionId() << 32
-        held, links, size = [], [], 0
+        held, size = [], 0
+        links: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # distinct pairs, each link's number among them, how often each occurs
 
         def flush() -> Iterator[pa.RecordBatch]:
             """The rows held; the first also has the block's distinct pairs, to which all rows' links refer by number."""
-            pairs, number, times = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+            pairs, number = np.unique(np.concatenate([p for p, _, _ in links]), return_inverse=True)
+            times, at = np.zeros(len(pairs), np.int64), 0
+            for own, _, n in links:
+                times[number[at : at + len(own)]] += n
+                at += len(own)
             at = 0
-            for k, (columns, n) in enumerate(held):
+            for k, ((columns, n), (own, numbers, _)) in enumerate(zip(held, links, strict=True)):
                 ends = np.append(0, np.cumsum(n)) * 4
-                mine = pa.py_buffer(number[at : at + ends[-1] // 4].astype("<i4"))
+                mine = pa.py_buffer(number[at : at + len(own)].astype("<i4")[numbers])
                 columns |= {
                     "block": pa.array([block] * len(n), pa.int64()),
                     "links": pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends.astype(np.int32)), mine]),
                     "pairs": pa.array([pairs if k == i == 0 else None for i in range(len(n))], pa.list_(pa.int64())),
                     "times": pa.array([times if k == i == 0 else None for i in range(len(n))], pa.list_(pa.int64())),
                 }
-                at += ends[-1] // 4
+                at += len(own)
                 yield pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
             for part in pieces(batch, "text"):
-                columns, found, _ = _align_texts(aligner, part.column("text"), keep_groups)
+                columns, found = _align_texts(aligner, part.column("text"), keep_groups)
                 held.append(({"id": part.column("id")} | columns, columns["n_links"]))
-                links.append(found)
+                own, numbers, n = np.unique(found, return_inverse=True, return_counts=True)
+                links.append((own, numbers.astype("<i4"), n))
                 size += part.nbytes
                 if size >= block_bytes:
                     yield from flush()
