@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,13 @@ from pyspark.sql import functions as F
 
 from logtally.llm.training import Adam, sigmoid
 from logtally.llm.words import LOWER, Words, mix, pieces, split_words
+from logtally.session import materialize
 
 WINDOW, STRIDE = 32, 16
 UNITS = 8
 INPUTS = 3
 BUCKETS = 1 << 18
 GRAM = 4
-LONGEST_TO_LEARN = 1 << 20
 
 
 def window_words(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -222,17 +223,22 @@ def _apply(model):
     return run
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column, most_texts: int = 4000, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel | None:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Column, most_texts: int = 4000, most_bytes: int = 1 << 20, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic"
+) -> ToxicityModel | None:
     """Learn from labelled documents where ``training`` holds: at most ``most_texts`` of each label, chosen by hash.
 
-    Texts of over a megabyte are not learned from; labels other than 0 and 1
-    and repeated label rows are ignored.
+    Texts of more than ``most_bytes`` are not learned from, as the sample has
+    to fit in memory; labels other than 0 and 1 and repeated rows are ignored.
     """
     marks = labels.where(F.col(label_column).isin(0, 1)).groupBy(F.col(id_column).alias("row")).agg(F.max(label_column).cast("int").alias("toxic"))
-    texts = docs.where(training).where(F.octet_length(text_column) <= LONGEST_TO_LEARN).select(F.col(id_column).alias("row"), F.col(text_column).alias("text"))
-    known = texts.join(marks, "row").select("text", "toxic", F.xxhash64("row", "text").alias("order"))
-    sample = [known.where(F.col("toxic") == label).orderBy("order").limit(most_texts).toArrow() for label in (0, 1)]
-    both = pa.concat_tables(sample)
+    texts = docs.where(training).where(F.octet_length(text_column) <= most_bytes).select(F.col(id_column).alias("row"), F.col(text_column).alias("text"))
+    texts = texts.withColumn("order", F.xxhash64("row", "text"))
+    # The sample is chosen without the texts; they are fetched for the chosen rows alone.
+    known = texts.select("row", "order").join(marks, "row").groupBy("order").agg(F.max("toxic").alias("toxic"))
+    chosen = materialize(reduce(DataFrame.union, [known.where(F.col("toxic") == label).orderBy("order").limit(most_texts) for label in (0, 1)]), "toxicity_sample")
+    sample = texts.join(F.broadcast(chosen), "order").groupBy("order").agg(F.first("toxic").alias("toxic"), F.first("text").alias("text"))
+    both = sample.orderBy("toxic", "order").select("text", "toxic").toArrow()
     return train_model(both.column("text").combine_chunks(), both.column("toxic").to_numpy())
 
 
