@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators import store as store_ops
-from logtally.operators.counts import ERROR_RESOURCE, HOST, RESOURCE, STATUS
+from logtally.operators.counts import ERROR_RESOURCE, HOST, RESOURCE, STATUS, dimension_counts
 from logtally.operators.reports import TOP_LIST_DIMS
+from logtally.operators.requests import requests
 from logtally.operators.topk import DEFAULT_K
 from logtally.session import make_folder, materialize, run_folder
 from logtally.sources.tables import (
@@ -37,6 +38,7 @@ from logtally.sources.topics import (
 )
 from logtally.streaming import analyser, consumer
 from logtally.streaming.copies import without_copies
+from logtally.streaming.snapshots import latest_version, write_version
 from logtally.streaming.sources import log_file_stream, raw_topic_stream, report_topic_stream
 
 REPORT_TOPIC = "weblogs-reports"
@@ -102,6 +104,29 @@ def stream_key_counts(spark: SparkSession, tables_dir: str, work_dir: str | None
     return analyser.read_final_counts(spark, f"{work}/updates")
 
 
+def start_from_past_counts(
+    spark: SparkSession, tables_dir: str, cut: str = "2026-03-09 00:00:00", work_dir: str | None = None
+) -> DataFrame:
+    """Count the messages that arrived before ``cut`` in a batch job, and go on from there as a stream.
+
+    Publishes the six reports of all messages after each micro-batch. Returns
+    each key's count and how much of it came from the past: ``(dim, key, n_past, cnt)``.
+    """
+    work = work_dir or run_folder(spark, "start_from_past_counts")
+    is_past = F.col("timestamp") < F.lit(cut).cast("timestamp_ntz")
+    if latest_version(spark, f"{work}/past") is None:
+        reqs = requests(read_table(spark, tables_dir, RAW_MESSAGES).where(is_past), ("status", "host", "resource"))
+        write_version(dimension_counts(reqs), f"{work}/past", 0)
+    past = f"{work}/past/batch_id=0"
+    stream = analyser.request_stream(_raw_stream(spark, tables_dir).where(~is_past))
+    counts = analyser.running_counts(stream, past_counts=spark.readStream.schema(analyser.UPDATES_SCHEMA).parquet(past))
+    publisher = analyser.BatchPublisher(f"{work}/report_topic", f"{work}/report_table", f"{work}/updates", REPORT_TOPIC)
+    analyser.start_counts(counts, publisher, f"{work}/checkpoint").awaitTermination()
+    final = analyser.read_final_counts(spark, f"{work}/updates")
+    before = spark.read.schema(analyser.UPDATES_SCHEMA).parquet(past).withColumnRenamed("cnt", "n_past")
+    return final.join(before, ["dim", "key"], "left").select("dim", "key", F.coalesce("n_past", F.lit(0)).alias("n_past"), "cnt")
+
+
 def served_top_lists(report_topic: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Merge published top lists (newest value per key) and re-rank: ``(report, rank, key, cnt)``."""
     latest = store_ops.latest_report_values(report_topic).where(F.col("report").isin(*TOP_LIST_DIMS))

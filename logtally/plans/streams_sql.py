@@ -29,6 +29,13 @@ STREAM_COUNT_UPDATES_SQL = DIMENSION_COUNTS_SQL
 
 STREAM_KEY_COUNTS_SQL = f"SELECT * FROM ({DIMENSION_COUNTS_SQL}) WHERE dim <> 'status'"
 
+_PAST_COUNTS_SQL = DIMENSION_COUNTS_SQL.replace("raw_messages", "(SELECT * FROM raw_messages WHERE timestamp < TIMESTAMP '2026-03-09 00:00:00')")
+
+START_FROM_PAST_COUNTS_SQL = f"""
+SELECT dim, key, coalesce(past.cnt, 0) AS n_past, a.cnt
+FROM ({DIMENSION_COUNTS_SQL}) AS a LEFT JOIN ({_PAST_COUNTS_SQL}) AS past USING (dim, key)
+"""
+
 STREAM_TOP_K_SQL = f"""
 SELECT report, rank, key, cnt FROM ({ALL_REPORTS_SQL})
 WHERE report IN ('IpAddress', 'Resources', 'ResourcesErrors')

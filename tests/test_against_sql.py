@@ -45,7 +45,7 @@ STREAMS = [
     (streams, streams_sql, name)
     for name in (
         "read_log_stream", "read_report_stream", "stream_status_counts", "stream_key_counts",
-        "stream_count_updates", "stream_top_k", "analyse_log_stream", "consume_report_stream", "refresh_dashboard",
+        "stream_count_updates", "stream_top_k", "analyse_log_stream", "consume_report_stream", "refresh_dashboard", "start_from_past_counts",
         "monitor_log_files",
     )
 ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, tables_dir
 from logtally.plans import store_sql, streams, streams_sql, traffic_sql
 from logtally.sources.tables import read_table
-from logtally.streaming.sources import raw_topic_stream, report_topic_stream
+from logtally.streaming.sources import log_file_stream, raw_topic_stream, report_topic_stream
 
 
 def _land(df, folder, parts, which):
@@ -107,3 +107,24 @@ def test_monitor_gives_the_same_reports_from_one_or_many_micro_batches(spark, tm
     many = streams.monitor_log_files(spark, where, str(tmp_path / "many"), records_per_file=100, files_per_batch=1)
     one = streams.monitor_log_files(spark, where, str(tmp_path / "one"))
     assert sorted(many.collect(), key=str) == sorted(one.collect(), key=str)
+
+
+def test_past_counts_are_added_once_across_a_restart(spark, tmp_path):
+    where, work = tables_dir("sf0.001"), str(tmp_path / "job")
+    for _ in range(2):
+        found = streams.start_from_past_counts(spark, where, work_dir=work)
+        assert_same_rows(found, streams_sql.START_FROM_PAST_COUNTS_SQL, where)
+    assert found.where("n_past > 0 and cnt > n_past").count() > 0
+
+
+def test_intake_by_bytes_gives_batches_of_similar_size(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(12):
+        (landing / f"{i}.log").write_text("x" * 99 + "\n" if i % 4 else ("y" * 99 + "\n") * 20)
+    batches = []
+    stream = log_file_stream(spark, str(landing), max_bytes_per_trigger=2500)
+    writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows.count())).option("checkpointLocation", str(tmp_path / "c"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert sum(batches) == 69
+    assert len(batches) > 2 and max(batches) <= 25
