@@ -93,14 +93,15 @@ def _scan(k: int, collect: bool):
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256.0, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """``(query_id, rank, id, score)``: the ``k`` best vectors of each query, ties to the smaller id.
 
-    A component counts as ``floor(scale * x)``; scores are integers and must
+    Ids are whole numbers of any size up to 64 bits. A component counts as ``floor(scale * x)``; scores are integers and must
     fit into 64 bits. Vectors that are null or empty or hold a null or
     non-finite component take no part, nor do null ids. Only vectors of the query's length are
     compared, and never those with the query's own id. Copies of a candidate
     row count separately; of query rows with one id, one is answered.
     """
-    rows = finite_vectors(vectors, id_column, vector_column).where("id is not null")
-    asked = finite_vectors(queries, id_column, vector_column).where("id is not null").groupBy("id").agg(F.min("vector").alias("vector"))
+    whole = F.col("id").cast("long")
+    rows = finite_vectors(vectors, id_column, vector_column).where("id is not null").withColumn("id", whole)
+    asked = finite_vectors(queries, id_column, vector_column).where("id is not null").withColumn("id", whole).groupBy("id").agg(F.min("vector").alias("vector"))
     schema = "dim long, ids binary, grid binary, cutoffs binary"
     blocks = materialize(rows.mapInArrow(_blocks(scale, False), schema), "vector_blocks").select("dim", "ids", "grid")
     slots = blocks.count()

@@ -295,3 +295,9 @@ def test_archives_are_read_by_many_tasks_and_each_record_once(spark, tmp_path):
     found = warc.read_warc(files, split_bytes=5000).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(r.record_id for r in found) == sorted(f"<urn:page:{i}>" for i in range(200))
     assert len({r.task for r in found}) > 10
+
+
+def test_top_k_takes_short_ids(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(6)], "vec_id int, embedding array<double>")
+    found = topk.top_k(table, table.where("vec_id = 0"), 2, scale=1.0).collect()
+    assert sorted((r.query_id, r["rank"], r.id, r.score) for r in found) == [(0, 1, 1, 1), (0, 2, 2, 1)]
