@@ -208,6 +208,7 @@ def test_language_model_prefers_text_like_its_corpus(spark, docs):
 
 def test_language_model_uses_rare_pairs(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 1 << 16)
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 5000)
     rng = random.Random(8)
     rows = [(i, " ".join(f"w{int(rng.paretovariate(0.5)) % 9000}" for _ in range(rng.randint(0, 300)))) for i in range(300)]
     texts = {i: ["", *t.split(), ""] for i, t in rows}
