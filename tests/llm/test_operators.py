@@ -113,6 +113,34 @@ def test_monotonous_passages_are_found(spark):
     assert {(r.id, r.first_id) for r in found} == {(1, 0), (3, 2), (5, 4)}
 
 
+@pytest.mark.parametrize("size", [2, 3, 7, 12, 20, 45, 100])
+def test_every_run_holds_a_chunk_and_few_chunks_change_on_insertion(size):
+    rng = random.Random(size)
+    text = [f"w{rng.randrange(500)}" for _ in range(3000)]
+    chunker = chunks.Chunker(size)
+
+    def digests(text: list[str]) -> list[int]:
+        found = words.split_words(pa.array([" ".join(text)]))
+        return chunker.chunks(found, found.hashes())[2].tolist()
+
+    found = words.split_words(pa.array([" ".join(text[:1000]), " ".join(text[1000:])]))
+    cuts, _, digest = chunker.chunks(found, found.hashes())
+    runs = chunker.runs(found, cuts, np.ones(len(digest), bool))
+    assert runs.tolist() == [*range(1001 - size), *range(1000, 3001 - size)]
+    whole, changed = Counter(digests(text)), Counter(digests([*text[:1500], "new", *text[1500:]]))
+    assert sum((whole - changed).values()) <= 2 * chunker.window + chunker.memory
+    for at in range(0, 2900, 97):  # a run's chunks are those of the whole text, wherever it lies
+        assert set(digests(text[at : at + size])) & set(whole)
+
+
+def test_rows_with_one_id_lose_only_their_own_repeats(spark):
+    rng = random.Random(12)
+    passage, clean = _text(rng, 60), _text(rng, 80)
+    rows = [(1, passage), (2, _text(rng, 10) + " " + passage), (2, clean)]
+    left = {r.text for r in chunks.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {passage, clean} <= left and len(left) == 3
+
+
 def test_mix_meets_targets_and_repeats(docs):
     mixed = mixing.mix_sources(docs).cache()
     by_source = mixed.groupBy("doc.source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"), F.max("size").alias("most"), F.first("source_size").alias("size")).collect()
