@@ -1,11 +1,13 @@
 """Exact top-k search by inner product, with a uniform threshold in three phases.
 
-The score of a vector is the sum of its scores over groups of components.
-Phase 1 gathers, for each query, the best entries of every group's local list;
-the k-th best of their full scores is a safe cutoff. Phase 2 sends the cutoffs
-out with the queries: a vector that reaches the cutoff must reach an equal
-share of it in some group, so only such entries are collected. Phase 3
-resolves their full scores exactly and ranks those that reach the cutoff.
+The score of a vector is the sum of its scores over groups of components; each
+group has a list of such partial scores. Phase 1 gathers the best entries of
+every local list; the k-th best of their full scores is a safe cutoff. Phase 2
+sends the cutoffs out with the queries. An entry below an equal share of the
+cutoff counts as just below it, so a vector can reach the cutoff only if some
+entry reaches the share and makes up for the others; only such vectors are
+collected. Phase 3 resolves their remaining scores exactly and ranks them. No
+other vector's full score is ever computed.
 
 Vectors travel in blocks, and each block of queries meets each block of
 vectors once in a phase, as one matrix product for each group.
@@ -60,6 +62,26 @@ def _partial_scores(queries: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     return [(queries[:, c] @ rows[:, c].T).astype(np.int64) for c in cuts if len(c)]
 
 
+def best_entries(parts: list[np.ndarray], own: np.ndarray, k: int) -> np.ndarray:
+    """Phase 1: marks the ``k`` best entries of each query in each list, but for the query's own row."""
+    wanted = np.zeros(own.shape, bool)
+    for part in parts:
+        part = np.where(own, np.iinfo(np.int64).min, part)
+        best = np.argpartition(~part, min(k, own.shape[1]) - 1, axis=1)[:, :k]  # ~x falls as x grows, without overflow
+        np.put_along_axis(wanted, best, True, axis=1)
+    return wanted & ~own
+
+
+def sufficient_entries(parts: list[np.ndarray], own: np.ndarray, cutoffs: np.ndarray) -> np.ndarray:
+    """Phase 2: marks the vectors that can still reach the query's cutoff when entries below its share are not looked at."""
+    # Scores are whole numbers, so a share is rounded up. The lowest cutoff, which stands for none, has no negative in 64 bits.
+    share = (cutoffs // len(parts) + (cutoffs % len(parts) > 0))[:, None]
+    most = np.zeros(own.shape, np.int64)
+    for part in parts:
+        most += np.maximum(part, share - 1)
+    return (most >= cutoffs[:, None]) & ~own
+
+
 def _scan(k: int, collect: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,24 +89,11 @@ def _scan(k: int, collect: bool):
                 dim, q_ids, q_grid, cutoffs, ids, grid = (batch.column(c)[row].as_py() for c in ("dim", "q_ids", "q_grid", "q_cutoffs", "ids", "grid"))
                 q_ids, ids, cutoffs = (np.frombuffer(x, np.int64) for x in (q_ids, ids, cutoffs))
                 parts = _partial_scores(np.frombuffer(q_grid, np.int64).reshape(-1, dim), np.frombuffer(grid, np.int64).reshape(-1, dim))
-                total = sum(parts)
-                wanted = np.zeros(total.shape, bool)
-                if collect:
-                    # Scores are whole numbers: a sum that reaches the cutoff has a part of at least its share, rounded up.
-                    # The lowest cutoff, which stands for none, has no negative in 64 bits.
-                    share = cutoffs // len(parts) + (cutoffs % len(parts) > 0)
-                    for part in parts:
-                        wanted |= part >= share[:, None]
-                    wanted &= total >= cutoffs[:, None]
-                    wanted &= q_ids[:, None] != ids[None, :]
-                else:
-                    for part in parts:
-                        part = np.where(q_ids[:, None] != ids[None, :], part, np.iinfo(np.int64).min)
-                        best = np.argpartition(~part, min(k, len(ids)) - 1, axis=1)[:, :k]  # ~x falls as x grows, without overflow
-                        np.put_along_axis(wanted, best, True, axis=1)
-                    wanted &= q_ids[:, None] != ids[None, :]
-                q, v = np.nonzero(wanted)
-                yield pa.RecordBatch.from_arrays([pa.array(q_ids[q]), pa.array(ids[v]), pa.array(total[q, v])], ["query_id", "id", "score"])
+                own = q_ids[:, None] == ids[None, :]
+                q, v = np.nonzero(sufficient_entries(parts, own, cutoffs) if collect else best_entries(parts, own, k))
+                score = sum(part[q, v] for part in parts)
+                reached = score >= cutoffs[q] if collect else np.ones(len(q), bool)
+                yield pa.RecordBatch.from_arrays([pa.array(q_ids[q[reached]]), pa.array(ids[v[reached]]), pa.array(score[reached])], ["query_id", "id", "score"])
 
     return run
 

@@ -224,6 +224,20 @@ def test_top_k_of_few_vectors_in_a_tight_cluster(spark, size):
     assert got == {q: sorted((-int(whole[i] @ whole[q]), i) for i in range(size) if i != q)[:5] for q in range(size)}
 
 
+def test_cutoff_spares_most_full_scores():
+    rng = np.random.default_rng(5)
+    centre = rng.integers(-200, 200, (20, 32))
+    rows = centre[np.arange(2000) % 20] + rng.integers(-20, 20, (2000, 32))
+    queries, scores = rows[:40], rows[:40] @ rows.T
+    parts, own = topk._partial_scores(queries, rows), np.arange(40)[:, None] == np.arange(2000)
+    first = topk.best_entries(parts, own, 5)
+    cutoffs = np.array([np.sort(s[w])[-5] for s, w in zip(scores, first, strict=True)])
+    collected = topk.sufficient_entries(parts, own, cutoffs)
+    assert (first | collected).sum() < 0.1 * scores.size
+    assert not ((scores >= cutoffs[:, None]) & ~own & ~collected).any()
+    assert topk.sufficient_entries(parts, own, np.full(40, np.iinfo(np.int64).min)).sum() == (~own).sum()
+
+
 def test_language_model_prefers_text_like_its_corpus(spark, docs):
     scored = language_model.score_texts(docs, F.col("doc_id") < 150).collect()
     assert len(scored) == docs.count()
