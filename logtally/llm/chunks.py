@@ -192,8 +192,10 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     found = repeated_passages(docs, id_column=id_column, text_column=text_column, **how)
     spans = found.groupBy("id", "version").agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("spans"))
+    # Written first: while the list is small, Spark sees that and moves no text to join it.
+    spans = materialize(spans, "spans")
+    text, is_cut = F.col("doc").getField(text_column), F.col("spans").isNotNull()
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"), _version(F.col(text_column)).alias("version")).join(spans, ["id", "version"], "left")
-    text = F.col("doc").getField(text_column)
-    cut = rows.where("spans is not null").withColumn("text", F.pandas_udf(_cut, "string")(text, F.col("spans.start"), F.col("spans.words")))
-    cut = cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("doc", F.col("doc").withField(f"`{text_column}`", F.col("text")))
-    return rows.where("spans is null").select("doc.*").unionByName(cut.select("doc.*"))
+    rows = rows.withColumn("left", F.pandas_udf(_cut, "string")(F.when(is_cut, text), F.col("spans.start"), F.col("spans.words")))
+    rows = rows.where(~is_cut | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
+    return rows.select(F.when(is_cut, F.col("doc").withField(f"`{text_column}`", F.col("left"))).otherwise(F.col("doc")).alias("doc")).select("doc.*")

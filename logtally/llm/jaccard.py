@@ -212,9 +212,12 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
     found = near_duplicates(docs.select(key.alias("key"), F.col(text_column).alias("text")), "key", "text", **how).where("node is not null")
     found = materialize(found.groupBy("key").agg(F.first("component_id").alias("first"), F.count("*").alias("n")), "groups")
+    # Written first: while these lists are small, Spark sees that and moves no text to join them.
+    left_out = materialize(found.where("key <> first or n > 1").select("key"), "left_out")
+    repeated = materialize(found.where("key = first and n > 1").select("key"), "repeated")
     rows = docs.select(F.struct("*").alias("doc"), key.alias("key"))
-    single = rows.join(found.where("key <> first or n > 1").select("key"), "key", "left_anti")
-    several = rows.join(found.where("key = first and n > 1").select("key"), "key", "left_semi").dropDuplicates(["key"])
+    single = rows.join(left_out, "key", "left_anti")
+    several = rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
     return single.unionByName(several).select("doc.*")
 
 
