@@ -118,6 +118,20 @@ def valid_line(line: Column) -> Column:
     return matches & F.coalesce(size.isNotNull(), F.lit(False))
 
 
+# What still shows in a line that may be invalid: the quoted request after the time, and a status behind it.
+SHOWN_REQUEST_PATTERN = rf'\] "([^"]*)" ([0-9]{{3}})(?:{WS}|\z)'
+
+
+def shown_request(line: Column) -> tuple[Column, Column]:
+    """The resource and status that a line shows even if it fails the format.
+
+    The status is NULL where none shows; the resource is empty where the request has fewer than two words.
+    """
+    words = rf"^{WS}*{NON_WS}+{WS}+({NON_WS}+)"
+    resource = F.regexp_extract(F.regexp_extract(line, SHOWN_REQUEST_PATTERN, 1), words, 1)
+    return resource, F.regexp_extract(line, SHOWN_REQUEST_PATTERN, 2).try_cast("int")
+
+
 def strip_trailing_cr(line: Column) -> Column:
     """Remove one trailing carriage return, as a line reader drops CRLF endings."""
     return F.regexp_replace(line, "\r\\z", "")

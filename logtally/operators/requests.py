@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.logformat import PARSED_FIELDS, parse_lines, render_line, valid_line
+from logtally.functions.logformat import PARSED_FIELDS, parse_lines, render_line, shown_request, valid_line
 from logtally.sources.tables import DEFAULT_TOPIC_PATTERN, MESSAGE_ID, distinct_messages, subscribed_lines, topic_matches
 
 ERROR_STATUS = 400
@@ -53,6 +53,23 @@ def invalid_lines(raw: DataFrame, pattern: str = DEFAULT_TOPIC_PATTERN) -> DataF
     return distinct_messages(lines.where(~valid_line(F.col("line"))))
 
 
+def uncounted_errors(raw: DataFrame, pattern: str = DEFAULT_TOPIC_PATTERN) -> DataFrame:
+    """Per resource and status, the errors whose lines fail the format, beside those that the reports count.
+
+    Such lines, for example of answers without a size, are in no report, but
+    most still show their request and status.
+    """
+    resource, status = shown_request(F.col("value"))
+    shown = resource.alias("shown_resource"), status.alias("shown_status")
+    lines = raw.where(topic_matches(F.col("topic"), pattern)).select(*MESSAGE_ID, "value", *shown)
+    parsed = parse_lines(lines, "value", keep=(*MESSAGE_ID, "shown_resource", "shown_status"))
+    # Valid lines go by their parsed fields, which may hold quotes.
+    fields = [F.when(F.col("is_valid"), F.col(c)).otherwise(F.col(f"shown_{c}")).alias(c) for c in ("resource", "status")]
+    errors = distinct_messages(parsed.select(*MESSAGE_ID, *fields, (~F.col("is_valid")).alias("missed")).where(F.col("status") >= ERROR_STATUS))
+    counts = errors.groupBy("resource", "status").agg(F.count_if("missed").alias("n_missed"), F.count_if(~F.col("missed")).alias("n_counted"))
+    return counts.where("n_missed > 0")
+
+
 def error_flag(status: Column) -> Column:
     """1 for a failed request (status 400 or above, 600-999 included), else 0."""
     return F.when(status >= ERROR_STATUS, 1).otherwise(0).cast("int")

@@ -162,6 +162,11 @@ def replay_reports_by_hour(spark: SparkSession, tables_dir: str, k: int = topk.D
     return replay(reqs, k)
 
 
+def uncounted_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors that all reports miss because their lines fail the format."""
+    return requests.uncounted_errors(_raw(spark, tables_dir))
+
+
 def intake_summary(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_TOPIC_PATTERN) -> DataFrame:
     """Per raw topic: rows, distinct messages, valid and invalid lines, and whether it is subscribed."""
     raw = _raw(spark, tables_dir)

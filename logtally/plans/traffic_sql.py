@@ -130,6 +130,33 @@ SELECT topic, regexp_full_match(topic, '(?i)weblogs\\..+') AS subscribed,
 FROM per_msg GROUP BY topic
 """
 
+# Valid lines are read by the log format, invalid ones by what they still show.
+UNCOUNTED_ERRORS_SQL = f"""
+WITH msgs AS (
+  SELECT DISTINCT topic, "partition", "offset", value AS line
+  FROM raw_messages WHERE regexp_full_match(topic, '(?i)weblogs\\..+')
+),
+m AS (
+  SELECT line, coalesce(regexp_matches(line, '{LOG_LINE_REGEX}'), false)
+    AND TRY_CAST(regexp_extract(line, '{LOG_LINE_REGEX}', 9) AS BIGINT) IS NOT NULL AS ok FROM msgs
+),
+counted AS (
+  SELECT regexp_extract(line, '{LOG_LINE_REGEX}', 6) AS resource, CAST(regexp_extract(line, '{LOG_LINE_REGEX}', 8) AS INTEGER) AS status, count(*) AS n
+  FROM m WHERE ok GROUP BY ALL
+),
+shown AS (
+  SELECT regexp_extract(line, '\\] "([^"]*)" ([0-9]{{3}})({_WS}|$)', 1) AS request,
+    TRY_CAST(regexp_extract(line, '\\] "([^"]*)" ([0-9]{{3}})({_WS}|$)', 2) AS INTEGER) AS status
+  FROM m WHERE NOT ok
+),
+missed AS (
+  SELECT regexp_extract(request, '^{_WS}*{_NWS}+{_WS}+({_NWS}+)', 1) AS resource, status, count(*) AS n
+  FROM shown WHERE status >= 400 GROUP BY ALL
+)
+SELECT resource, status, missed.n AS n_missed, coalesce(counted.n, 0) AS n_counted
+FROM missed LEFT JOIN counted USING (resource, status)
+"""
+
 # Brute force: for every hour with a valid message, the reports over all messages up to its end.
 REPLAY_REPORTS_BY_HOUR_SQL = f"""
 WITH raw AS (

@@ -18,7 +18,7 @@ BATCH = [
         "error_requests", "export_log_lines", "status_counts", "status_4xx", "status_5xx",
         "status_class_counts", "host_counts", "resource_counts", "error_resource_counts",
         "dimension_counts", "top_hosts", "top_resources", "top_error_resources", "all_reports",
-        "publish_reports", "intake_summary", "replay_reports_by_hour",
+        "publish_reports", "intake_summary", "uncounted_errors", "replay_reports_by_hour",
     )
 ] + [
     (history, history_sql, name)
