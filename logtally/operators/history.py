@@ -15,8 +15,6 @@ from logtally.operators.requests import ERROR_STATUS, dimension_keys, error_flag
 from logtally.sources.tables import DEFAULT_TOPIC_PATTERN, MESSAGE_ID, distinct_messages, topic_matches
 
 SESSION_GAP_MINUTES = 30
-# A resource that a third of all failures hit is dealt to this many groups, by host.
-HOST_GROUPS = 64
 
 
 def timed_lines(raw: DataFrame, keep: tuple[str, ...], fields: tuple[str, ...] = (), pattern: str = DEFAULT_TOPIC_PATTERN) -> DataFrame:
@@ -53,16 +51,17 @@ def broken_resources(raw: DataFrame) -> DataFrame:
     """Resources that have failed since their last success: since when, how often and for how many hosts.
 
     A failure in the same second as the last success does not count. The last
-    successes are a maximum, taken inside each task first; only failures are
-    shuffled as rows, dealt by host within a resource.
+    successes are a maximum, taken inside each task first. They are merged with
+    the failures, never broadcast, as a log may name millions of resources.
+    Failures that are still open are dealt by host then, so a resource that a
+    third of them hit is counted in many tasks, and Spark may split its join.
     """
     ok = timed_lines(raw, (), ("resource", "status")).where(F.col("status") < ERROR_STATUS)
     ok = ok.groupBy("resource").agg(F.max("log_time").alias("last_ok"))
-    ok = ok.withColumn("hosts", F.explode(F.sequence(F.lit(0), F.lit(HOST_GROUPS - 1))))
     failed = timed_lines(raw, MESSAGE_ID, ("resource", "host", "status")).where((F.col("status") >= ERROR_STATUS) & F.col("log_time").isNotNull())
-    failed = distinct_messages(failed).withColumn("hosts", F.pmod(F.hash("host"), F.lit(HOST_GROUPS)))
-    still = failed.join(ok, ["resource", "hosts"], "left").where("last_ok is null or log_time > last_ok")
-    per_host = still.groupBy("resource", "hosts", "host").agg(F.max("last_ok").alias("last_ok"), F.min("log_time").alias("since"), F.count("*").alias("n"))
+    failed = distinct_messages(failed).select("resource", "host", "log_time")
+    still = failed.join(ok.hint("merge"), "resource", "left").where("last_ok is null or log_time > last_ok").repartition("resource", "host")
+    per_host = still.groupBy("resource", "host").agg(F.max("last_ok").alias("last_ok"), F.min("log_time").alias("since"), F.count("*").alias("n"))
     return per_host.groupBy("resource").agg(
         F.max("last_ok").alias("last_ok"), F.min("since").alias("broken_since"), F.sum("n").alias("n_failures"), F.count("*").alias("n_hosts")
     )

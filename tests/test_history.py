@@ -68,6 +68,14 @@ def test_failures_count_from_the_second_after_the_last_success(spark):
     assert got == [("/", at, at.replace(second=1), 2, 2), ("/never", None, at.replace(hour=9), 1, 1)]
 
 
+def test_successes_are_merged_with_failures_and_not_sent_to_every_task(spark):
+    lines = [_line("a", "10:00:00", 200, f"/{i}") for i in range(20)] + [_line("b", "10:00:01", 404, "/3")]
+    found = broken_resources(_topic(spark, lines))
+    assert [(r.resource, r.n_failures) for r in found.collect()] == [("/3", 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan and "Generate explode" not in plan
+
+
 def test_a_line_is_sent_again_only_under_the_same_key(spark):
     line = _line("a", "10:00:00")
     raw = _topic(spark, [line] * 5, keys=[1, 1, 2, None, None])
