@@ -1,11 +1,14 @@
 """Near-duplicate embeddings, by a pigeonhole join over subspaces.
 
 Vectors are scaled to length one and rotated, which spreads their difference
-over all components, and cut into blocks of few components. If two vectors are
-within the squared distance that the cosine allows, then in some block they
-are within that block's share of it. So each block is joined by range: a grid
-over two of its components brings together vectors that may be that close.
-The union of the candidates is checked exactly, a pair in its first block only.
+over all components, and their components are cut into subspaces. If two
+vectors are within the squared distance that the cosine allows, then in some
+subspace they are within its share of it. The union of the candidates of all
+subspaces is checked exactly.
+
+Vectors of one label travel in tiles. Each tile meets each other tile of its
+label once, straight from the written table: nothing is shuffled for it, so
+disk space grows with the vectors and not with their pairs.
 """
 
 from __future__ import annotations
@@ -22,10 +25,13 @@ from logtally.llm.runs import key_runs
 from logtally.llm.topk import finite_vectors
 from logtally.session import materialize, tidy
 
-BLOCK = 8
-TILE = 1024
-PAIRS = 50_000
-SLACK = 1e-9  # for rounding, on squared distances
+SUBSPACES = 2
+TILE = 4096
+STRIP = 256  # so many vectors of a tile are compared with WIDTH others at once, which fits a processor's cache
+WIDTH = 1024
+PAIRS = 200_000
+SLACK = 1e-4  # for rounding in single precision, on squared distances
+_TILE_COLUMNS = {"label": "long", "length": "long", "first": "long", "alone": "boolean", "nodes": "binary", "copies": "binary", "vectors": "binary"}
 
 
 def rotation(length: int) -> np.ndarray:
@@ -33,51 +39,40 @@ def rotation(length: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(length).normal(size=(length, length)))[0]
 
 
-def block_budgets(length: int, cosine: float) -> tuple[list[slice], np.ndarray]:
-    """The blocks of components, and the squared distance that each may have."""
-    blocks = [slice(at, min(at + BLOCK, length)) for at in range(0, length, BLOCK)]
-    return blocks, np.array([2 * (1 - cosine) * (b.stop - b.start) / length + SLACK for b in blocks])
+def subspace_factors(unit: np.ndarray, cosine: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each subspace two matrices; the first of some vectors times the second of others is not negative where they are within its share."""
+    turned, factors = unit @ rotation(unit.shape[1]), []
+    for part in np.array_split(turned, min(SUBSPACES, turned.shape[1]), axis=1):
+        share = 2 * (1 - cosine) * part.shape[1] / turned.shape[1] + SLACK
+        size, one = (part**2).sum(1, keepdims=True), np.ones((len(part), 1))
+        factors.append((np.hstack([part, (share - size) / 2, one]).astype(np.float32), np.hstack([part, one, -size / 2]).astype(np.float32).T.copy()))
+    return factors
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return flat.flatten().to_numpy().reshape(len(flat), -1)
+def _tiles(kind: type):
+    """Rows sorted by label and length as tiles; a tile is alone if it surely holds all vectors of its label and length."""
 
-
-def _turned(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ rotation(vectors.shape[1])
-
-
-def _cells(cosine: float):
-    """Each vector in its own cell of every block's grid, and as a visitor in all cells its range reaches."""
+    def pack(rows: pa.Table, whole: bool) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(rows), TILE):
+            part = rows.slice(at, TILE)
+            label, length, node, copies = (part.column(c).to_numpy() for c in ("label", "length", "node", "copies"))
+            flat = part.column("vector").combine_chunks().flatten().to_numpy().astype(kind)
+            values = label[:1], length[:1], node[:1], [whole and len(rows) <= TILE], [node.tobytes()], [copies.tobytes()], [flat.tobytes()]
+            yield pa.RecordBatch.from_pydict(dict(zip(_TILE_COLUMNS, values, strict=True)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = np.diff(batch.column("vector").offsets.to_numpy())
-            for length in np.unique(lengths).tolist():
-                rows = np.flatnonzero(lengths == length)
-                turned = _turned(_matrix(batch.column("vector").take(pa.array(rows))))
-                for number, (block, budget) in enumerate(zip(*block_budgets(length, cosine), strict=True)):
-                    reach = np.sqrt(budget)
-                    grid = turned[:, block][:, :2]
-                    own = np.floor(grid / (2 * reach)).astype(np.int64)
-                    low, high = (np.floor((grid + way * reach) / (2 * reach)).astype(np.int64) for way in (-1, 1))
-                    for corner in range(1 << grid.shape[1]):
-                        ends = np.stack([(high if corner >> c & 1 else low)[:, c] for c in range(grid.shape[1])], 1)
-                        fresh = np.all([(high[:, c] > low[:, c]) | (corner >> c & 1 == 0) for c in range(grid.shape[1])], 0)
-                        yield _cell_rows(batch, rows[fresh], length, number, ends[fresh], False)
-                    yield _cell_rows(batch, rows, length, number, own, True)
+        held, whole = None, False  # the first and the last run may go on in other partitions
+        for rows in key_runs(batches, 2):
+            if held is not None:
+                yield from pack(held, whole)
+                whole = True
+            held = rows
+        if held is not None:
+            yield from pack(held, False)
 
     return run
 
 
-def _cell_rows(batch: pa.RecordBatch, rows: np.ndarray, length: int, number: int, cell: np.ndarray, home: bool) -> pa.RecordBatch:
-    place = cell[:, 0] * (1 << 31) + (cell[:, 1] if cell.shape[1] > 1 else 0)
-    space = np.full(len(rows), length * 4096 + number)
-    taken = batch.select(["label", "node"]).take(pa.array(rows))
-    return pa.RecordBatch.from_arrays([taken.column(0), pa.array(space), pa.array(place), taken.column(1), pa.array(np.full(len(rows), home))], ["label", "space", "cell", "node", "home"])
-
-
 def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """The smallest item that each of ``n`` items reaches by the links ``a``-``b``."""
     root = np.arange(n)
@@ -92,42 +87,59 @@ def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = new
 
 
-def _compare(cosine: float):
-    def links(rows: pa.Table) -> pa.RecordBatch:
-        vectors, node, copies, home = _matrix(rows.column("vector")), *(rows.column(c).to_numpy() for c in ("node", "copies", "home"))
-        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        turned = _turned(vectors)
-        blocks, budgets = block_budgets(vectors.shape[1], cosine)
-        number = rows.column("space")[0].as_py() % 4096
-        own, others = np.flatnonzero(home), np.flatnonzero(~home)
-        part = turned[:, blocks[number]]
-        a, b = [], []
-        for at in range(0, len(own), 256):
-            some = own[at : at + 256]
-            apart = (part[some] ** 2).sum(1)[:, None] + (part[others] ** 2).sum(1) - 2 * part[some] @ part[others].T
-            i, j = np.nonzero(apart <= budgets[number] + SLACK)
-            i, j = some[i], others[j]
-            for k in range(0, len(i), PAIRS):
-                x, y = i[k : k + PAIRS], j[k : k + PAIRS]
-                good = (node[x] != node[y]) & (np.einsum("ij,ij->i", unit[x], unit[y]) >= cosine)
-                x, y = x[good], y[good]
-                difference = (turned[x] - turned[y]) ** 2
-                earlier = [difference[:, blocks[e]].sum(1) <= budgets[e] for e in range(number)]
-                first = ~np.any(earlier, axis=0) if earlier else np.ones(len(x), bool)
-                a.append(x[first]), b.append(y[first])
-        a, b = np.concatenate([*a, own[:0]]), np.concatenate([*b, own[:0]])
-        count = np.bincount(a, copies[b], len(node)).astype(np.int64)
-        used = np.unique(np.concatenate([a, b]))
-        root = local_roots(a, b, len(node))
-        return pa.RecordBatch.from_arrays([pa.array(node[used]), pa.array(node[root[used]]), pa.array(count[used])], ["a", "b", "links"])
+def linked_pairs(x: np.ndarray, y: np.ndarray | None, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``x`` and ``y`` of vectors of length one whose cosine is reached; without ``y``, each pair within ``x`` once."""
+    left = subspace_factors(x, cosine)
+    right = left if y is None else subspace_factors(y, cosine)
+    others = x if y is None else y
+    for i in range(0, len(x), STRIP):
+        for j in range(0 if y is not None else i // WIDTH * WIDTH, len(others), WIDTH):
+            near = np.logical_or.reduce([a[i : i + STRIP] @ b[:, j : j + WIDTH] >= 0 for (a, _), (_, b) in zip(left, right, strict=True)])
+            rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+            if len(rows):
+                good = near[np.ix_(rows, columns)] & (x[i + rows] @ others[j + columns].T >= cosine)
+                a, b = np.nonzero(good)
+                a, b = i + rows[a], j + columns[b]
+                yield (a, b) if y is not None else (a[a < b], b[a < b])
+
+
+def _compare(cosine: float, kind: type):
+    def read(row: dict, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        node, copies = (np.frombuffer(row[side + c], np.int64) for c in ("nodes", "copies"))
+        vectors = np.frombuffer(row[side + "vectors"], kind).reshape(len(node), -1).astype(float)
+        return node, copies, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def links(row: dict) -> pa.RecordBatch:
+        node, copies, x = read(row, "a_")
+        y, shift = None, 0
+        if row["b_nodes"] is not None:
+            others, more, y = read(row, "b_")
+            node, copies, shift = np.append(node, others), np.append(copies, more), len(node)
+        root, count, held, size = np.arange(len(node)), np.zeros(len(node)), [], 0
+        for a, b in linked_pairs(x, y, cosine):
+            b = b + shift
+            count += np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+            fresh = root[a] != root[b]
+            held.append((a[fresh], b[fresh]))
+            size += len(held[-1][0])
+            if size > PAIRS:
+                root, held, size = _joined(root, held), [], 0
+        root, used = _joined(root, held), np.flatnonzero(count)
+        return pa.RecordBatch.from_arrays([pa.array(node[used]), pa.array(node[root[used]]), pa.array(count[used].astype(np.int64))], ["a", "b", "links"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in key_runs(batches, 5):
-            yield links(rows)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield links(batch.slice(i, 1).to_pylist()[0])
 
     return run
 
 
+def _joined(root: np.ndarray, links: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    a, b = (np.concatenate(x) for x in zip((np.arange(len(root)), root), *links, strict=True))
+    return local_roots(a, b, len(root))
+
+
 @tidy
 def near_vectors(vectors: DataFrame, cosine: float = 0.93, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
     """Per row: its id, ``n_links`` (other rows linked directly) and ``component_id`` (smallest id reachable by links).
@@ -143,19 +155,20 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, id_column: str = "vec
     node = F.xxhash64(F.col("label").cast("string"), plain)
     good = finite_vectors(vectors.where(F.col(label_column).isNotNull()).select(F.struct(id_column, label_column).alias("key"), vector_column), "key", vector_column)
     good = good.where(F.exists("vector", lambda x: x != 0)).select(F.col(f"id.{id_column}").alias("id"), F.col(f"id.{label_column}").alias("label"), "vector")
-    classes = good.groupBy(F.xxhash64("label").alias("label"), node.alias("node")).agg(F.count("*").alias("copies"), F.min("id").alias("id"), F.first("vector").alias("vector"))
+    single = vectors.schema[vector_column].dataType.elementType.typeName() == "float"
+    kind, stored = (np.float32, "array<float>") if single else (np.float64, "array<double>")
+    classes = good.groupBy(F.xxhash64("label").alias("label"), node.alias("node")).agg(F.count("*").alias("copies"), F.min("id").alias("id"), F.first(F.col("vector").cast(stored)).alias("vector"))
     classes = materialize(classes, "vector_classes")
 
-    keys = ["label", "space", "cell"]
-    placed = materialize(classes.select("label", "node", "vector").mapInArrow(_cells(cosine), "label long, space long, cell long, node long, home boolean"), "vector_cells")
-    tiles = placed.groupBy(*keys).agg(F.count(F.when(F.col("home"), 1)).alias("homes"), F.ceil(F.count("*") / TILE).alias("tiles")).where("homes > 0")
-    placed = placed.join(tiles, keys).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
-    placed = placed.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    own, other = F.when(F.col("home"), F.col("tile")).otherwise(F.col("facing")), F.when(F.col("home"), F.col("facing")).otherwise(F.col("tile"))
-    placed = placed.select(*keys, own.alias("own"), other.alias("other"), "node", "home").join(classes.select("node", "copies", "vector"), "node")
-    keys = [*keys, "own", "other"]
-    placed = placed.select(*keys, "node", "home", "copies", "vector").repartition(*keys).sortWithinPartitions(*keys)
-    found = materialize(placed.mapInArrow(_compare(cosine), "a long, b long, links long"), "vector_links")
+    order = ["label", "length", "node"]
+    dealt = classes.select("label", F.size("vector").cast("long").alias("length"), "node", "copies", "vector").repartitionByRange(*order).sortWithinPartitions(*order)
+    tiles = materialize(dealt.mapInArrow(_tiles(kind), ", ".join(f"{c} {t}" for c, t in _TILE_COLUMNS.items())), "vector_tiles")
+    data = ["nodes", "copies", "vectors"]
+    within = tiles.select(*(F.col(c).alias(f"a_{c}") for c in data), *(F.lit(None).cast("binary").alias(f"b_{c}") for c in data))
+    a, b = (tiles.where(~F.col("alone")).select(*(F.col(c).alias(f"{side}_{c}") for c in _TILE_COLUMNS)) for side in "ab")
+    met = a.hint("shuffle_replicate_nl").join(b, (F.col("a_label") == F.col("b_label")) & (F.col("a_length") == F.col("b_length")) & (F.col("a_first") < F.col("b_first")))
+    pairs = within.unionByName(met.select(within.columns))
+    found = materialize(pairs.mapInArrow(_compare(cosine, kind), "a long, b long, links long"), "vector_links")
 
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     parts = connected_components(found.select("a", "b"))

@@ -203,6 +203,25 @@ def test_near_vectors_equal_brute_force(spark):
     assert got == {i: (len(links[i]), component[i]) for i in links}
 
 
+def test_near_vectors_of_a_label_that_fills_several_tiles_are_written_a_few_times_only(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    grid = rng.normal(size=(5000, 16))
+    grid[2500:] = grid[:2500] + rng.normal(size=(2500, 16)) * 0.2
+    written, write = [], vectors.materialize
+
+    def counted(df, name):
+        table = write(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(vectors, "materialize", counted)
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(grid.tolist())], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in vectors.near_vectors(table).collect()}
+    unit = grid / np.linalg.norm(grid, axis=1, keepdims=True)
+    assert got == dict(enumerate(((unit @ unit.T >= 0.93).sum(1) - 1).tolist()))
+    assert sum(written) < 4 * len(grid)
+
+
 def test_top_k_equals_brute_force(spark):
     rows, table = _vectors(spark)
     whole = {i: np.floor(np.array(v) * 256).astype(int) for i, v, _ in rows if _usable(v)}
