@@ -78,14 +78,12 @@ class Aligner:
 
     def align(self, parts: list[str]) -> list[tuple]:
         """For each part, which begins with a space: its groups as text, its links, how many tokens a and b have; None if a token's bytes differ."""
-        new = self.memory.missing(parts)
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            coded_a = self.a.encode_batch_fast(some, add_special_tokens=False)
-            coded_b = self.b.encode([p[1:] for p in some], num_threads=1)
-            for part, a, ids_b in zip(some, coded_a, coded_b, strict=True):
-                self.memory.add(part, self._align(part, a.ids, ids_b))
-        return [self.memory.found[p] for p in parts]
+        return self.memory.look_up(parts, self._search)
+
+    def _search(self, parts: list[str]) -> list[tuple | None]:
+        coded_a = self.a.encode_batch_fast(parts, add_special_tokens=False)
+        coded_b = self.b.encode([p[1:] for p in parts], num_threads=1)
+        return [self._align(part, a.ids, ids_b) for part, a, ids_b in zip(parts, coded_a, coded_b, strict=True)]
 
     def _align(self, part: str, ids_a: list[int], ids_b: list[int]) -> tuple | None:
         bytes_a, bytes_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]

@@ -1,15 +1,15 @@
 """Token ids of many texts at once, with the work done once for each distinct part of a text.
 
 Words repeat, and a tokenizer never joins a word with the space before the
-next one. So texts are cut before words, each distinct part is encoded once,
-and what was found for it is remembered for the texts that follow.
+next one. So texts are cut before words, each distinct part of some texts is
+encoded once, and what was found for those that come back is remembered.
 """
 
 from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -18,40 +18,56 @@ import pyarrow as pa
 
 from logtally.llm.words import text_bytes
 
-REMEMBERED_BYTES = 256 << 20
+REMEMBERED_BYTES = 160 << 20
 JOINED_PARTS = 100
 ENTRY_BYTES = 200  # what a short entry of a dictionary takes besides its characters
+SEARCHED_PARTS = 1 << 23
+_UNKNOWN = object()
 
 
 @dataclass
 class Memory:
-    """What was found for parts of texts, within about ``limit`` bytes.
+    """What was found for parts of texts that occur more than once, within about ``limit`` bytes.
 
-    When half of that is full, it becomes the older half and replaces the one
-    before; parts that are still in use move on from there.
+    Most distinct parts never come back, so a part is kept from its second
+    search on. When half of the limit is full, it becomes the older half and
+    replaces the one before; parts that are still in use move on from there.
     """
 
     weigh: Callable[[object], int] = len
     limit: int = REMEMBERED_BYTES
-    found: dict[str, object] = field(default_factory=dict)
+    kept: dict[str, object] = field(default_factory=dict)
     older: dict[str, object] = field(default_factory=dict)
     held: int = 0
+    searched: bytearray = field(default_factory=lambda: bytearray(SEARCHED_PARTS))  # by hash, whether a part was searched before
 
-    def missing(self, parts: list[str]) -> list[str]:
-        """The parts to look up; call it once for each set of parts, before they are read from ``found``."""
+    def look_up(self, parts: list[str], search: Callable[[list[str]], Iterable[object]]) -> list[object]:
+        """The result for each of these distinct parts; ``search`` gives those of parts that are not kept."""
         if self.held > self.limit // 2:
-            self.found, self.older, self.held = {}, self.found, 0
+            self.kept, self.older, self.held = {}, self.kept, 0
+            if self.searched.count(1) > SEARCHED_PARTS // 4:
+                self.searched = bytearray(SEARCHED_PARTS)
+        results = [self.kept.get(part, _UNKNOWN) for part in parts]
         new = []
-        for part in parts:
-            if part not in self.found:
-                if part in self.older:
-                    self.add(part, self.older[part])
+        for i, result in enumerate(results):
+            if result is _UNKNOWN:
+                if parts[i] in self.older:
+                    results[i] = self.older[parts[i]]
+                    self._keep(parts[i], results[i])
                 else:
-                    new.append(part)
-        return new
-
-    def add(self, part: str, result: object) -> None:
-        self.found[part] = result
+                    new.append(i)
+        for at in range(0, len(new), 10_000):
+            some = new[at : at + 10_000]
+            for i, result in zip(some, search([parts[i] for i in some]), strict=True):
+                results[i] = result
+                place = hash(parts[i]) % SEARCHED_PARTS
+                if self.searched[place]:
+                    self._keep(parts[i], result)
+                self.searched[place] = 1
+        return results
+
+    def _keep(self, part: str, result: object) -> None:
+        self.kept[part] = result
         self.held += ENTRY_BYTES + len(part) + self.weigh(result)
 
 
@@ -82,17 +98,9 @@ class PartTokenizer:
         if not len(begins):
             return [np.zeros(0, "<u4")] * len(texts)
         parts, part = distinct_parts(data, begins)
-        ids, ends = gather(self._part_ids(parts), part, "<u4")
+        ids, ends = gather(self.memory.look_up(parts, self._encode), part, "<u4")
         return np.split(ids, np.append(0, ends)[np.searchsorted(begins, offsets[1:-1])])
 
-    def _part_ids(self, parts: list[str]) -> list[bytes]:
-        new = self.memory.missing(parts)
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for part, ids in zip(some, self._encode(some), strict=True):
-                self.memory.add(part, ids)
-        return [self.memory.found[p] for p in parts]
-
     def _encode(self, parts: list[str]) -> list[bytes]:
         """The ids of each part. Many parts go in one call with a marker between them, as a call costs as much as several words."""
         if self.marker is None or any(self.marker[0] in p for p in parts):

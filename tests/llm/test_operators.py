@@ -163,6 +163,17 @@ def test_packing_places_every_piece_without_gaps(docs):
     assert packed.length.sum() == sum(len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) + 1 for r in docs.collect())
 
 
+def test_tokenizer_remembers_only_parts_that_come_back():
+    coder = tokens.PartTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = pa.array([" ".join(f"word{i}" for i in range(1000))])
+    first = coder.encode(texts)[0].tolist()
+    assert coder.memory.held < 20 * tokens.ENTRY_BYTES  # a few share a hash
+    for limit in (coder.memory.limit, 1, 1):  # kept, moved to the older half, and found there
+        coder.memory.limit = limit
+        assert coder.encode(texts)[0].tolist() == first
+        assert coder.memory.held > 900 * tokens.ENTRY_BYTES
+
+
 def test_packing_plan_uses_each_piece_once():
     rng = random.Random(1)
     counts = Counter(rng.randint(1, 40) for _ in range(5000))  # short enough for nearly full sequences
