@@ -189,17 +189,29 @@ def _align_blocks(byte_file: str, piece_file: str, keep_groups: bool, block_byte
     return run
 
 
+def sums_upto(values: np.ndarray, index: np.ndarray, ends: np.ndarray, step: int = 1 << 20) -> np.ndarray:
+    """The sum of ``values[index[:end]]`` for each of the ascending ``ends``; only ``step`` values are looked up at a time."""
+    out, before = np.zeros(len(ends), np.int64), 0
+    for at in range(0, len(index), step):
+        sums = np.cumsum(values[index[at : at + step]]) + before
+        here = slice(*np.searchsorted(ends, [at, at + len(sums)], "right"))
+        out[here] = sums[ends[here] - at - 1]
+        before = sums[-1]
+    return out
+
+
 def _weigh_links(key: tuple, rows: pa.Table, pairs: pa.Table) -> pa.Table:
     """Sum up the corpus counts of each row's links; ``pairs`` has those of the block, by number."""
     count, best = np.zeros((2, pairs.num_rows + 1), np.int64)
     place = pairs.column("number").to_numpy()
     count[place], best[place] = pairs.column("count").to_numpy(), pairs.column("is_best").to_numpy()
-    links = rows.column("links").combine_chunks()
-    number = np.frombuffer(b"".join(links.to_pylist()), "<i4")
+    _, places, data = rows.column("links").combine_chunks().cast(pa.large_binary()).buffers()
+    places = np.frombuffer(places, np.int64)
+    number = np.frombuffer(data, "<i4")[places[0] // 4 : places[rows.num_rows] // 4] if data else np.zeros(0, "<i4")
     ends = np.append(0, np.cumsum(rows.column("n_links").to_numpy()))
     out = rows.drop_columns(["links", "block"])
     for name, values in (("n_best", best), ("count_sum", count)):
-        out = out.append_column(name, pa.array(np.diff(np.append(0, np.cumsum(values[number]))[ends])))
+        out = out.append_column(name, pa.array(np.diff(sums_upto(values, number, ends))))
     return out
 
 

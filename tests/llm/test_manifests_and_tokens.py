@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -190,6 +191,25 @@ def test_alignment_job_returns_a_row_for_each_document(spark, docs, tables):
     )
 
 
+def test_links_are_summed_in_little_memory():
+    sizes = np.array([0, 1, 3_000_000, 0, 999_999, 0])
+    number = np.arange(sizes.sum(), dtype="<i4") % 7
+    ends = np.append(0, np.cumsum(sizes))
+    links = pa.array([number[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+    rows = pa.table({"id": range(6), "n_links": sizes, "block": [0] * 6, "links": links})
+    pairs = pa.table({"asked_by": [0] * 7, "number": range(7), "count": [5, 1, 8, 2, 9, 4, 3], "is_best": [1, 0, 1, 0, 0, 1, 1]})
+    tracemalloc.start()
+    try:
+        found = alignment._weigh_links((0,), rows, pairs)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    for name, column in (("n_best", "is_best"), ("count_sum", "count")):
+        values = pairs.column(column).to_numpy()
+        assert found.column(name).to_pylist() == [values[number[a:b]].sum() for a, b in zip(ends[:-1], ends[1:])]
+    assert most < 8 * len(number)  # less than one whole number for each link
+
+
 def test_groups_can_be_kept(spark):
     docs = spark.createDataFrame([(1, "an unbelievable día"), (2, None)], "doc_id int, text string")
     found = {r.id: r for r in alignment.align_tokenizers(docs, queries.tokenizer_path(), queries.tokenizer_path("piece_bpe_32k.model"), keep_groups=True).collect()}
