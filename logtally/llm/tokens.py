@@ -1,7 +1,8 @@
 """Token ids of many texts at once, with the work done once for each distinct part of a text.
 
 Words repeat, and a tokenizer never joins a word with the space before the
-next one. So texts are cut before words, each distinct part of some texts is
+next one. So texts are cut before words, and after them where a mark or a new
+line follows that the tokenizer splits off. Each distinct part of some texts is
 encoded once, and what was found for those that come back is remembered.
 """
 
@@ -12,6 +13,7 @@ from array import array
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ REMEMBERED_BYTES = 160 << 20
 JOINED_PARTS = 100
 ENTRY_BYTES = 200  # what a short entry of a dictionary takes besides its characters
 SEARCHED_PARTS = 1 << 23
+MARKS = ".,;:!?)"  # that mostly follow a word
 _UNKNOWN = object()
 
 
@@ -47,15 +50,14 @@ class Memory:
             self.kept, self.older, self.held = {}, self.kept, 0
             if self.searched.count(1) > SEARCHED_PARTS // 4:
                 self.searched = bytearray(SEARCHED_PARTS)
-        results = [self.kept.get(part, _UNKNOWN) for part in parts]
+        results = list(map(self.kept.get, parts, repeat(_UNKNOWN)))
         new = []
-        for i, result in enumerate(results):
-            if result is _UNKNOWN:
-                if parts[i] in self.older:
-                    results[i] = self.older[parts[i]]
-                    self._keep(parts[i], results[i])
-                else:
-                    new.append(i)
+        for i in [i for i, result in enumerate(results) if result is _UNKNOWN]:
+            if parts[i] in self.older:
+                results[i] = self.older[parts[i]]
+                self._keep(parts[i], results[i])
+            else:
+                new.append(i)
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             for i, result in zip(some, search([parts[i] for i in some]), strict=True):
@@ -75,8 +77,9 @@ class Memory:
 class PartTokenizer:
     """A tokenizer of the ``tokenizers`` library that remembers the ids of parts of texts.
 
-    Texts are cut before spaces that begin a word. The tokenizer's own split
-    always has a boundary there, so the ids are those of the whole text.
+    Texts are cut before spaces that begin a word, and before those of ``MARKS``
+    and new lines that the tokenizer splits from the letter or mark before them.
+    Its own split always has a boundary there, so the ids are those of the whole text.
     """
 
     path: str
@@ -88,13 +91,29 @@ class PartTokenizer:
 
         self.tokenizer = Tokenizer.from_file(self.path)
         # A special token that takes nothing of the text beside it, and its id.
-        plain = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip or t.single_word or t.normalized)]
+        added = self.tokenizer.get_added_tokens_decoder()
+        plain = [(t.content, i) for i, t in added.items() if t.special and not (t.lstrip or t.rstrip or t.single_word or t.normalized)]
         self.marker = plain[0] if plain else None
+        self.cuts = np.zeros((256, 256), bool)  # by the bytes before and after
+        self.leads = " "  # what may stand before a word as a part of it
+        if self.tokenizer.pre_tokenizer:
+            for after in MARKS + "\n":
+                if not any(after in t.content for t in added.values()):
+                    self.cuts[[ord(before) for before in MARKS if self._splits(before, after)], ord(after)] = True
+                    self.cuts[_LETTERS, ord(after)] = self._splits("a", after)
+            self.leads += "\n" * (len(self._split("\na")) == 1)
+
+    def _split(self, text: str) -> list[str]:
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _splits(self, before: str, after: str) -> bool:
+        """Whether these two are split as they are when each stands alone, whatever comes then."""
+        return all(self._split(before + after + then) == self._split(before) + self._split(after + then) for then in ("", "a", "1", " a", "\n", after))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for null."""
         data, offsets = text_bytes(texts)
-        begins = part_starts(data, offsets)
+        begins = part_starts(data, offsets, self.cuts)
         if not len(begins):
             return [np.zeros(0, "<u4")] * len(texts)
         parts, part = distinct_parts(data, begins)
@@ -102,7 +121,21 @@ class PartTokenizer:
         return np.split(ids, np.append(0, ends)[np.searchsorted(begins, offsets[1:-1])])
 
     def _encode(self, parts: list[str]) -> list[bytes]:
-        """The ids of each part. Many parts go in one call with a marker between them, as a call costs as much as several words."""
+        """The ids of each part. Many parts go in one call, as a call costs as much as several words."""
+        found: dict[str, bytes] = {}
+        words = [p for p in parts if p[0] in self.leads and p.isascii() and p[1:].isalpha()]
+        runs = [words[at : at + JOINED_PARTS] for at in range(0, len(words), JOINED_PARTS)]
+        for run, coded in zip(runs, self.tokenizer.encode_batch(["".join(run) for run in runs], add_special_tokens=False), strict=True):
+            word = np.array(coded.word_ids or [-1])
+            if word[-1] == len(run) - 1:  # the tokenizer has split the run into the same words
+                data, ends = np.array(coded.ids, "<u4").tobytes(), np.searchsorted(word, np.arange(len(run)), "right") * 4
+                found.update(zip(run, (data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)), strict=True))
+        others = [p for p in parts if p not in found]
+        found.update(zip(others, self._encode_marked(others), strict=True))
+        return [found[p] for p in parts]
+
+    def _encode_marked(self, parts: list[str]) -> list[bytes]:
+        """The ids of parts that need not be words, with a marker between them."""
         if self.marker is None or any(self.marker[0] in p for p in parts):
             return [array("I", coded.ids).tobytes() for coded in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         marker, marker_id = self.marker
@@ -126,13 +159,15 @@ def part_tokenizer(path: str) -> PartTokenizer:
 # Bytes that begin a character other than white space, without the lead bytes that some white space has too.
 _BEGINS_WORD = np.arange(256) > 0x20
 _BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_LETTERS = [i for i in range(128) if chr(i).isalpha()]
 
 
-def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where parts begin: at each text that is not empty, and at each space before a word."""
+def part_starts(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Where parts begin: at each text that is not empty, at each space before a word, and between bytes that ``cuts`` parts."""
     begins = np.zeros(len(data) + 1, bool)
     begins[:-2] = (data[:-1] == 0x20) & _BEGINS_WORD[data[1:]]
     begins[offsets[1:] - 1] = False  # a text's last space has no word after it
+    begins[1:-1] |= cuts[data[:-1], data[1:]]
     begins[offsets] = True
     return np.flatnonzero(begins[:-1])
 
@@ -141,7 +176,7 @@ def distinct_parts(data: np.ndarray, begins: np.ndarray) -> tuple[list[str], np.
     """The distinct parts that begin at ``begins``, and for each place the index of its part."""
     places = pa.py_buffer(np.append(begins, len(data)))
     parts = pa.LargeStringArray.from_buffers(len(begins), places, pa.py_buffer(data)).dictionary_encode()
-    return parts.dictionary.to_pylist(), parts.indices.to_numpy()
+    return parts.dictionary.to_numpy(zero_copy_only=False).tolist(), parts.indices.to_numpy()
 
 
 def gather(arrays: list[bytes], index: np.ndarray, dtype: str) -> tuple[np.ndarray, np.ndarray]:

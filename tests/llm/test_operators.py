@@ -174,6 +174,19 @@ def test_tokenizer_remembers_only_parts_that_come_back():
         assert coder.memory.held > 900 * tokens.ENTRY_BYTES
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_encoded_once_whatever_mark_follows(name, monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    coder, encoded = tokens.PartTokenizer(path), []
+    encode = coder._encode
+    monkeypatch.setattr(coder, "_encode", lambda parts: encoded.extend(parts) or encode(parts))
+    texts = ["a river, a river. A river; the river\nThe river!\n\nriver... (river) river's 1.5, x\u0338. e\u0301, W\u030a)", "river:\r\n river .river,\u0338 river<|endoftext|>."]
+    assert [x.tolist() for x in coder.encode(pa.array(texts))] == [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert " river" in encoded and not {" river,", " river.", " river;", " river!", " river\nThe"} & set(encoded)
+
+
 def test_packing_plan_uses_each_piece_once():
     rng = random.Random(1)
     counts = Counter(rng.randint(1, 40) for _ in range(5000))  # short enough for nearly full sequences
