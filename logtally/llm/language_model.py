@@ -49,6 +49,16 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T.copy().view(kind).ravel()
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct values, the first place of each, and the index of each value among them: ``np.unique`` in a third of its memory."""
+    order = np.argsort(values, kind="stable").astype(np.int32)
+    values = values[order]
+    new = np.append(True, values[1:] != values[:-1])[: len(values)]
+    index = np.empty(len(values), np.int32)
+    index[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return values[new], order[new], index
+
+
 class Block:
     """The tokens of some texts, as places in a sorted list of word hashes."""
 
@@ -67,13 +77,16 @@ class Block:
     @cached_property
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sorted distinct pairs, the first place of each, and the pair that ends at each token."""
-        return np.unique(mix(self.words[self.before] * _FIRST + self.words[self.tokens]), return_index=True, return_inverse=True)
+        keys = self.words[self.before]
+        keys *= _FIRST
+        keys += self.words[self.tokens]
+        return _distinct(mix(keys))
 
 
 def _block_row(number: int, ids: list[pa.Array], hashes: list[np.ndarray], sizes: list[np.ndarray], learned: list[np.ndarray]) -> pa.RecordBatch:
-    words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+    words, _, tokens = _distinct(np.concatenate(hashes))
     ids = pa.concat_arrays(ids)
-    values = {"words": words, "tokens": tokens.astype(np.int32), "sizes": np.concatenate(sizes).astype(np.int64), "learned": np.concatenate(learned).astype(np.int8)}
+    values = {"words": words, "tokens": tokens, "sizes": np.concatenate(sizes).astype(np.int64), "learned": np.concatenate(learned).astype(np.int8)}
     columns = {name: pa.array([_pack(x)], pa.binary()) for name, x in values.items()}
     return pa.RecordBatch.from_pydict({"block": [number], "ids": pa.ListArray.from_arrays([0, len(ids)], ids), "n": [len(tokens)], **columns})
 
@@ -106,13 +119,15 @@ def _questions(shards: int, block: int, kind: int, keys: np.ndarray, counts: np.
 
 
 def _ask_counts(shards: int):
+    def ask(block: Block) -> Iterator[pa.RecordBatch]:
+        yield _questions(shards, block.number, WORDS, block.words, np.bincount(block.tokens, block.learned, len(block.words)))
+        pairs, _, place = block.pairs
+        yield _questions(shards, block.number, PAIRS, pairs, np.bincount(place, block.learned, len(pairs)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                block = Block(batch.slice(i, 1).to_pylist()[0])
-                yield _questions(shards, block.number, WORDS, block.words, np.bincount(block.tokens, block.learned, len(block.words)))
-                pairs, _, place = block.pairs
-                yield _questions(shards, block.number, PAIRS, pairs, np.bincount(place, block.learned, len(pairs)))
+                yield from ask(Block(batch.slice(i, 1).to_pylist()[0]))  # nothing of a block is left when the next one is read
 
     return run
 
@@ -168,18 +183,19 @@ class Automaton:
 
     def walk(self, block: Block) -> np.ndarray:
         """The log10 weight of each step. The state before a token is that of the token before it, so all steps are taken at once."""
-        pair = block.pairs[2]
-        return np.where(self.has_arc[pair], self.arc[pair], self.fall[block.before] + self.from_empty[block.tokens])
+        steps = self.fall[block.before]
+        steps += self.from_empty[block.tokens]
+        np.copyto(steps, self.arc[block.pairs[2]], where=self.has_arc[block.pairs[2]])
+        return steps
 
 
 def _score(total: int, types: int):
     def run(rows: pa.Table, found: pa.Table) -> pa.Table:
         block = Block(rows.drop_columns(["ids"]).to_pylist()[0])
         seen, pairs, next_words = _answers(found, WORDS) // 2, _answers(found, PAIRS) // 2, _answers(found, NEXT_WORDS) // 2
-        base = np.log10((seen + 1) / (total + types + 1))[block.tokens]
-        steps = Automaton(block, seen, next_words, pairs, total, types).walk(block) if total else np.zeros(len(base))
         begin = np.cumsum(block.sizes) - block.sizes
-        sums = [np.add.reduceat(x, begin) for x in ((seen > 0)[block.tokens].astype(np.int64), base, steps)]
+        sums = [np.add.reduceat(x[block.tokens], begin) for x in ((seen > 0).astype(np.int64), np.log10((seen + 1) / (total + types + 1)))]
+        sums.append(np.add.reduceat(Automaton(block, seen, next_words, pairs, total, types).walk(block), begin) if total else np.zeros(len(begin)))
         return pa.table([rows.column("ids").combine_chunks().flatten(), *map(pa.array, (block.sizes, *sums))], ["row", "n_tokens", "n_known", "base_score", "score"])
 
     return run

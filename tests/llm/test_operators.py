@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -314,6 +315,20 @@ def test_language_model_uses_rare_pairs(spark, monkeypatch):
     assert got == pytest.approx({i: sum(np.log10(share(a, b)) for a, b in zip(t[:-1], t[1:], strict=True)) for i, t in texts.items()})
 
 
+def test_language_model_counts_a_block_in_little_memory():
+    rng, n = np.random.default_rng(1), 500_000
+    row = language_model._block_row(0, [pa.array([1])], [np.append(words.mix(rng.integers(0, 50_000, n - 1).astype(np.uint64)), language_model.END)], [np.array([n])], [np.array([True])]).drop_columns(["ids"])
+    block = language_model.Block(row.to_pylist()[0])
+    pairs, first, place = block.pairs
+    assert (pairs[1:] > pairs[:-1]).all() and (place[first] == np.arange(len(pairs))).all()
+    assert len(pairs) == len(set(zip(block.before.tolist(), block.tokens.tolist(), strict=True)))
+    tracemalloc.start()
+    asked = sum(batch.num_rows for batch in language_model._ask_counts(4)(iter([row])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert asked == 8 and peak < 64 * n
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(4)
     kinds = {"aa": ["ka", "lo", "mi"], "bb": ["str", "enk", "ung"]}
