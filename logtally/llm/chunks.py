@@ -196,6 +196,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spans = materialize(spans, "spans")
     text, is_cut = F.col("doc").getField(text_column), F.col("spans").isNotNull()
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"), _version(F.col(text_column)).alias("version")).join(spans, ["id", "version"], "left")
-    rows = rows.withColumn("left", F.pandas_udf(_cut, "string")(F.when(is_cut, text), F.col("spans.start"), F.col("spans.words")))
+    # Said to be nondeterministic, or Spark would run it twice, for the filter and for the result, in Python workers of their own.
+    cut = F.pandas_udf(_cut, "string").asNondeterministic()
+    rows = rows.withColumn("left", cut(F.when(is_cut, text), F.col("spans.start"), F.col("spans.words")))
     rows = rows.where(~is_cut | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
     return rows.select(F.when(is_cut, F.col("doc").withField(f"`{text_column}`", F.col("left"))).otherwise(F.col("doc")).alias("doc")).select("doc.*")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm.links import connected_components
 from logtally.llm.runs import key_runs
+from logtally.llm.tokens import forget_tokenizers
 from logtally.llm.words import mix, pieces, shingle_sets, split_words
 from logtally.session import materialize, tidy
 
@@ -78,6 +79,7 @@ def _set_ids(sets: list[np.ndarray]) -> pa.Array:
 
 def _describe(shingle: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_tokenizers()
         for batch in batches:
             for part in pieces(batch, "text"):
                 sets = shingle_sets(split_words(part.column("text")), shingle)

@@ -156,6 +156,13 @@ def part_tokenizer(path: str) -> PartTokenizer:
     return PartTokenizer(path)
 
 
+def forget_tokenizers() -> None:
+    """Free this worker's tokenizers and what they remember, for tasks that need the memory and no tokens."""
+    if part_tokenizer.cache_info().currsize:
+        part_tokenizer.cache_clear()
+        pa.default_memory_pool().release_unused()
+
+
 # Bytes that begin a character other than white space, without the lead bytes that some white space has too.
 _BEGINS_WORD = np.arange(256) > 0x20
 _BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.llm.tokens import forget_tokenizers
 from logtally.llm.training import Adam, sigmoid
 from logtally.llm.words import LOWER, Words, mix, pieces, split_words
 from logtally.session import materialize
@@ -256,6 +257,7 @@ def keep_below(docs: DataFrame, model: ToxicityModel, limit: float, text_column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
+        forget_tokenizers()
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
         return pa.array(np.concatenate([np.zeros(0), *(shared.value.scores(part.column("text")) for part in pieces(batch, "text", 1 << 20))]))
 

@@ -155,10 +155,14 @@ def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
 
 
 def pieces(batch: pa.RecordBatch, column: str, limit: int = 4 << 20):
-    """Cut a batch into runs of rows with about ``limit`` bytes of text at most; a longer text is a run of its own."""
+    """Cut a batch into runs of rows with about ``limit`` bytes of text at most; a longer text is a run of its own.
+
+    After each run, memory that Arrow no longer uses goes back to the system.
+    """
     _, offsets = text_bytes(batch.column(column))
     at = 0
     while at < batch.num_rows:
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
         yield batch.slice(at, end - at)
+        pa.default_memory_pool().release_unused()
         at = end

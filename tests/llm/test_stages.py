@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
+from pathlib import Path
 
-from logtally.llm import chunks, jaccard
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from logtally.llm import chunks, jaccard, queries, tokens, words
 
 
 def _text(rng: random.Random, n: int) -> str:
@@ -28,3 +33,27 @@ def test_other_columns_survive_and_clean_rows_stay(spark):
     assert kept.columns == docs.columns
     assert sorted((tuple(r) for r in kept.collect()), key=str) == sorted((r for k, r in enumerate(rows) if k not in (2, 6, 8)), key=str)
     assert chunks.without_repeats(docs.limit(0)).count() == jaccard.without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_comparing_texts_frees_the_tokenizers_of_a_worker():
+    tokens.part_tokenizer(queries.tokenizer_path())
+    texts = pa.RecordBatch.from_pydict({"id": [1], "row": [1], "text": ["a few words"]})
+    assert [part.num_rows for part in jaccard._describe(5, 80)(iter([texts]))] == [1]
+    assert tokens.part_tokenizer.cache_info().currsize == 0
+
+
+def test_memory_of_a_slice_of_texts_goes_back_to_the_system():
+    def held() -> int:
+        return int(re.search(r"\nAnonymous: +(\d+)", Path("/proc/self/smaps_rollup").read_text())[1]) >> 10
+
+    numbers = pa.array(range(1 << 17))
+    before = held()
+    for _ in words.pieces(pa.RecordBatch.from_pydict({"text": ["a"]}), "text"):
+        work = [pc.add(numbers, k) for k in range(100)]  # 100 MB
+        del work
+    assert held() - before < 30
+
+
+def test_texts_are_cut_once(spark):
+    docs = spark.createDataFrame([(1, "a few words"), (2, None)], "doc_id long, text string")
+    assert chunks.without_repeats(docs)._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
